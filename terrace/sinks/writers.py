@@ -8,6 +8,8 @@ there is no silent fallback to another format.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from terrace.sources.files import qualified_path
@@ -21,7 +23,13 @@ def _check_mode(mode: str) -> str:
     return mode
 
 
+def _normalized(uri: str) -> str:
+    """One spelling per location: ``file:///x`` and ``file:/x`` are the same folder."""
+    return re.sub(r"^file:/+", "file:/", uri).rstrip("/")
+
+
 def _inside(child: str, parent: str) -> bool:
+    child, parent = _normalized(child), _normalized(parent)
     return child == parent or child.startswith(parent + "/")
 
 
@@ -29,7 +37,7 @@ def check_not_reading(df: DataFrame, path: str) -> None:
     """Refuse to write ``df`` to ``path`` when the plan reads files under that path."""
     dest = qualified_path(df.sparkSession, path)
     for source in df.inputFiles():
-        if _inside(source.rstrip("/"), dest) or _inside(dest, source.rstrip("/")):
+        if _inside(source, dest) or _inside(dest, source):
             raise ValueError(f"destination {path} overlaps an input of the plan: {source}")
 
 
