@@ -107,7 +107,10 @@ def order_status_changes(spark: SparkSession, source_dir: str, max_files: int |
     """An event whenever an order's normalized status differs from its previous load's.
 
     State per order (last stamp and status) lives in the stream's state store across
-    micro-batches.
+    micro-batches. Loads are expected to land in stamp order (one drop per load, as the
+    bronze loads arrive); within a micro-batch any order is fine. A row older than its
+    order's last processed load cannot be placed between events already emitted and is
+    not compared.
     """
     ship_package(spark)
     orders = stream_table(spark, source_dir, "order_loads", max_files).select(
