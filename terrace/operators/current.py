@@ -2,8 +2,8 @@
 
 The bronze exports hold one row per key version per load. Reports work on the latest
 version of every key. Rows that share a key and a load stamp are copies, so "latest" is
-well defined; a stable tie-break over every column keeps the choice deterministic even
-on inputs that break that promise.
+well defined by the stamp alone. Ordering by nothing else lets Catalyst prune every
+column a report does not use out of the Parquet scan.
 
 Selection is a window ranked within each key. Spark plans a partial group limit before
 the shuffle (copies and older versions are dropped map-side) and the final pick after
@@ -28,9 +28,7 @@ def latest_rows(df: DataFrame, keys: list[str], stamp: str = INGESTION_COLUMN,
     """
     if cluster_by:
         df = df.repartition(*cluster_by)
-    tie_break = [quoted(c).asc_nulls_last() for c in df.columns if c not in keys and c != stamp]
-    window = Window.partitionBy(*[quoted(k) for k in keys]).orderBy(
-        quoted(stamp).desc_nulls_last(), *tie_break)
+    window = Window.partitionBy(*[quoted(k) for k in keys]).orderBy(quoted(stamp).desc_nulls_last())
     return df.withColumn("_rank", F.row_number().over(window)).where("_rank = 1").drop("_rank")
 
 
