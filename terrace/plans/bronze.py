@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrace.functions.columns import utc_month
-from terrace.layout import BRONZE_TABLES, SILVER_NAMES, SourceTables
+from terrace.layout import BRONZE_TABLES, SourceTables
 from terrace.operators import history, profiling
 from terrace.operators.cleaning import null_rows, silver_form
-from terrace.operators.current import latest_rows
 from terrace.operators.sales import distinct_items, sales_lines
-from terrace.plans.layers import new_lake, silver_table
+from terrace.plans.layers import silver_table
 from terrace.session import new_workspace
 from terrace.sinks.writers import write_partitioned
 
@@ -48,10 +47,6 @@ def distinct_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return distinct_items(SourceTables(spark, source_dir).order_item_loads)
 
 
-# The order looked up by the sales spot check when none is given.
-SPOT_CHECK_ORDER = None
-
-
 def sales_for_one_order(spark: SparkSession, source_dir: str, order_id: str | None = None) -> DataFrame:
     """Sales rows of one order. Without ``order_id`` the first order id in string order
     that has lines is used, so the check always looks at a real order."""

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from terrace.functions.columns import day_fraction, hour_fraction, normalized_status, utc_date, utc_month
+from terrace.functions.columns import day_fraction, hour_fraction, utc_date, utc_month
 from terrace.layout import SourceTables
 from terrace.operators.current import (
     current_customers,
@@ -216,7 +216,7 @@ def payment_type_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     grand = F.sum("total_value").over(Window.partitionBy(F.lit(1)))
     return per_type.select("payment_type", "payments", "total_value",
-                           (F.col("total_value") / grand).alias("value_share"), "avg_installments")
+                           F.try_divide(F.col("total_value"), grand).alias("value_share"), "avg_installments")
 
 
 def installment_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -239,8 +239,9 @@ def freight_share_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sum("price").alias("price_total"),
         F.sum("freight_value").alias("freight_total"),
     )
+    # try_divide: a state whose lines all cost 0.0 gets a null share, not an error.
     return stats.withColumn("freight_share",
-                            F.col("freight_total") / (F.col("price_total") + F.col("freight_total")))
+                            F.try_divide(F.col("freight_total"), F.col("price_total") + F.col("freight_total")))
 
 
 def seller_customer_state_flow(spark: SparkSession, source_dir: str) -> DataFrame:

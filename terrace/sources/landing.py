@@ -1,4 +1,4 @@
-"""Landing: unpack dataset archives and copy or move staged files into the raw zone.
+"""Landing: unpack dataset archives and copy staged files into the raw zone.
 
 Both steps are spread over executors. The driver builds a listing of paths only; tasks
 open the archives and files by path, so no file content passes through the driver and an
@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 import posixpath
+import re
 import shutil
 import uuid
 import zipfile
@@ -62,17 +63,12 @@ def _archive_listing(spark: SparkSession, archive_root: str) -> DataFrame:
     root = archive_root.rstrip("/")
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
              .option("pathGlobFilter", "*.zip").load(root).select("path"))
-    rel = F.regexp_extract("path", r"^.*?" + _escape(_local(root)) + r"/(.*)$", 1)
+    rel = F.regexp_extract("path", r"^.*?" + re.escape(_local(root)) + r"/(.*)$", 1)
     folder = F.regexp_extract(rel, r"^([^/]+)/", 1)
     stem = F.regexp_extract(rel, r"^([^/.]+)", 1)
     return files.select("path", F.when(folder != "", folder).otherwise(stem).alias("dataset"))
 
 
-def _escape(text: str) -> str:
-    import re
-    return re.escape(text)
-
-
 def _members(batches):
     for batch in batches:
         rows = []
@@ -122,12 +118,13 @@ def land_archives(spark: SparkSession, archive_root: str, raw_root: str) -> Data
     return _materialize(spark, landed, "landing-manifest")
 
 
-def land_files(spark: SparkSession, src: str, dest: str, move: bool = False) -> DataFrame:
-    """Copy (or move) every file under ``src`` to the same relative path under ``dest``.
+def land_files(spark: SparkSession, src: str, dest: str) -> DataFrame:
+    """Copy every file under ``src`` to the same relative path under ``dest``.
 
-    Names and bytes are unchanged. Sources are deleted only after the whole copy has
-    succeeded. Returns the manifest of landed files (path relative to ``dest``; dataset
-    is the first folder of that path).
+    Names and bytes are unchanged and the staged files are left in place (clearing the
+    staging area is the caller's decision, once the manifest is in hand). Returns the
+    manifest of landed files (path relative to ``dest``; dataset is the first folder of
+    that path).
     """
     ship_package(spark)
     src_root, dest_root = _local(src.rstrip("/")), _local(dest.rstrip("/"))
@@ -149,16 +146,6 @@ def land_files(spark: SparkSession, src: str, dest: str, move: bool = False) ->
 
     landed = _materialize(spark, files.repartition(F.col("path")).mapInPandas(copy, MANIFEST_SCHEMA),
                           "copy-manifest")
-    if move:
-        def remove(batches):
-            for batch in batches:
-                for rel in batch["path"]:
-                    source = os.path.join(src_root, rel)
-                    if os.path.exists(source):
-                        os.remove(source)
-                yield batch[["path"]]
-
-        landed.select("path").mapInPandas(remove, "path STRING").write.format("noop").mode("overwrite").save()
     return landed
 
 
