@@ -1,14 +1,17 @@
 """Connected components of a large undirected graph, as iterated DataFrame joins.
 
-Each round sends every node's label (the smallest node id known in its component) to
-its neighbours, keeps the minimum per node, then jumps labels (a node takes its label's
-label), which shortens long chains geometrically. Rounds stop when no label changes.
-Labels are checkpointed every round into the session's shared checkpoint folder, so the
+Every round points edges at smaller nodes in two steps. First each node passes the smallest
+node it knows to all its larger neighbours, then to all its smaller ones. Components shrink
+to stars around their smallest node, and the number of rounds grows with the logarithm of a
+component's diameter, so long chains need a few dozen rounds at most. The loop ends when a
+round changes nothing; there is no limit on rounds that valid input could exceed.
+
+Edges are checkpointed every round into the session's shared checkpoint folder, so the
 plan does not grow with the number of rounds and a lost executor only costs one round.
 
 Groups that link many nodes (one person with very many customer ids) are modelled as a
 hub node with one edge per member, never as all pairs of members; the join of edges to
-labels on a hub is skewed and is split by adaptive execution's skew-join handling.
+minima on a hub is skewed and is split by adaptive execution's skew-join handling.
 """
 
 from __future__ import annotations
@@ -19,30 +22,44 @@ from pyspark.sql import functions as F
 from terrace.session import shared_dir
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_rounds: int = 60) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """``edges`` (src, dst) and optional extra ``nodes`` (node) -> (node, component).
 
-    ``component`` is the smallest node id (string order) in the node's component.
+    ``component`` is the smallest node id in the node's component.
     """
-    spark = edges.sparkSession
-    shared_dir(spark)
-    undirected = (edges.select("src", "dst")
-                  .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-                  .where(F.col("src") != F.col("dst")).distinct().checkpoint())
-    seeds = undirected.select(F.col("src").alias("node"), F.least("src", "dst").alias("label"))
+    shared_dir(edges.sparkSession)
+    given = edges.select("src", "dst")
+    links = (given.where("src <> dst")
+             .select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low"))
+             .distinct().checkpoint())
+    before = None
+    while before != (now := _fingerprint(links)):
+        before = now
+        links = _to_smaller(_to_larger(links)).checkpoint()
+    members = given.select(F.col("src").alias("node")).union(given.select(F.col("dst").alias("node")))
     if nodes is not None:
-        seeds = seeds.unionByName(nodes.select("node", F.col("node").alias("label")))
-    labels = seeds.groupBy("node").agg(F.min("label").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        sent = undirected.join(labels, undirected.src == labels.node).select(
-            F.col("dst").alias("node"), F.col("label"))
-        merged = sent.unionByName(labels).groupBy("node").agg(F.min("label").alias("label"))
-        hop = merged.select(F.col("node").alias("hop"), F.col("label").alias("hop_label"))
-        jumped = merged.join(hop, merged.label == hop.hop, "left").select(
-            "node", F.least("label", F.coalesce("hop_label", "label")).alias("label")).checkpoint()
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+        members = members.union(nodes.select("node"))
+    found = links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("component"))
+    return (members.where("node is not null").distinct().join(found, "node", "left")
+            .select("node", F.coalesce("component", "node").alias("component")))
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    """Equal for equal sets of edges: their number and the sum of their hashes."""
+    return tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first())
+
+
+def _to_larger(links: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to the smallest of its neighbours and itself."""
+    both = links.select(F.col("high").alias("node"), F.col("low").alias("other")).union(
+        links.select(F.col("low").alias("node"), F.col("high").alias("other")))
+    least = both.groupBy("node").agg(F.min("other").alias("least"))
+    return (both.where("other > node").join(least, "node")
+            .select(F.col("other").alias("high"), F.least("node", "least").alias("low")).distinct())
+
+
+def _to_smaller(links: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of them."""
+    least = links.groupBy("high").agg(F.min("low").alias("least"))
+    moved = links.join(least, "high").select(F.col("low").alias("high"), F.col("least").alias("low"))
+    return moved.where("high <> low").union(least.select("high", F.col("least").alias("low"))).distinct()
