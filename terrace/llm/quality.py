@@ -7,7 +7,8 @@ products, and the labels of its nearest neighbours vote, weighted by similarity.
 
 The patterns are runs of character classes (lower case, capitals, digits, line ends, each
 punctuation mark on its own), so they describe how a text is written in any language, and
-junk of one kind lies close together whatever its words are.
+junk of one kind lies close together whatever its words are. One more pattern stands for a
+word that repeats the word before it.
 """
 
 from __future__ import annotations
@@ -20,13 +21,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from terrace.llm.arrays import mix, text_bytes, text_slices
+from terrace.llm.arrays import Words, mix, text_bytes, text_slices
 from terrace.llm.rows import packed, restored
 from terrace.session import ship_package
 
 FEATURES = 2048
 PATTERN = 4
 BLOCK = 256
+REPEAT_WEIGHT = 100
 
 _CLASS = np.arange(256, dtype=np.uint8)
 _CLASS[ord("a"):ord("z") + 1] = ord("a")
@@ -43,7 +45,8 @@ class QualityModel(NamedTuple):
 
 
 def pattern_counts(column: pa.Array) -> np.ndarray:
-    """Per text, how often each hashed run of four character classes occurs."""
+    """Per text, how often each hashed run of four character classes occurs; cell 0 counts
+    words equal to the word before them."""
     data, offsets = text_bytes(column)
     kinds = _CLASS[data].astype(np.uint64)
     n = len(column)
@@ -56,7 +59,11 @@ def pattern_counts(column: pa.Array) -> np.ndarray:
     row = np.repeat(np.arange(n), np.diff(offsets))[:len(cell)]
     inside = np.arange(len(cell)) + PATTERN <= offsets[1:][row]
     counts = np.bincount(row[inside] * FEATURES + cell[inside], minlength=n * FEATURES)
-    return counts.reshape(n, FEATURES).astype(np.float32)
+    counts = counts.reshape(n, FEATURES).astype(np.float32)
+    words = Words(column)
+    again = (words.hashes[1:] == words.hashes[:-1]) & (words.left()[:-1] > 1)
+    counts[:, 0] = REPEAT_WEIGHT * np.bincount(words.owners()[1:][again], minlength=n)
+    return counts
 
 
 def _unit(x: np.ndarray) -> np.ndarray:
