@@ -249,6 +249,16 @@ def _similar(shingle: int, percent: int):
     return run
 
 
+def one_of_each_class(docs: DataFrame) -> DataFrame:
+    """The documents, with all their columns, that have the smallest ``doc_id`` of their class.
+
+    Rows without a ``doc_id`` link with nothing and stay.
+    """
+    copies = group_near_duplicates(docs).where("doc_id <> component_id").select(
+        F.col("doc_id").alias("copy_id")).distinct()
+    return docs.join(copies, F.col("doc_id").cast("long") == F.col("copy_id"), "left_anti")
+
+
 def near_duplicate_classes(spark, source_dir: str) -> DataFrame:
     """Class of near copies for every document, from 5-word shingles at 80 % similarity."""
     return group_near_duplicates(spark.read.parquet(f"{source_dir}/documents.parquet"))
