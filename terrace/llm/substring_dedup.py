@@ -29,7 +29,8 @@ from terrace.llm.rows import packed, restored
 from terrace.session import new_workspace, ship_package
 
 _SEEDS = "seed long, doc_id long"
-_CLAIMS = "bucket int, doc_id long, starts binary, hashes binary, docs binary"
+_CLAIMS = "bucket int, hashes binary, docs binary, starts binary"
+_SETTLED = "part int, docs binary, starts binary"
 _SPANS = "doc_id long, starts binary"
 _KEPT = "kept_text string, n_words long, n_removed long"
 
@@ -60,8 +61,8 @@ def remove_repeated_substrings(docs: DataFrame, window: int = 50) -> DataFrame:
 
     # Both joins below deal the texts by doc_id in the same way, so they share one exchange.
     claims = docs.join(marks, "doc_id", "left").mapInArrow(_claim_rows(window, buckets), _CLAIMS)
-    spans = (claims.groupBy("bucket").applyInArrow(_settle, _SPANS)
-             .groupBy("doc_id").agg(F.collect_list("starts").alias("starts")))
+    spans = (claims.groupBy("bucket").applyInArrow(_settle(buckets), _SETTLED)
+             .groupBy("part").applyInArrow(_by_document, _SPANS))
     schema = StructType([*docs.schema.fields, *StructType.fromDDL(_KEPT).fields])
     return docs.join(spans, "doc_id", "left").mapInArrow(_cut_rows(window), schema)
 
@@ -93,7 +94,7 @@ def _seed_rows(window: int):
 def _claim_rows(window: int, buckets: int):
     """Full windows worth comparing: one entry per hash for the smallest document of the
     slice that holds it. Windows that a smaller document of the same slice holds too are
-    settled at once and pass through as ``starts`` of their document."""
+    settled at once and travel without hashes."""
     def run(batches):
         for batch in batches:
             for part in text_slices(batch, "text"):
@@ -118,51 +119,57 @@ def _claim_rows(window: int, buckets: int):
                 head[1:] = hashes[1:] != hashes[:-1]
                 lowest = ids[np.flatnonzero(head)][np.cumsum(head) - 1]
                 later = ids > lowest
-                yield from _span_batches(ids[later], starts[later], buckets)
+                if later.any():
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([int(ids[0]) % buckets], pa.int32()), pa.nulls(1, pa.binary()),
+                         pa.array([to_planes(ids[later])]), pa.array([to_planes(starts[later])])],
+                        names=["bucket", "hashes", "docs", "starts"])
                 hashes, ids, starts = hashes[~later], ids[~later], starts[~later]
-                edges = np.searchsorted(bucket_of(hashes, buckets), np.arange(buckets + 1))
-                full = np.flatnonzero(np.diff(edges))
-                cut = [slice(edges[b], edges[b + 1]) for b in full]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(full.astype(np.int32)), pa.nulls(len(full), pa.int64()),
-                     pa.array([to_planes(starts[c]) for c in cut], pa.binary()),
-                     pa.array([to_planes(hashes[c]) for c in cut], pa.binary()),
-                     pa.array([to_planes(ids[c]) for c in cut], pa.binary())],
-                    names=["bucket", "doc_id", "starts", "hashes", "docs"])
+                yield _dealt("bucket", bucket_of(hashes, buckets), buckets, hashes=hashes, docs=ids, starts=starts)
+    return run
+
+
+def _dealt(name: str, bucket: np.ndarray, buckets: int, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row per bucket with its share of every column; ``bucket`` is sorted."""
+    edges = np.searchsorted(bucket, np.arange(buckets + 1))
+    full = np.flatnonzero(np.diff(edges))
+    packed = [pa.array([to_planes(values[edges[b]:edges[b + 1]]) for b in full], pa.binary())
+              for values in columns.values()]
+    return pa.RecordBatch.from_arrays([pa.array(full.astype(np.int32)), *packed], names=[name, *columns])
+
+
+def _unpacked(column: pa.ChunkedArray, kind) -> np.ndarray:
+    return np.concatenate([np.zeros(0, kind), *(from_planes(x.as_py(), kind) for x in column)])
+
+
+def _settle(buckets: int):
+    """Within one bucket: the windows that a smaller document holds as well."""
+    def run(table: pa.Table) -> pa.Table:
+        known, open_ = table.filter(table["hashes"].is_null()), table.filter(table["hashes"].is_valid())
+        hashes, ids = _unpacked(open_["hashes"], np.uint64), _unpacked(open_["docs"], np.int64)
+        starts = _unpacked(open_["starts"], np.uint32)
+        order = np.argsort(hashes, kind="stable")
+        hashes, ids, starts = hashes[order], ids[order], starts[order]
+        if len(ids):
+            heads = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]])
+            later = ids > np.repeat(np.minimum.reduceat(ids, heads), np.diff(np.append(heads, len(ids))))
+            ids, starts = ids[later], starts[later]
+        ids = np.append(ids, _unpacked(known["docs"], np.int64))
+        starts = np.append(starts, _unpacked(known["starts"], np.uint32))
+        part = ids % buckets
+        order = np.argsort(part, kind="stable")
+        return pa.Table.from_batches([_dealt("part", part[order], buckets, docs=ids[order], starts=starts[order])])
     return run
 
 
-def _by_document(ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
+def _by_document(table: pa.Table) -> pa.Table:
+    """Starts of all settled windows, one row per document."""
+    ids, starts = _unpacked(table["docs"], np.int64), _unpacked(table["starts"], np.uint32)
     order = np.lexsort((starts, ids))
     ids, starts = ids[order], starts[order]
-    edges = np.append(np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]]), len(ids)) if len(ids) else np.zeros(1, int)
-    return ids[edges[:-1]], [to_planes(starts[a:b]) for a, b in zip(edges[:-1], edges[1:])]
-
-
-def _span_batches(ids: np.ndarray, starts: np.ndarray, buckets: int):
-    if len(ids):
-        docs, packed = _by_document(ids, starts)
-        none = pa.nulls(len(docs), pa.binary())
-        yield pa.RecordBatch.from_arrays(
-            [pa.array((docs % buckets).astype(np.int32)), pa.array(docs), pa.array(packed, pa.binary()), none, none],
-            names=["bucket", "doc_id", "starts", "hashes", "docs"])
-
-
-def _settle(table: pa.Table) -> pa.Table:
-    """Within one bucket: the entries whose window a smaller document holds as well."""
-    settled = table.filter(table["doc_id"].is_valid()).select(["doc_id", "starts"])
-    open_ = table.filter(table["doc_id"].is_null())
-    if open_.num_rows == 0:
-        return settled
-    join = lambda name, kind: np.concatenate([from_planes(x, kind) for x in open_[name].to_pylist()])
-    hashes, ids, starts = join("hashes", np.uint64), join("docs", np.int64), join("starts", np.uint32)
-    order = np.argsort(hashes, kind="stable")
-    hashes, ids, starts = hashes[order], ids[order], starts[order]
-    heads = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]])
-    lowest = np.repeat(np.minimum.reduceat(ids, heads), np.diff(np.append(heads, len(ids))))
-    docs, packed = _by_document(ids[ids > lowest], starts[ids > lowest])
-    found = pa.table({"doc_id": pa.array(docs, pa.int64()), "starts": pa.array(packed, pa.binary())})
-    return pa.concat_tables([settled.cast(found.schema), found])
+    heads = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]])
+    packed = [to_planes(part) for part in np.split(starts, heads[1:])]
+    return pa.table({"doc_id": pa.array(ids[heads]), "starts": pa.array(packed, pa.binary())})
 
 
 def _cut_rows(window: int):
@@ -177,7 +184,7 @@ def _cut_rows(window: int):
                     total.append(len(words))
                     if packed:
                         edge = np.zeros(len(words) + 1, np.int64)
-                        starts = np.unique(np.concatenate([from_planes(x, np.uint32) for x in packed])).astype(np.int64)
+                        starts = np.unique(from_planes(packed, np.uint32)).astype(np.int64)
                         edge[starts] += 1
                         edge[starts + window] -= 1
                         stay = np.cumsum(edge[:-1]) == 0
