@@ -10,17 +10,18 @@ in the prefixes of several orders, and only what passes all of them is compared.
    documents share stay out of the prefixes.
 2. Prefix tokens go to buckets as packed arrays. A bucket keeps the documents that share a
    token with another one of fitting size.
-3. First each document is compared with one pivot per shared token. That joins large groups
-   of copies with one comparison per member instead of one per pair.
+3. First each document is compared with one pivot, the one it shares most tokens with. That
+   joins large groups of copies with one comparison per member instead of one per pair.
 4. Documents already joined need no further comparison with each other. The class pairs that
    still meet in the prefixes of every order are then compared in full, so no link between
    different classes is lost.
+
+Comparisons take place in rooms, where every guest meets every host. Large rooms are cut into
+blocks of bounded size, so no task ever holds a whole group of copies.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -32,11 +33,11 @@ from terrace.session import new_workspace, ship_package
 
 CELL_BITS = 20
 BLOCK = 1 << 14
-GROUP_ROWS = 2000
+ROOM_ROWS = 1000
 
 _COUNTS = "doc_id long, n_shingles long, block int, counts binary"
 _PREFIXES = "bucket int, tokens binary, docs binary, sizes binary"
-_MEETINGS = "token long, doc_id long, size int, pivot long, pivot_size int"
+_MEETINGS = "rank int, token long, doc_id long, size int, pivot long, pivot_size int"
 
 
 def group_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, orders: int = 2) -> DataFrame:
@@ -59,20 +60,22 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80,
 
     counts = _stored(docs.mapInArrow(_count_rows(shingle), _COUNTS), "shingle-counts")
     levels = spark.sparkContext.broadcast(_levels(counts))
-    meetings = [
-        _stored(known.mapInArrow(_prefix_rows(shingle, percent, order, levels, buckets), _PREFIXES)
-                .groupBy("bucket").applyInArrow(_meet(percent), _MEETINGS), "prefix-meetings")
-        for order in range(orders)]
-    texts = _stored(known.join(meetings[0].select("doc_id").distinct(), "doc_id"), "candidate-texts")
+    meetings = _stored(
+        known.mapInArrow(_prefix_rows(shingle, percent, orders, levels, buckets), _PREFIXES)
+        .groupBy("bucket").applyInArrow(_meet(percent, buckets), _MEETINGS), "prefix-meetings")
+    texts = _stored(known.join(meetings.select("doc_id").distinct(), "doc_id"), "candidate-texts")
+
+    pivots = (meetings.where(f"doc_id <> pivot and {_sizes_fit('size', 'pivot_size', percent)}")
+              .groupBy("doc_id", "pivot").agg(F.count(F.lit(1)).alias("shared"))
+              .groupBy("doc_id").agg(F.max_by("pivot", F.struct("shared", -F.col("pivot"))).alias("room")))
+    pivots = _stored(pivots, "pivots")
+    classes = connected_components(_compare(
+        pivots.select("room", F.col("room").alias("doc_id")).distinct(), pivots.select("room", "doc_id"),
+        texts, shingle, percent)).checkpoint()
 
-    pivots = meetings[0].where(f"doc_id <> pivot and {_sizes_fit('size', 'pivot_size', percent)}").select(
-        "pivot", "doc_id").distinct()
-    classes = connected_components(_compare(pivots, texts, shingle, percent)).checkpoint()
-
-    open_pairs = reduce(DataFrame.intersect, [_open_classes(m, classes, percent) for m in meetings])
     members = texts.select("doc_id").distinct().join(classes, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    late = _compare(_expand(open_pairs, members), texts, shingle, percent)
+    late = _compare(*_rooms(_open_classes(meetings, classes, percent, orders), members), texts, shingle, percent)
     edges = _stored(classes.select(F.col("node").alias("src"), F.col("component").alias("dst")).union(
         late.select("src", "dst")), "links")
     final = connected_components(edges)
@@ -134,10 +137,8 @@ def _levels(counts: DataFrame) -> np.ndarray:
     return out
 
 
-def _prefix_rows(shingle: int, percent: int, order: int, levels, buckets: int):
-    """Each document's prefix under one order, packed by token bucket."""
-    salt = np.uint64(order * 0x9E3779B97F4A7C15 % (1 << 64))
-
+def _prefix_rows(shingle: int, percent: int, orders: int, levels, buckets: int):
+    """Each document's prefix under every order, packed by order and token bucket."""
     def run(batches):
         level = levels.value.astype(np.uint64) << np.uint64(56)
         for batch in batches:
@@ -146,106 +147,120 @@ def _prefix_rows(shingle: int, percent: int, order: int, levels, buckets: int):
                 if len(rows) == 0:
                     continue
                 sizes = np.bincount(rows, minlength=part.num_rows)
-                token = mix(hashes ^ salt)
-                at = order_within(rows, level[_cells(hashes)] | (token >> np.uint64(8)), part.num_rows)
-                rank = np.arange(len(rows)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
                 length = sizes - (percent * sizes + 99) // 100 + 1
-                at = at[rank < length[rows]]
-                token = token[at]
-                by_token = np.argsort(token)
-                token, rows = token[by_token], rows[at][by_token]
-                ids, sizes = part["doc_id"].to_numpy()[rows], sizes[rows].astype(np.uint32)
-                edges = np.searchsorted(bucket_of(token, buckets), np.arange(buckets + 1))
-                full = np.flatnonzero(np.diff(edges))
-                cut = [slice(edges[b], edges[b + 1]) for b in full]
-                token >>= np.uint64(8)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(full.astype(np.int32)), *(pa.array([to_planes(x[c]) for c in cut], pa.binary())
-                                                        for x in (token, ids, sizes))],
-                    names=["bucket", "tokens", "docs", "sizes"])
+                first = np.arange(len(rows)) - np.repeat(np.cumsum(sizes) - sizes, sizes) < length[rows]
+                frequency = level[_cells(hashes)]
+                for rank in range(orders):
+                    token = mix(hashes ^ np.uint64(rank * 0x9E3779B97F4A7C15 % (1 << 64)))
+                    at = order_within(rows, frequency | (token >> np.uint64(8)), part.num_rows)[first]
+                    at = at[np.argsort(token[at])]
+                    yield _packed(token[at], part["doc_id"].to_numpy()[rows[at]], sizes[rows[at]], rank, buckets)
     return run
 
 
-def _meet(percent: int):
+def _packed(token: np.ndarray, ids: np.ndarray, sizes: np.ndarray, rank: int, buckets: int) -> pa.RecordBatch:
+    edges = np.searchsorted(bucket_of(token, buckets), np.arange(buckets + 1))
+    full = np.flatnonzero(np.diff(edges))
+    columns = [pa.array([to_planes(values[edges[b]:edges[b + 1]]) for b in full], pa.binary())
+               for values in (token >> np.uint64(8), ids, sizes.astype(np.uint32))]
+    return pa.RecordBatch.from_arrays([pa.array((full + rank * buckets).astype(np.int32)), *columns],
+                                      names=["bucket", "tokens", "docs", "sizes"])
+
+
+def _meet(percent: int, buckets: int):
     """Documents of one bucket that share a token with another document of fitting size."""
     def run(table: pa.Table) -> pa.Table:
         join = lambda name, kind: np.concatenate([from_planes(x.as_py(), kind) for x in table[name]])
         token, ids, sizes = join("tokens", np.uint64), join("docs", np.int64), join("sizes", np.uint32).astype(np.int64)
-        order = np.argsort(token, kind="stable")
-        order = order[np.lexsort((sizes[order], token[order]))] if len(order) else order
+        order = np.lexsort((sizes, token))
         token, ids, sizes = token[order], ids[order], sizes[order]
         near = (token[1:] == token[:-1]) & (100 * sizes[:-1] >= percent * sizes[1:])
         keep = np.r_[False, near] | np.r_[near, False]
         token, ids, sizes = token[keep], ids[keep], sizes[keep]
-        heads = np.flatnonzero(np.r_[True, token[1:] != token[:-1]]) if len(token) else np.zeros(0, np.int64)
-        lengths = np.diff(np.append(heads, len(token)))
-        by_id = np.lexsort((ids, np.repeat(np.arange(len(heads)), lengths)))
-        pivot = np.repeat(by_id[heads], lengths) if len(heads) else by_id
-        return pa.table({"token": pa.array(token.view(np.int64)), "doc_id": pa.array(ids),
+        by_id = np.lexsort((ids, token))
+        heads = np.flatnonzero(np.r_[True, token[1:] != token[:-1]][:len(token)])
+        pivot = np.repeat(by_id[heads], np.diff(np.append(heads, len(token))))
+        rank = np.full(len(token), table["bucket"][0].as_py() // buckets, np.int32)
+        return pa.table({"rank": pa.array(rank), "token": pa.array(token.view(np.int64)), "doc_id": pa.array(ids),
                          "size": pa.array(sizes.astype(np.int32)), "pivot": pa.array(ids[pivot]),
                          "pivot_size": pa.array(sizes[pivot].astype(np.int32))})
     return run
 
 
-def _open_classes(meetings: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different classes whose documents meet in the prefixes of one order."""
+def _open_classes(meetings: DataFrame, classes: DataFrame, percent: int, orders: int) -> DataFrame:
+    """Pairs of different classes whose documents meet in the prefixes of every order."""
     held = (meetings.join(classes, F.col("doc_id") == F.col("node"), "left")
-            .groupBy("token", F.coalesce("component", "doc_id").alias("class"))
+            .groupBy("rank", "token", F.coalesce("component", "doc_id").alias("class"))
             .agg(F.min("size").alias("small"), F.max("size").alias("large")))
-    one, other = held.alias("a"), held.alias("b")
     fits = f"100 * a.large >= {percent} * b.small and 100 * b.large >= {percent} * a.small"
-    return one.join(other, F.expr(f"a.token = b.token and a.class < b.class and {fits}")).select(
-        F.col("a.class").alias("low"), F.col("b.class").alias("high")).distinct()
+    same = "a.rank = b.rank and a.token = b.token and a.class < b.class"
+    return (held.alias("a").join(held.alias("b"), F.expr(f"{same} and {fits}"))
+            .select("a.rank", F.col("a.class").alias("low"), F.col("b.class").alias("high")).distinct()
+            .groupBy("low", "high").agg(F.count(F.lit(1)).alias("met")).where(F.col("met") == orders))
 
 
-def _expand(class_pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """Every document of the smaller class as pivot for every document of the larger one."""
+def _rooms(class_pairs: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Guests and hosts: the larger class of a pair is host to the documents of the smaller."""
     sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("n"))
-    low, high = sizes.select(F.col("component").alias("low"), F.col("n").alias("n_low")), sizes.select(
-        F.col("component").alias("high"), F.col("n").alias("n_high"))
-    turned = class_pairs.join(low, "low").join(high, "high").select(
-        F.expr("if(n_low <= n_high, low, high)").alias("few"), F.expr("if(n_low <= n_high, high, low)").alias("many"))
-    return (turned.join(members.select(F.col("component").alias("few"), F.col("doc_id").alias("pivot")), "few")
-            .join(members.select(F.col("component").alias("many"), "doc_id"), "many").select("pivot", "doc_id"))
+    low, high = (sizes.select(F.col("component").alias(side), F.col("n").alias(f"n_{side}")) for side in ("low", "high"))
+    visits = _stored(class_pairs.join(low, "low").join(high, "high").select(
+        F.expr("if(n_low > n_high, low, high)").alias("room"),
+        F.expr("if(n_low > n_high, high, low)").alias("component")), "visits")
+    guests = visits.join(members, "component").select("room", "doc_id")
+    hosts = visits.select("room").distinct().join(members, F.col("room") == F.col("component")).select("room", "doc_id")
+    return guests, hosts
 
 
-def _compare(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """The (src, dst) pairs among ``pairs`` (pivot, doc_id) whose sets are similar enough.
+def _compare(guests: DataFrame, hosts: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Links (src, dst) between the guests and the hosts (room, doc_id) of every room.
 
-    Members travel to their pivot. A pivot with many members is copied to several groups, so
-    that no group holds more than a bounded number of texts.
+    Rooms are cut into blocks of guests and blocks of hosts that all meet, so that a task
+    holds a bounded number of texts whatever the size of a group of copies.
     """
-    pairs = _stored(pairs, "pairs")
-    groups = max(1, pairs.count() // GROUP_ROWS)
-    parts = pairs.groupBy("pivot").agg(F.expr(f"cast(ceil(count(1) / {GROUP_ROWS}) as int)").alias("parts"))
-    stars = pairs.join(parts, "pivot").select(
-        "pivot", F.expr("pmod(xxhash64(doc_id), parts)").alias("part"), "doc_id").union(
-        parts.select("pivot", F.explode(F.expr("sequence(0L, parts - 1L)")).alias("part"), F.col("pivot").alias("doc_id")))
-    return (stars.join(texts, "doc_id")
-            .select(F.expr(f"pmod(xxhash64(pivot, part), {groups})").alias("group"), "pivot", "doc_id", "text")
+    people = _stored(guests.withColumn("host", F.lit(False)).union(hosts.withColumn("host", F.lit(True))), "rooms")
+    blocks = people.groupBy("room").agg(*[
+        F.expr(f"cast(ceil(count_if({who}) / {ROOM_ROWS}) as int)").alias(name)
+        for who, name in (("not host", "guest_blocks"), ("host", "host_blocks"))])
+    groups = max(1, people.count() // ROOM_ROWS)
+    own = "cast(pmod(xxhash64(doc_id), if(host, host_blocks, guest_blocks)) as int)"
+    seats = people.join(blocks, "room").select(
+        "room", "host", "doc_id", F.expr(own).alias("own"),
+        F.explode(F.expr("sequence(0, if(host, guest_blocks, host_blocks) - 1)")).alias("other")).selectExpr(
+        "xxhash64(room, if(host, own, other), if(host, other, own)) as block", "host", "doc_id")
+    return (seats.join(texts, "doc_id").withColumn("group", F.pmod("block", F.lit(groups)))
             .groupBy("group").applyInArrow(_similar(shingle, percent), "src long, dst long"))
 
 
 def _similar(shingle: int, percent: int):
     def run(table: pa.Table) -> pa.Table:
-        batch = table.combine_chunks().to_batches()[0]
-        sets = []
+        batch = table.sort_by("block").combine_chunks().to_batches()[0]
+        rows, hashes, before = [], [], 0
         for part in text_slices(batch, "text"):
-            rows, hashes = shingle_sets(part["text"], shingle)
-            edges = np.searchsorted(rows, np.arange(part.num_rows + 1))
-            sets += [hashes[a:b] for a, b in zip(edges[:-1], edges[1:])]
-        pivots, ids = batch["pivot"].to_pylist(), batch["doc_id"].to_pylist()
-        centre = {p: s for p, i, s in zip(pivots, ids, sets) if p == i}
-        links = []
-        for p, i, own in zip(pivots, ids, sets):
-            other = centre[p]
-            if p != i and 100 * min(len(own), len(other)) >= percent * max(len(own), len(other)):
-                at = np.searchsorted(other, own)
-                common = int(np.count_nonzero(other[np.minimum(at, len(other) - 1)] == own))
-                if 100 * common >= percent * (len(own) + len(other) - common):
-                    links.append((p, i))
-        return pa.table({"src": pa.array([a for a, _ in links], pa.int64()),
-                         "dst": pa.array([b for _, b in links], pa.int64())})
+            own, found = shingle_sets(part["text"], shingle)
+            rows.append(own + before)
+            hashes.append(found)
+            before += part.num_rows
+        hashes = np.concatenate(hashes)
+        edges = np.searchsorted(np.concatenate(rows), np.arange(before + 1))
+        sizes, ids = np.diff(edges), batch["doc_id"].to_numpy()
+        host, block = batch["host"].to_numpy(zero_copy_only=False), batch["block"].to_numpy()
+        src, dst = [], []
+        for at in np.split(np.arange(before), np.flatnonzero(block[1:] != block[:-1]) + 1):
+            hosts = at[host[at] & (sizes[at] > 0)]
+            if len(hosts) == 0:
+                continue
+            pool = np.concatenate([hashes[edges[h]:edges[h + 1]] for h in hosts])
+            heads = np.cumsum(sizes[hosts]) - sizes[hosts]
+            for guest in at[~host[at] & (sizes[at] > 0)]:
+                own = hashes[edges[guest]:edges[guest + 1]]
+                spot = np.minimum(np.searchsorted(own, pool), len(own) - 1)
+                common = np.add.reduceat((own[spot] == pool).astype(np.int64), heads)
+                close = hosts[100 * common >= percent * (sizes[hosts] + len(own) - common)]
+                close = close[ids[close] != ids[guest]]
+                src.append(np.full(len(close), ids[guest]))
+                dst.append(ids[close])
+        join = lambda parts: pa.array(np.concatenate([np.zeros(0, np.int64), *parts]))
+        return pa.table({"src": join(src), "dst": join(dst)})
     return run
 
 
