@@ -14,6 +14,8 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 1 << 21
+ROW_BITS = 10
+HASH_BITS = 64 - ROW_BITS
 
 # ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
 IS_SPACE = np.zeros(256, dtype=bool)
@@ -50,14 +52,14 @@ def _power_table(base: int, size: int) -> np.ndarray:
 
 
 def text_slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into row ranges whose texts hold at most ``limit`` bytes (or one row)."""
+    """Cut a batch into ranges of at most 1024 rows and ``limit`` bytes of text (or one row)."""
     if batch.num_rows == 0:
         return
     _, offsets = text_bytes(batch.column(column))
     first = 0
     while first < batch.num_rows:
         last = int(np.searchsorted(offsets, offsets[first] + limit, side="right")) - 1
-        last = min(max(last, first + 1), batch.num_rows)
+        last = min(max(last, first + 1), first + (1 << ROW_BITS), batch.num_rows)
         yield batch.slice(first, last - first)
         first = last
 
@@ -181,7 +183,8 @@ def shingle_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct ``size``-word shingles of each lower-cased text, as (row, hash) sorted by both.
 
     A text of fewer words has its whole word sequence as its one shingle; a text without
-    words has none.
+    words has none. Hashes have 54 bits, at the upper end of their 64, so that row and hash
+    sort as one number; ``column`` is that of a slice, with at most 1024 rows.
     """
     words = Words(column, lower=True)
     hashes = window_hashes(words.hashes, size)
@@ -192,16 +195,11 @@ def shingle_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
         if len(short):
             rows.append(short)
             found.append(mix(window_hashes(words.hashes, length)[words.first[short]] + np.uint64(length)))
-    rows, hashes = np.concatenate(rows), np.concatenate(found)
-    order = order_within(rows, hashes, len(column))
-    rows, hashes = rows[order], hashes[order]
-    new = np.ones(len(rows), bool)
-    new[1:] = (rows[1:] != rows[:-1]) | (hashes[1:] != hashes[:-1])
-    return rows[new], hashes[new]
-
-
-def order_within(rows: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
-    """Sorting order by (row, value); ``count`` bounds the row numbers."""
-    order = np.argsort(values)
-    narrow = rows[order].astype(np.uint16 if count <= 1 << 16 else np.uint32)
-    return order[np.argsort(narrow, kind="stable")]
+    both = np.sort(with_row(np.concatenate(rows), np.concatenate(found)))
+    both = both[np.r_[True, both[1:] != both[:-1]][:len(both)]]
+    return (both >> np.uint64(HASH_BITS)).astype(np.int64), both << np.uint64(ROW_BITS)
+
+
+def with_row(rows: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Row number and the upper 54 bits of a value as one sortable number."""
+    return rows.astype(np.uint64) << np.uint64(HASH_BITS) | values >> np.uint64(ROW_BITS)

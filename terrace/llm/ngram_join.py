@@ -2,8 +2,9 @@
 
 Two documents link when the Jaccard similarity of their shingle sets reaches a threshold.
 Sort every set by one global order of all shingles: two sets that similar must share a token
-among the first few of each, the prefix. That holds under every order, so a pair must meet
-in the prefixes of several orders, and only what passes all of them is compared.
+among the first few of each, the prefix. Prefixes here are a little longer, so that such sets
+share at least four tokens in them. That holds under every order, so a pair must meet in the
+prefixes of several orders, and only what passes all of them is compared.
 
 1. Shingle frequencies are counted over the whole corpus in a table of fixed size. All
    orders start with rare shingles and differ in how they break ties, so passages that many
@@ -27,13 +28,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terrace.llm.arrays import bucket_of, from_planes, mix, order_within, shingle_sets, text_slices, to_planes
+from terrace.llm.arrays import ROW_BITS, bucket_of, from_planes, mix, shingle_sets, text_slices, to_planes, with_row
 from terrace.operators.graph import connected_components
 from terrace.session import new_workspace, ship_package
 
 CELL_BITS = 20
 BLOCK = 1 << 14
 ROOM_ROWS = 1000
+SHARED = 4
+LEVEL_BITS = 6
 
 _COUNTS = "doc_id long, n_shingles long, block int, counts binary"
 _PREFIXES = "bucket int, tokens binary, docs binary, sizes binary"
@@ -63,10 +66,15 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80,
     meetings = _stored(
         known.mapInArrow(_prefix_rows(shingle, percent, orders, levels, buckets), _PREFIXES)
         .groupBy("bucket").applyInArrow(_meet(percent, buckets), _MEETINGS), "prefix-meetings")
-    texts = _stored(known.join(meetings.select("doc_id").distinct(), "doc_id"), "candidate-texts")
+    candidates = (meetings.groupBy("doc_id", "rank").agg(F.count(F.lit(1)).alias("shared"), F.min("size").alias("size"))
+                  .where(f"shared >= {_needed('size', percent)}")
+                  .groupBy("doc_id").agg(F.count(F.lit(1)).alias("ranks")).where(F.col("ranks") == orders))
+    texts = _stored(known.join(candidates.select("doc_id"), "doc_id"), "candidate-texts")
 
+    # Any choice of pivots is right; pairs that share a fourth of both prefixes are worth a try.
     pivots = (meetings.where(f"doc_id <> pivot and {_sizes_fit('size', 'pivot_size', percent)}")
-              .groupBy("doc_id", "pivot").agg(F.count(F.lit(1)).alias("shared"))
+              .groupBy("doc_id", "pivot").agg(F.count(F.lit(1)).alias("shared"), F.max("size").alias("size"))
+              .where(f"shared * 400 >= size * {orders * (100 - percent)}")
               .groupBy("doc_id").agg(F.max_by("pivot", F.struct("shared", -F.col("pivot"))).alias("room")))
     pivots = _stored(pivots, "pivots")
     classes = connected_components(_compare(
@@ -94,6 +102,11 @@ def _sizes_fit(a: str, b: str, percent: int) -> str:
     return f"100 * least({a}, {b}) >= {percent} * greatest({a}, {b})"
 
 
+def _needed(size: str, percent: int) -> str:
+    """How many prefix tokens a set shares at least with any set it links to."""
+    return f"least({SHARED}, ({percent} * {size} + 99) div 100)"
+
+
 def _cells(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - CELL_BITS)).astype(np.int64)
 
@@ -127,7 +140,7 @@ def _levels(counts: DataFrame) -> np.ndarray:
         for part in table["counts"]:
             total += from_planes(part.as_py(), np.uint32)
         return pa.table({"block": table["block"][:1], "levels": pa.array(
-            [np.floor(2 * np.log2(total + 1)).astype(np.uint8).tobytes()], pa.binary())})
+            [np.minimum(2 * np.log2(total + 1), 63).astype(np.uint8).tobytes()], pa.binary())})
 
     out = np.zeros(1 << CELL_BITS, np.uint8)
     summed = counts.where("block is not null").select("block", "counts").groupBy("block").applyInArrow(
@@ -140,21 +153,23 @@ def _levels(counts: DataFrame) -> np.ndarray:
 def _prefix_rows(shingle: int, percent: int, orders: int, levels, buckets: int):
     """Each document's prefix under every order, packed by order and token bucket."""
     def run(batches):
-        level = levels.value.astype(np.uint64) << np.uint64(56)
+        level = levels.value.astype(np.uint64) << np.uint64(64 - LEVEL_BITS)
         for batch in batches:
             for part in text_slices(batch, "text"):
                 rows, hashes = shingle_sets(part["text"], shingle)
                 if len(rows) == 0:
                     continue
                 sizes = np.bincount(rows, minlength=part.num_rows)
-                length = sizes - (percent * sizes + 99) // 100 + 1
+                length = np.minimum(sizes - (percent * sizes + 99) // 100 + SHARED, sizes)
                 first = np.arange(len(rows)) - np.repeat(np.cumsum(sizes) - sizes, sizes) < length[rows]
-                frequency = level[_cells(hashes)]
+                owner, frequency = rows[first], level[_cells(hashes)]
                 for rank in range(orders):
                     token = mix(hashes ^ np.uint64(rank * 0x9E3779B97F4A7C15 % (1 << 64)))
-                    at = order_within(rows, frequency | (token >> np.uint64(8)), part.num_rows)[first]
-                    at = at[np.argsort(token[at])]
-                    yield _packed(token[at], part["doc_id"].to_numpy()[rows[at]], sizes[rows[at]], rank, buckets)
+                    # Rarity before token, so the first of each row are its prefix.
+                    token = np.sort(with_row(rows, frequency | token >> np.uint64(LEVEL_BITS)))[first]
+                    token <<= np.uint64(ROW_BITS + LEVEL_BITS)
+                    at = np.argsort(token)
+                    yield _packed(token[at], part["doc_id"].to_numpy()[owner[at]], sizes[owner[at]], rank, buckets)
     return run
 
 
@@ -162,7 +177,7 @@ def _packed(token: np.ndarray, ids: np.ndarray, sizes: np.ndarray, rank: int, bu
     edges = np.searchsorted(bucket_of(token, buckets), np.arange(buckets + 1))
     full = np.flatnonzero(np.diff(edges))
     columns = [pa.array([to_planes(values[edges[b]:edges[b + 1]]) for b in full], pa.binary())
-               for values in (token >> np.uint64(8), ids, sizes.astype(np.uint32))]
+               for values in (token >> np.uint64(ROW_BITS + LEVEL_BITS), ids, sizes.astype(np.uint32))]
     return pa.RecordBatch.from_arrays([pa.array((full + rank * buckets).astype(np.int32)), *columns],
                                       names=["bucket", "tokens", "docs", "sizes"])
 
@@ -195,7 +210,9 @@ def _open_classes(meetings: DataFrame, classes: DataFrame, percent: int, orders:
     fits = f"100 * a.large >= {percent} * b.small and 100 * b.large >= {percent} * a.small"
     same = "a.rank = b.rank and a.token = b.token and a.class < b.class"
     return (held.alias("a").join(held.alias("b"), F.expr(f"{same} and {fits}"))
-            .select("a.rank", F.col("a.class").alias("low"), F.col("b.class").alias("high")).distinct()
+            .groupBy("a.rank", F.col("a.class").alias("low"), F.col("b.class").alias("high"))
+            .agg(F.count(F.lit(1)).alias("shared"), F.min(F.least("a.small", "b.small")).alias("size"))
+            .where(f"shared >= {_needed('size', percent)}")
             .groupBy("low", "high").agg(F.count(F.lit(1)).alias("met")).where(F.col("met") == orders))
 
 
