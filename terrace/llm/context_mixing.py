@@ -1,8 +1,9 @@
 """Probability of texts under logistic mixing of hashed-context bit predictors.
 
-A word is coded byte by byte, closed by a space, and each byte as eight binary decisions. Five
-predictors count zeros and ones after their own context: the last one to four bytes of the
-word, and all of it so far. A gate, chosen by how much the two longest contexts have seen,
+A word is coded byte by byte, closed by a space, and each byte as binary decisions: whether it
+is one of 32 usual ones, and then its five or eight bits. Three predictors count zeros and ones
+after their own context: the last two or four bytes of the word, and all of it so far. A gate,
+chosen by how much the two longest contexts have seen,
 selects the weights that mix the predictions in the logistic domain. A last table maps the
 mixed probability to what really happened in such cases. Words seen in training also have a
 predictor of their own, their share of all tokens; the bit predictors get the weight that the
@@ -29,16 +30,19 @@ from pyspark.sql import functions as F
 from terrace.llm.arrays import LOWER, Words, from_planes, text_slices, to_planes
 from terrace.session import new_workspace, ship_package
 
-ORDERS = 5
+ORDERS = 3
 SLOT_BITS = 19
 BLOCK = 1 << 15
 FREQUENT = 1 << 18
+MIXER_BLOCK = (ORDERS << SLOT_BITS) * 2 // BLOCK  # comes after the blocks of counts
 HELD_WORDS = 300_000
 LANES = 4096
 GATES = 64
 STEPS = 33
-_HASH = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
-                  0xA0761D6478BD642F], np.uint64)[:, None]
+NODES = 32 + 256
+_USUAL = np.full(256, 255, np.uint64)
+_USUAL[list(b" ,.abcdefghijklmnopqrstuvwxyz\xc3\xa9\xb3")] = np.arange(32)
+_HASH = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)[:, None]
 _START = (np.arange(ORDERS, dtype=np.int64) << SLOT_BITS)[:, None]
 _TO_LOWER = LOWER.tobytes()
 
@@ -51,7 +55,7 @@ class Mixer(NamedTuple):
 
 def new_mixer() -> Mixer:
     odds = (np.arange(STEPS) - STEPS // 2) / 2
-    return Mixer(np.full((GATES, ORDERS), 0.3, np.float32), np.tile(1 / (1 + np.exp(-odds)), (256, 1)).astype(np.float32))
+    return Mixer(np.full((GATES, ORDERS), 0.3, np.float32), np.tile(1 / (1 + np.exp(-odds)), (NODES, 1)).astype(np.float32))
 
 
 def _decisions(words: list[bytes]):
@@ -68,24 +72,33 @@ def _decisions(words: list[bytes]):
     heads = np.cumsum(sizes) - sizes
     recent = np.zeros(len(rows), np.uint64)
     whole = np.zeros(len(rows), np.uint64)
-    masks = [np.uint64((1 << 8 * k) - 1) for k in range(1, ORDERS)]
     for at in range(int(sizes[0]) if len(sizes) else 0):
         live = int(np.searchsorted(-sizes, -at, side="left"))
         byte = text[heads[:live] + at]
         recent, whole = recent[:live], whole[:live]
-        contexts = np.stack([*(recent & mask for mask in masks), whole]) * _HASH
+        contexts = np.stack([recent & np.uint64(0xFFFF), recent & np.uint64(0xFFFFFFFF), whole]) * _HASH
         contexts ^= contexts >> np.uint64(29)
-        node = np.ones(live, np.uint64)
-        for shift in range(7, -1, -1):
-            bit = (byte >> np.uint64(shift)) & np.uint64(1)
-            slots = ((contexts + node * np.uint64(0x2545F4914F6CDD1D)) * np.uint64(0x9FB21C651E98DF25)
-                     >> np.uint64(64 - SLOT_BITS)).astype(np.int64) + _START
-            yield rows[:live], slots, node.astype(np.int64), bit.astype(np.int64)
-            node = node << np.uint64(1) | bit
+        code = _USUAL[byte]
+        rare = code == 255
+        yield rows[:live], _slots(contexts, np.zeros(live, np.uint64)), np.zeros(live, np.int64), rare.astype(np.int64)
+        for some, symbol, width, base in ((np.flatnonzero(~rare), code, 5, 0), (np.flatnonzero(rare), byte, 8, 32)):
+            if len(some) == 0:
+                continue
+            own, symbol, node = contexts[:, some], symbol[some], np.ones(len(some), np.uint64)
+            for shift in range(width - 1, -1, -1):
+                bit = (symbol >> np.uint64(shift)) & np.uint64(1)
+                place = node + np.uint64(base)
+                yield rows[some], _slots(own, place), place.astype(np.int64), bit.astype(np.int64)
+                node = node << np.uint64(1) | bit
         recent = recent << np.uint64(8) | byte
         whole = (whole + byte + np.uint64(1)) * np.uint64(0xE7037ED1A0B428DB)
 
 
+def _slots(contexts: np.ndarray, node: np.ndarray) -> np.ndarray:
+    mixed = (contexts + node * np.uint64(0x2545F4914F6CDD1D)) * np.uint64(0x9FB21C651E98DF25)
+    return (mixed >> np.uint64(64 - SLOT_BITS)).astype(np.int64) + _START
+
+
 def _mixed(mixer: Mixer, zeros: np.ndarray, ones: np.ndarray, node: np.ndarray):
     """Inputs, gate, and the mixed and refined probability that the next bit is one."""
     prior = np.float32(0.4)
@@ -110,22 +123,22 @@ def log_probabilities(words: list[bytes], counts: np.ndarray, mixer: Mixer) -> n
 
 
 def train(mixer: Mixer, words: list[bytes], counts: np.ndarray) -> None:
-    """One online pass: after every bit, weights and refinement move towards what came.
+    """One online pass: every bit is predicted from the words before, then learned.
 
-    A word's own part is taken out of the counts first, as for a word not seen before.
+    Counts grow by what came, weights and refinement move towards it.
     """
     for first in range(0, len(words), LANES):
         for _, slots, node, bit in _decisions(words[first:first + LANES]):
             both = counts[slots]
-            zeros, ones = np.maximum(both[..., 0] - (bit == 0), 0), np.maximum(both[..., 1] - (bit == 1), 0)
-            inputs, gate, step, plain, _ = _mixed(mixer, zeros, ones, node)
+            inputs, gate, step, plain, _ = _mixed(mixer, both[..., 0], both[..., 1], node)
+            np.add.at(counts.reshape(-1), (slots * 2 + bit).ravel(), np.float32(1))
             total = np.bincount(gate, minlength=GATES) + 1e-9
             pull = bit - plain
             for k in range(ORDERS):
                 mixer.weights[:, k] += 0.02 * np.bincount(gate, pull * inputs[k], GATES) / total
             cell = node * STEPS + step
-            seen = np.bincount(cell, minlength=256 * STEPS).reshape(256, STEPS)
-            came = np.bincount(cell, bit, 256 * STEPS).reshape(256, STEPS)
+            seen = np.bincount(cell, minlength=NODES * STEPS).reshape(NODES, STEPS)
+            came = np.bincount(cell, bit, NODES * STEPS).reshape(NODES, STEPS)
             some = seen > 0
             mixer.refined[some] += 0.02 * (came[some] / seen[some] - mixer.refined[some])
 
@@ -137,45 +150,44 @@ def held_out(folds: int = 10) -> Column:
 
 def _word_counts(batches):
     """Partial vocabulary: occurrences in training texts and in all texts."""
-    learned, all_ = Counter(), Counter()
+    learned, apart = Counter(), Counter()
 
     def flush():
-        words = list(all_)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(words, pa.binary()), pa.array([learned[w] for w in words], pa.int64()),
-             pa.array(all_.values(), pa.int64())], names=["word", "learned", "total"])
-        learned.clear()
-        all_.clear()
+        for counter in (learned, apart):
+            times = pa.array(counter.values(), pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(counter, pa.binary()), times if counter is learned else pa.array([0] * len(counter), pa.int64()),
+                 times], names=["word", "learned", "total"])
+            counter.clear()
 
     for batch in batches:
         for text, out in zip(batch["text"].to_pylist(), batch["held_out"].to_pylist()):
             words = (text or "").encode().translate(_TO_LOWER).split()
             words.append(b"")
-            all_.update(words)
-            if not out:
-                learned.update(words)
-            if len(all_) > HELD_WORDS:
+            (apart if out else learned).update(words)
+            if len(learned) + len(apart) > HELD_WORDS:
                 yield from flush()
-    if all_:
-        yield from flush()
+    yield from flush()
 
 
-def _bit_counts(batches):
-    """Zeros and ones after every hashed context, in blocks of slots."""
-    counts = np.zeros((ORDERS << SLOT_BITS) * 2)
+def _learn(batches):
+    """A task's own model of its words: bit counts in blocks of slots, then the mixer."""
+    counts, mixer, seen = np.zeros((ORDERS << SLOT_BITS, 2), np.float32), new_mixer(), 0
     for batch in batches:
-        words = batch["word"].to_pylist()
-        for first in range(0, len(words), LANES):
-            cells = [(slots * 2 + bit).ravel() for _, slots, _, bit in _decisions(words[first:first + LANES])]
-            np.add.at(counts, np.concatenate(cells), 1)
-    if counts.any():
-        blocks = counts.astype(np.float32).reshape(-1, BLOCK)
+        train(mixer, batch["word"].to_pylist(), counts)
+        seen += batch.num_rows
+    if seen:
+        packed = [to_planes(block) for block in counts.reshape(-1, BLOCK)]
+        packed.append(np.concatenate([[seen], *(values.ravel() for values in mixer)]).astype(np.float64).tobytes())
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.arange(len(blocks), dtype=np.int32)), pa.array([to_planes(b) for b in blocks], pa.binary())],
-            names=["block", "counts"])
+            [pa.array(np.arange(len(packed), dtype=np.int32)), pa.array(packed, pa.binary())], names=["block", "counts"])
 
 
 def _add_blocks(table: pa.Table) -> pa.Table:
+    if table["block"][0].as_py() == MIXER_BLOCK:
+        found = np.stack([np.frombuffer(x.as_py(), np.float64) for x in table["counts"]])
+        mean = np.average(found[:, 1:], axis=0, weights=found[:, 0]).astype(np.float32)
+        return pa.table({"block": table["block"][:1], "counts": pa.array([mean.tobytes()], pa.binary())})
     total = np.zeros(BLOCK)
     for part in table["counts"]:
         total += from_planes(part.as_py(), np.float32)
@@ -183,32 +195,19 @@ def _add_blocks(table: pa.Table) -> pa.Table:
 
 
 def _fit(vocabulary: DataFrame) -> tuple[np.ndarray, Mixer]:
-    """Bit counts and mixer, both of fixed size. Each task trains a mixer on its own words;
-    their average serves all."""
+    """Bit counts and mixer, both of fixed size. Each task learns from its own words; the
+    counts of all tasks are added up and their mixers averaged."""
     known = vocabulary.where("learned > 0").select("word")
-    counts = np.zeros((ORDERS << SLOT_BITS) * 2, np.float32)
-    for row in known.mapInArrow(_bit_counts, "block int, counts binary").groupBy("block").applyInArrow(
-            _add_blocks, "block int, counts binary").toLocalIterator():
-        counts[row.block * BLOCK:(row.block + 1) * BLOCK] = np.frombuffer(row.counts, np.float32)
-    counts = counts.reshape(-1, 2)
-    shared = vocabulary.sparkSession.sparkContext.broadcast(counts)
-
-    def learn(batches):
-        mixer, seen = new_mixer(), 0
-        for batch in batches:
-            train(mixer, batch["word"].to_pylist(), shared.value)
-            seen += batch.num_rows
-        if seen:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([seen], pa.int64()), *(pa.array([values.ravel().astype(np.float64)]) for values in mixer)],
-                names=["seen", "weights", "refined"])
-
-    found = known.mapInArrow(learn, "seen long, weights array<double>, refined array<double>").collect()
-    mixer = new_mixer()
-    if found:
-        mean = lambda name: np.average([row[name] for row in found], axis=0, weights=[row.seen for row in found])
-        mixer = Mixer(*(mean(name).reshape(values.shape).astype(np.float32) for name, values in mixer._asdict().items()))
-    return shared, mixer
+    counts, mixer = np.zeros((ORDERS << SLOT_BITS) * 2, np.float32), new_mixer()
+    for row in known.mapInArrow(_learn, "block int, counts binary").groupBy("block").applyInArrow(
+            _add_blocks, "block int, counts binary").collect():
+        values = np.frombuffer(row.counts, np.float32)
+        if row.block == MIXER_BLOCK:
+            weights, refined = np.split(values, [GATES * ORDERS])
+            mixer = Mixer(weights.reshape(GATES, ORDERS), refined.reshape(NODES, STEPS))
+        else:
+            counts[row.block * BLOCK:(row.block + 1) * BLOCK] = values
+    return vocabulary.sparkSession.sparkContext.broadcast(counts.reshape(-1, 2)), mixer
 
 
 def score_texts(docs: DataFrame, apart: Column) -> DataFrame:

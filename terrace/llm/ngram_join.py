@@ -40,7 +40,9 @@ LEVEL_BITS = 6
 
 _COUNTS = "doc_id long, n_shingles long, block int, counts binary"
 _PREFIXES = "bucket int, tokens binary, docs binary, sizes binary"
-_MEETINGS = "rank int, token long, doc_id long, size int, pivot long, pivot_size int"
+_MEETINGS = "token long, doc_id long, size int, pivot long, pivot_size int"
+
+_RANK = f"shiftrightunsigned(token, {64 - ROW_BITS - LEVEL_BITS})"  # a token's order
 
 
 def group_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, orders: int = 2) -> DataFrame:
@@ -66,7 +68,7 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80,
     meetings = _stored(
         known.mapInArrow(_prefix_rows(shingle, percent, orders, levels, buckets), _PREFIXES)
         .groupBy("bucket").applyInArrow(_meet(percent, buckets), _MEETINGS), "prefix-meetings")
-    candidates = (meetings.groupBy("doc_id", "rank").agg(F.count(F.lit(1)).alias("shared"), F.min("size").alias("size"))
+    candidates = (meetings.groupBy("doc_id", F.expr(_RANK).alias("rank")).agg(F.count(F.lit(1)).alias("shared"), F.min("size").alias("size"))
                   .where(f"shared >= {_needed('size', percent)}")
                   .groupBy("doc_id").agg(F.count(F.lit(1)).alias("ranks")).where(F.col("ranks") == orders))
     texts = _stored(known.join(candidates.select("doc_id"), "doc_id"), "candidate-texts")
@@ -83,7 +85,7 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80,
 
     members = texts.select("doc_id").distinct().join(classes, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    late = _compare(*_rooms(_open_classes(meetings, classes, percent, orders), members), texts, shingle, percent)
+    late = _compare(*_rooms(_open_classes(meetings, members, percent, orders), members), texts, shingle, percent)
     edges = _stored(classes.select(F.col("node").alias("src"), F.col("component").alias("dst")).union(
         late.select("src", "dst")), "links")
     final = connected_components(edges)
@@ -195,23 +197,25 @@ def _meet(percent: int, buckets: int):
         by_id = np.lexsort((ids, token))
         heads = np.flatnonzero(np.r_[True, token[1:] != token[:-1]][:len(token)])
         pivot = np.repeat(by_id[heads], np.diff(np.append(heads, len(token))))
-        rank = np.full(len(token), table["bucket"][0].as_py() // buckets, np.int32)
-        return pa.table({"rank": pa.array(rank), "token": pa.array(token.view(np.int64)), "doc_id": pa.array(ids),
+        # Tokens have 48 bits; the order they belong to goes above them.
+        token |= np.uint64(table["bucket"][0].as_py() // buckets) << np.uint64(64 - ROW_BITS - LEVEL_BITS)
+        return pa.table({"token": pa.array(token.view(np.int64)), "doc_id": pa.array(ids),
                          "size": pa.array(sizes.astype(np.int32)), "pivot": pa.array(ids[pivot]),
                          "pivot_size": pa.array(sizes[pivot].astype(np.int32))})
     return run
 
 
-def _open_classes(meetings: DataFrame, classes: DataFrame, percent: int, orders: int) -> DataFrame:
+def _open_classes(meetings: DataFrame, members: DataFrame, percent: int, orders: int) -> DataFrame:
     """Pairs of different classes whose documents meet in the prefixes of every order."""
-    held = (meetings.join(classes, F.col("doc_id") == F.col("node"), "left")
-            .groupBy("rank", "token", F.coalesce("component", "doc_id").alias("class"))
+    held = (meetings.select("token", "doc_id", "size").join(members, "doc_id")
+            .groupBy("token", F.col("component").alias("class"))
             .agg(F.min("size").alias("small"), F.max("size").alias("large")))
     fits = f"100 * a.large >= {percent} * b.small and 100 * b.large >= {percent} * a.small"
-    same = "a.rank = b.rank and a.token = b.token and a.class < b.class"
+    same = "a.token = b.token and a.class < b.class"
     return (held.alias("a").join(held.alias("b"), F.expr(f"{same} and {fits}"))
-            .groupBy("a.rank", F.col("a.class").alias("low"), F.col("b.class").alias("high"))
-            .agg(F.count(F.lit(1)).alias("shared"), F.min(F.least("a.small", "b.small")).alias("size"))
+            .select("a.*", F.col("a.class").alias("low"), F.col("b.class").alias("high"),
+                    F.least("a.small", "b.small").alias("least"))
+            .groupBy(F.expr(_RANK).alias("rank"), "low", "high").agg(F.count(F.lit(1)).alias("shared"), F.min("least").alias("size"))
             .where(f"shared >= {_needed('size', percent)}")
             .groupBy("low", "high").agg(F.count(F.lit(1)).alias("met")).where(F.col("met") == orders))
 
