@@ -85,9 +85,6 @@ class Lake:
     def silver(self, name: str) -> str:
         return f"{self.root}/silver/{self.dataset}/{name}"
 
-    def gold(self, name: str) -> str:
-        return f"{self.root}/gold/{self.dataset}/{name}"
-
     def table_path(self, name: str) -> str:
         return f"{self.root}/tables/{self.dataset}/{name}"
 

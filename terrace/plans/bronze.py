@@ -87,34 +87,39 @@ def orders_as_of(spark: SparkSession, source_dir: str, moment: datetime = ORDERS
 def upsert_current_orders(spark: SparkSession, source_dir: str, state_path: str | None = None) -> DataFrame:
     """Merge the bronze order loads into the current-state table at ``state_path``.
 
-    Only loads newer than the table's latest stamp are read, so a rerun is a no-op. The
-    merged state is written as a new version folder next to the previous one (a Parquet
-    folder cannot be overwritten while it is being read) and returned from storage.
+    The table remembers the stamps of the loads merged so far, so each load is merged once,
+    whatever order loads arrive in, and a run without new loads changes nothing. The merged
+    state is written as a new version folder next to the previous one (a Parquet folder
+    cannot be overwritten while it is being read) and returned from storage.
     """
     state_path = state_path or new_workspace(spark, "current-orders")
     loads = SourceTables(spark, source_dir).order_loads
-    current, version = _latest_version(spark, state_path)
-    if current is not None:
-        newest = current.agg(F.max("row_ingestion_timestamp")).first()[0]
-        if newest is not None:
-            loads = loads.where(F.col("row_ingestion_timestamp") > F.lit(newest))
-    merged = history.merge_current(current, loads, ["order_id"])
-    target = f"{state_path}/v{version + 1:06d}"
-    merged.write.mode("error").parquet(target)
-    return spark.read.parquet(target)
-
-
-def _latest_version(spark: SparkSession, state_path: str):
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(state_path)
+    complete, highest = _versions(spark, state_path)
+    current, applied = None, None
+    if complete:
+        current = spark.read.parquet(f"{complete}/orders")
+        applied = spark.read.parquet(f"{complete}/loads")
+        loads = loads.join(applied, "row_ingestion_timestamp", "left_anti").select(*loads.columns)
+        if loads.isEmpty():
+            return current
+    target = f"{state_path}/v{highest + 1:06d}"
+    stamps = loads.select("row_ingestion_timestamp").distinct()
+    (stamps.union(applied) if applied else stamps).write.parquet(f"{target}/loads")
+    history.merge_current(current, loads, ["order_id"]).write.parquet(f"{target}/orders")
+    return spark.read.parquet(f"{target}/orders")
+
+
+def _versions(spark: SparkSession, state_path: str) -> tuple[str | None, int]:
+    """Folder of the newest version that was written to its end, and the highest number used."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    root = path(state_path)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(root):
         return None, 0
-    versions = sorted(int(s.getPath().getName()[1:]) for s in fs.listStatus(root)
-                      if s.isDirectory() and s.getPath().getName().startswith("v"))
-    if not versions:
-        return None, 0
-    return spark.read.parquet(f"{state_path}/v{versions[-1]:06d}"), versions[-1]
+    names = sorted((s.getPath().getName() for s in fs.listStatus(root) if s.getPath().getName().startswith("v")), reverse=True)
+    complete = (name for name in names if fs.exists(path(f"{state_path}/{name}/orders/_SUCCESS")))
+    newest = next(complete, None)
+    return newest and f"{state_path}/{newest}", int(names[0][1:]) if names else 0
 
 
 def referential_integrity_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -152,7 +157,7 @@ def partitioned_silver_orders(spark: SparkSession, source_dir: str, path: str |
     silver = silver_form(SourceTables(spark, source_dir).order_loads)
     with_month = silver.withColumn("purchase_month", utc_month("order_purchase_timestamp"))
     # One shuffle by month so each task writes whole month folders (few, large files).
-    write_partitioned(with_month.repartition("purchase_month"), path, "purchase_month")
+    write_partitioned(with_month.hint("rebalance", "purchase_month"), path, "purchase_month")
     return spark.read.parquet(path)
 
 

@@ -4,6 +4,7 @@ saved under the shared working folder."""
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -51,9 +52,13 @@ def low_review_score_model(spark: SparkSession, source_dir: str, model_path: str
     data = reviews.join(features, "order_id", "inner")
     held_out = F.substring("review_id", -1, 1) == HELD_OUT_DIGIT
     model = low_score_pipeline().fit(data.where(~held_out))
-    model.write().overwrite().save(model_path or new_workspace(spark, "low-score-model"))
-    scored = model.transform(data.where(held_out))
-    return scored.select("review_id", "order_id", vector_to_array("probability")[1].alias("p_low"))
+    model_path = model_path or new_workspace(spark, "low-score-model")
+    model.write().overwrite().save(model_path)
+    scored = PipelineModel.load(model_path).transform(data.where(held_out))
+    # Stored, so that the result carries no fitted model in its plan.
+    place = new_workspace(spark, "low-score-reviews")
+    scored.select("review_id", "order_id", vector_to_array("probability")[1].alias("p_low")).write.parquet(place)
+    return spark.read.parquet(place)
 
 
 def delivery_days_regression(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ through the latest row of its customer_id. Orders whose customer is unknown are
 Aggregations per person use partial aggregation, so a person with very many orders is
 reduced map-side before the shuffle. The two ordered reports (gaps between orders and
 running spend) need each person's orders in sequence; they use
-``terrace.operators.sequence.running_over``, which range-partitions by (person, time)
+``terrace.operators.sequence.running_over``, which splits a person by month of purchase
 so even a person holding a large share of all orders is split over many tasks.
 """
 
@@ -134,7 +134,7 @@ def customer_order_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     orders = person_orders(Current(spark, source_dir)).select(
         "customer_unique_id", "order_id", "order_purchase_timestamp")
     ranked = running_over(orders, "customer_unique_id", ["order_purchase_timestamp", "order_id"],
-                          previous="order_purchase_timestamp")
+                          F.date_trunc("month", "order_purchase_timestamp"), previous="order_purchase_timestamp")
     return ranked.select(
         "customer_unique_id", "order_id", "order_purchase_timestamp",
         F.col("previous_order_purchase_timestamp").alias("previous_purchase"),
@@ -146,7 +146,7 @@ def running_customer_spend(spark: SparkSession, source_dir: str) -> DataFrame:
     orders = _valued_orders(Current(spark, source_dir)).select(
         "customer_unique_id", "order_id", "order_purchase_timestamp", "order_value")
     ranked = running_over(orders, "customer_unique_id", ["order_purchase_timestamp", "order_id"],
-                          total="order_value")
+                          F.date_trunc("month", "order_purchase_timestamp"), total="order_value")
     return ranked.select(
         "customer_unique_id", "order_id", "order_purchase_timestamp", "order_value",
         F.col("position").cast("int").alias("order_number"),

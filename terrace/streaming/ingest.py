@@ -11,16 +11,18 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from terrace.sources.files import MULTILINE_DATASETS, RAW_CSV_OPTIONS, RAW_SCHEMAS, qualified_path
+from terrace.streaming.runner import OLDEST_FILE
 
 
 def ingest_new_files(spark: SparkSession, folder: str, bronze_path: str, checkpoint: str,
                      dataset: str = "orders", max_files: int | None = None) -> None:
     """Append the records of raw files not loaded before to the bronze Parquet folder."""
-    reader = spark.readStream.schema(RAW_SCHEMAS[dataset]).options(**RAW_CSV_OPTIONS)
+    reader = spark.readStream.schema(RAW_SCHEMAS[dataset]).options(**RAW_CSV_OPTIONS).option(
+        "maxFileAge", OLDEST_FILE)
     if dataset in MULTILINE_DATASETS:
         reader = reader.option("multiLine", "true")
     if max_files:
@@ -34,8 +36,3 @@ def ingest_new_files(spark: SparkSession, folder: str, bronze_path: str, checkpo
              .option("checkpointLocation", checkpoint).outputMode("append")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-
-
-def read_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
-    """The rows a stream has committed to its bronze folder (uncommitted files excluded)."""
-    return spark.read.parquet(bronze_path)

@@ -1,5 +1,9 @@
 """Streaming jobs: windowed counts, key deduplication, running totals, a stream-stream
-join, status-change events and late-arrival alerts."""
+join, status-change events and late-arrival alerts.
+
+Every job takes ``out`` and ``checkpoint``. Called again with the same two, it goes on where it
+stopped and returns the result over all files so far; without them each call starts afresh.
+"""
 
 from __future__ import annotations
 
@@ -15,7 +19,8 @@ from terrace.streaming.runner import money, run_append_stream, run_update_stream
 STAMP = "row_ingestion_timestamp"
 
 
-def hourly_line_counts(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
+def hourly_line_counts(spark: SparkSession, source_dir: str, max_files: int | None = None,
+                 out: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Lines and value per one-hour window of ingestion time.
 
     No watermark: a row is never dropped as late, however far behind it arrives; the
@@ -26,11 +31,12 @@ def hourly_line_counts(spark: SparkSession, source_dir: str, max_files: int | No
         F.count(F.lit(1)).alias("lines"), F.sum("price").alias("value"))
     final = run_update_stream(counts.select(F.col("w.start").alias("window_start"),
                                             F.col("w.end").alias("window_end"), "lines", "value"),
-                              ["window_start"])
+                              ["window_start"], out, checkpoint)
     return final.select("window_start", "window_end", F.col("lines").cast("bigint"), money("value").alias("value"))
 
 
-def dedup_order_lines(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
+def dedup_order_lines(spark: SparkSession, source_dir: str, max_files: int | None = None,
+                 out: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Each (order_id, order_item_id) once, with its first load stamp and number of loads.
 
     Arrival order does not matter: the state per key keeps the smallest stamp and the set
@@ -39,11 +45,12 @@ def dedup_order_lines(spark: SparkSession, source_dir: str, max_files: int | Non
     lines = stream_table(spark, source_dir, "order_item_loads", max_files)
     keys = lines.groupBy("order_id", "order_item_id").agg(
         F.min(STAMP).alias("first_loaded_at"), F.size(F.collect_set(STAMP)).alias("loads"))
-    final = run_update_stream(keys, ["order_id", "order_item_id"])
+    final = run_update_stream(keys, ["order_id", "order_item_id"], out, checkpoint)
     return final.select("order_id", "order_item_id", "first_loaded_at", F.col("loads").cast("bigint"))
 
 
-def seller_running_totals(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
+def seller_running_totals(spark: SparkSession, source_dir: str, max_files: int | None = None,
+                 out: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Per seller: lines, revenue and last load stamp, updated with every micro-batch.
 
     The streaming aggregate combines rows map-side before the shuffle, so a seller with a
@@ -52,13 +59,14 @@ def seller_running_totals(spark: SparkSession, source_dir: str, max_files: int |
     lines = stream_table(spark, source_dir, "order_item_loads", max_files)
     totals = lines.groupBy("seller_id").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("price").alias("revenue"), F.max(STAMP).alias("last_loaded_at"))
-    final = run_update_stream(totals, ["seller_id"])
+    final = run_update_stream(totals, ["seller_id"], out, checkpoint)
     return final.select("seller_id", F.col("lines").cast("bigint"), money("revenue").alias("revenue"),
                         "last_loaded_at")
 
 
 def order_line_join(spark: SparkSession, source_dir: str, window_days: int = 3, lateness: str = "30 days",
-                    max_files: int | None = None) -> DataFrame:
+                    max_files: int | None = None,
+                 out: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Pairs of order rows and line rows with equal order_id loaded within ``window_days``
     of each other.
 
@@ -75,7 +83,7 @@ def order_line_join(spark: SparkSession, source_dir: str, window_days: int = 3,
                          & (F.col("line_loaded_at") >= F.col("order_loaded_at") - span)
                          & (F.col("line_loaded_at") <= F.col("order_loaded_at") + span))
     return run_append_stream(joined.select("order_id", "order_status", "order_loaded_at", "order_item_id",
-                                           "product_id", "price", "line_loaded_at"))
+                                           "product_id", "price", "line_loaded_at"), out, checkpoint)
 
 
 CHANGE_SCHEMA = "order_id STRING, row_ingestion_timestamp TIMESTAMP, old_status STRING, new_status STRING"
@@ -103,7 +111,8 @@ def _status_changes(key, batches, state):
     yield pd.DataFrame(events, columns=["order_id", STAMP, "old_status", "new_status"])
 
 
-def order_status_changes(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
+def order_status_changes(spark: SparkSession, source_dir: str, max_files: int | None = None,
+                 out: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """An event whenever an order's normalized status differs from its previous load's.
 
     State per order (last stamp and status) lives in the stream's state store across
@@ -117,11 +126,12 @@ def order_status_changes(spark: SparkSession, source_dir: str, max_files: int |
         "order_id", STAMP, normalized_status("order_status").alias("status"))
     events = orders.groupBy("order_id").applyInPandasWithState(
         _status_changes, CHANGE_SCHEMA, STATUS_STATE, "append", GroupStateTimeout.NoTimeout)
-    return run_append_stream(events)
+    return run_append_stream(events, out, checkpoint)
 
 
 def late_order_alerts(spark: SparkSession, source_dir: str, days: int = 30,
-                      max_files: int | None = None) -> DataFrame:
+                      max_files: int | None = None,
+                 out: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """One alert per (order_id, load stamp) loaded more than ``days`` days after purchase.
 
     The filter runs before deduplication, so the dedup state holds late rows only.
@@ -129,5 +139,5 @@ def late_order_alerts(spark: SparkSession, source_dir: str, days: int = 30,
     orders = stream_table(spark, source_dir, "order_loads", max_files)
     late = orders.select("order_id", STAMP, "order_purchase_timestamp",
                          whole_days("order_purchase_timestamp", STAMP).alias("lag_days")).where(
-        F.col("lag_days") > days)
-    return run_append_stream(late.dropDuplicates(["order_id", STAMP]))
+        F.col(STAMP) > F.timestamp_add("HOUR", F.lit(24 * days), "order_purchase_timestamp"))
+    return run_append_stream(late.dropDuplicates(["order_id", STAMP]), out, checkpoint)

@@ -11,6 +11,11 @@ from terrace.operators.current import latest_rows
 from terrace.session import new_workspace
 
 
+# A file counts as too old to load when it is this much older than the newest one seen. Late
+# loads are normal, so the limit lies far beyond any real delay.
+OLDEST_FILE = "36500d"
+
+
 def stream_table(spark: SparkSession, source_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """Read table ``name`` of a source folder as a file stream.
 
@@ -19,7 +24,7 @@ def stream_table(spark: SparkSession, source_dir: str, name: str, max_files: int
     """
     path = f"{source_dir.rstrip('/')}/{name}.parquet"
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", OLDEST_FILE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     if os.path.isdir(path.removeprefix("file:")) or "://" in path:

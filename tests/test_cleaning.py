@@ -14,30 +14,28 @@ from terrace.operators.profiling import duplicate_report, load_audit, null_repor
 SENTINEL_TS = dt.datetime(1900, 1, 1)
 
 
-def test_duplicate_demo(spark):
-    df = spark.createDataFrame([(1, "Brasil"), (2, "Argentina"), (3, "Chile"), (4, "Peru"), (1, "Brasil")],
-                               "id_pais INT, nome_pais STRING")
+def test_duplicate_report_counts_surplus_copies(spark):
+    df = spark.createDataFrame([(7, "oak"), (7, "oak"), (7, "elm"), (8, None), (8, None), (8, None)],
+                               "plot INT, tree STRING")
     report = duplicate_report(df).first()
-    assert (report.total_rows, report.distinct_rows, report.duplicate_rows) == (5, 4, 1)
-    assert sorted(drop_duplicates(df).collect()) == sorted(df.distinct().collect())
+    assert (report.total_rows, report.distinct_rows, report.duplicate_rows) == (6, 3, 3)
+    assert drop_duplicates(df).count() == 3
 
 
-def test_fill_demo_by_type(spark):
-    ts = dt.datetime(2024, 3, 1, 12, 0)
+def test_fill_by_type(spark):
+    checked = dt.datetime(2023, 6, 2, 8, 30)
     df = spark.createDataFrame([
-        (1, "João", 30, "Masculino", True, dt.date(1992, 5, 15), ts),
-        (2, "Maria", None, "Feminino", False, None, ts),
-        (3, None, 25, None, True, dt.date(1997, 10, 20), None),
-    ], "id INT, nome STRING, idade INT, genero STRING, ativo BOOLEAN, data_nascimento DATE, "
-       "ultima_atualizacao TIMESTAMP")
+        (1, "oak", 12, True, dt.date(1990, 4, 1), checked),
+        (2, "elm", None, False, None, checked),
+        (3, None, 9, None, dt.date(2001, 9, 30), None),
+    ], "id INT, tree STRING, height INT, healthy BOOLEAN, planted DATE, checked_at TIMESTAMP")
     counts = {r.column_name: r.null_count for r in null_report(df).collect()}
-    assert counts == {"id": 0, "nome": 1, "idade": 1, "genero": 1, "ativo": 0, "data_nascimento": 1,
-                      "ultima_atualizacao": 1}
+    assert counts == {"id": 0, "tree": 1, "height": 1, "healthy": 1, "planted": 1, "checked_at": 1}
     rows = {r.id: r for r in fill_nulls(df).collect()}
-    assert rows[3].nome == STRING_DEFAULT and rows[3].genero == STRING_DEFAULT
-    assert rows[2].idade == 0
-    assert rows[2].data_nascimento == dt.date(1900, 1, 1)
-    assert rows[3].ultima_atualizacao == SENTINEL_TS
+    assert rows[3].tree == STRING_DEFAULT and rows[3].healthy is False
+    assert rows[2].height == 0
+    assert rows[2].planted == dt.date(1900, 1, 1)
+    assert rows[3].checked_at == SENTINEL_TS
     assert [(f.name, f.dataType) for f in fill_nulls(df).schema] == [(f.name, f.dataType) for f in df.schema]
 
 

@@ -21,7 +21,7 @@ def test_running_over_splits_a_hot_group(spark):
     spark.conf.set("spark.sql.shuffle.partitions", "9")
     try:
         got = {(r.g, r.t): (r.position, r.previous_t, r.running_v)
-               for r in running_over(df, "g", ["t"], previous="t", total="v").collect()}
+               for r in running_over(df, "g", ["t"], F.floor(F.col("t") / 50), previous="t", total="v").collect()}
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     expected = {}
@@ -86,6 +86,21 @@ def test_sample_is_reproducible_and_near_fraction(spark):
         assert abs(row["count"] - 0.1 * n) <= 4 * (0.09 * n) ** 0.5 + 1
 
 
+def test_running_over_keeps_every_row_without_shared_exchanges(spark):
+    df = spark.range(400_000).selectExpr("id % 3 as g", "id as t", "1 as v", "uuid() as extra")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        out = running_over(df, "g", ["t"], F.floor(F.col("t") / 1000), total="v")
+        assert out.where("running_v = position and position = t div 3 + 1").count() == 400_000
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+
+
+def test_components_of_a_long_descending_path(spark):
+    edges = spark.range(1, 600).selectExpr("600 - id + 1 as src", "600 - id as dst")
+    assert connected_components(edges).where("component = 1").count() == 600
+
+
 def test_connected_components_match_union_find(spark):
     rng = random.Random(11)
     edges = [(f"n{rng.randint(0, 60)}", f"n{rng.randint(0, 60)}") for _ in range(45)]

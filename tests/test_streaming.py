@@ -5,6 +5,7 @@ import time
 
 from pyspark.sql import functions as F
 
+from terrace.plans.bronze import upsert_current_orders
 from terrace.session import new_workspace
 from terrace.streaming import jobs
 from terrace.streaming.ingest import ingest_new_files
@@ -72,6 +73,36 @@ def test_restart_resumes_without_double_counting(spark, odd):
     assert final == expected == final_again
 
 
+def test_jobs_go_on_where_they_stopped(spark, odd):
+    names = ["order_loads", "order_item_loads"]
+    tables = {n: spark.read.parquet(os.path.join(odd, f"{n}.parquet")) for n in names}
+    middle = tables["order_loads"].selectExpr("percentile_approx(row_ingestion_timestamp, 0.5) as m").first().m
+    folder, late = new_workspace(spark, "landing"), F.col("row_ingestion_timestamp") > F.lit(middle)
+    runs = {job: (new_workspace(spark, "out"), new_workspace(spark, "ckpt")) for job in (
+        jobs.hourly_line_counts, jobs.seller_running_totals, jobs.dedup_order_lines, jobs.late_order_alerts,
+        jobs.order_status_changes, jobs.order_line_join)}
+    for part in (~late, late):
+        for name, table in tables.items():
+            table.where(part).write.mode("append").parquet(f"{folder}/{name}.parquet")
+        results = {job: job(spark, folder, out=out, checkpoint=checkpoint) for job, (out, checkpoint) in runs.items()}
+    rounded = lambda df: sorted(str([round(v, 4) if isinstance(v, float) else v for v in r]) for r in df.collect())
+    for job, result in results.items():
+        assert rounded(result) == rounded(job(spark, odd)), job.__name__
+
+
+def test_merging_loads_in_any_order_gives_one_state(spark, odd):
+    loads = spark.read.parquet(os.path.join(odd, "order_loads.parquet"))
+    middle = loads.selectExpr("percentile_approx(row_ingestion_timestamp, 0.5) as m").first().m
+    source, state = new_workspace(spark, "source"), new_workspace(spark, "state")
+    newer = F.col("row_ingestion_timestamp") > F.lit(middle)
+    for part in (newer, ~newer):
+        loads.where(part).write.mode("append").parquet(f"{source}/order_loads.parquet")
+        merged = upsert_current_orders(spark, source, state)
+    again = upsert_current_orders(spark, source, state)
+    assert again.inputFiles() == merged.inputFiles()
+    assert sorted(map(str, merged.collect())) == sorted(map(str, upsert_current_orders(spark, odd).collect()))
+
+
 def test_incremental_ingest_loads_each_file_once(spark):
     raw = new_workspace(spark, "incoming")
     local = raw[len("file:"):] if raw.startswith("file:") else raw
@@ -85,6 +116,7 @@ def test_incremental_ingest_loads_each_file_once(spark):
     with open(f"{local}/b.csv", "w") as f:
         f.write(header + "o2,c2,created,2025-02-16 11:00:00,,,,2025-03-01 00:00:00\n"
                          "o3,c3,created,2025-02-16 12:00:00,,,,\n")
+    os.utime(f"{local}/b.csv", (1_000_000_000, 1_000_000_000))  # landed with a very old file time
     ingest_new_files(spark, raw, bronze, ckpt)
     ingest_new_files(spark, raw, bronze, ckpt)
     rows = spark.read.parquet(bronze).collect()
