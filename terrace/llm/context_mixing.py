@@ -36,7 +36,7 @@ BLOCK = 1 << 15
 FREQUENT = 1 << 18
 MIXER_BLOCK = (ORDERS << SLOT_BITS) * 2 // BLOCK  # comes after the blocks of counts
 HELD_WORDS = 300_000
-LANES = 4096
+LANES = 1 << 14
 GATES = 64
 STEPS = 33
 NODES = 32 + 256
@@ -99,25 +99,30 @@ def _slots(contexts: np.ndarray, node: np.ndarray) -> np.ndarray:
     return (mixed >> np.uint64(64 - SLOT_BITS)).astype(np.int64) + _START
 
 
-def _mixed(mixer: Mixer, zeros: np.ndarray, ones: np.ndarray, node: np.ndarray):
-    """Inputs, gate, and the mixed and refined probability that the next bit is one."""
+def _evidence(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What counts of zeros and ones say in the logistic domain, and how much they have seen (0 to 7)."""
+    zeros, ones = counts[..., 0], counts[..., 1]
     prior = np.float32(0.4)
-    inputs = np.log((ones + prior) / (zeros + prior))
-    seen = np.minimum(np.log2(zeros[-2:] + ones[-2:] + np.float32(1)) / 2, 7).astype(np.int64)
-    gate = seen[1] * 8 + seen[0]
+    seen = np.minimum(np.log2(zeros + ones + np.float32(1)) / 2, 7).astype(np.int8)
+    return np.log((ones + prior) / (zeros + prior)), seen
+
+
+def _mixed(mixer: Mixer, inputs: np.ndarray, seen: np.ndarray, node: np.ndarray):
+    """Gate, refinement step, and the mixed and refined probability that the next bit is one."""
+    gate = seen[-1].astype(np.int64) * 8 + seen[-2]
     odds = np.einsum("lk,kl->l", mixer.weights[gate], inputs)
     plain = 1 / (1 + np.exp(-np.clip(odds, -20, 20)))
     step = np.clip(np.rint(odds * 2) + STEPS // 2, 0, STEPS - 1).astype(np.int64)
-    return inputs, gate, step, plain, np.clip((plain + mixer.refined[node, step]) / 2, 1e-7, 1 - 1e-7)
+    return gate, step, plain, np.clip((plain + mixer.refined[node, step]) / 2, 1e-7, 1 - 1e-7)
 
 
 def log_probabilities(words: list[bytes], counts: np.ndarray, mixer: Mixer) -> np.ndarray:
     """Base-10 logarithm of each word's probability."""
     out = np.zeros(len(words))
+    evidence, seen = _evidence(counts)
     for first in range(0, len(words), LANES):
         for rows, slots, node, bit in _decisions(words[first:first + LANES]):
-            both = counts[slots]
-            one = _mixed(mixer, both[..., 0], both[..., 1], node)[-1]
+            one = _mixed(mixer, evidence[slots], seen[slots], node)[-1]
             out[first + rows] += np.log10(np.where(bit == 1, one, 1 - one))
     return out
 
@@ -129,18 +134,18 @@ def train(mixer: Mixer, words: list[bytes], counts: np.ndarray) -> None:
     """
     for first in range(0, len(words), LANES):
         for _, slots, node, bit in _decisions(words[first:first + LANES]):
-            both = counts[slots]
-            inputs, gate, step, plain, _ = _mixed(mixer, both[..., 0], both[..., 1], node)
+            inputs, seen = _evidence(counts[slots])
+            gate, step, plain, _ = _mixed(mixer, inputs, seen, node)
             np.add.at(counts.reshape(-1), (slots * 2 + bit).ravel(), np.float32(1))
             total = np.bincount(gate, minlength=GATES) + 1e-9
             pull = bit - plain
             for k in range(ORDERS):
-                mixer.weights[:, k] += 0.02 * np.bincount(gate, pull * inputs[k], GATES) / total
+                mixer.weights[:, k] += 0.04 * np.bincount(gate, pull * inputs[k], GATES) / total
             cell = node * STEPS + step
-            seen = np.bincount(cell, minlength=NODES * STEPS).reshape(NODES, STEPS)
+            times = np.bincount(cell, minlength=NODES * STEPS).reshape(NODES, STEPS)
             came = np.bincount(cell, bit, NODES * STEPS).reshape(NODES, STEPS)
-            some = seen > 0
-            mixer.refined[some] += 0.02 * (came[some] / seen[some] - mixer.refined[some])
+            some = times > 0
+            mixer.refined[some] += 0.04 * (came[some] / times[some] - mixer.refined[some])
 
 
 def held_out(folds: int = 10) -> Column:
