@@ -71,7 +71,7 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80,
     candidates = (meetings.groupBy("doc_id", F.expr(_RANK).alias("rank")).agg(F.count(F.lit(1)).alias("shared"), F.min("size").alias("size"))
                   .where(f"shared >= {_needed('size', percent)}")
                   .groupBy("doc_id").agg(F.count(F.lit(1)).alias("ranks")).where(F.col("ranks") == orders))
-    texts = _stored(known.join(candidates.select("doc_id"), "doc_id"), "candidate-texts")
+    texts = _stored(known.join(candidates.select("doc_id").hint("merge"), "doc_id"), "candidate-texts")
 
     # Any choice of pivots is right; pairs that share a fourth of both prefixes are worth a try.
     pivots = (meetings.where(f"doc_id <> pivot and {_sizes_fit('size', 'pivot_size', percent)}")
@@ -207,7 +207,7 @@ def _meet(percent: int, buckets: int):
 
 def _open_classes(meetings: DataFrame, members: DataFrame, percent: int, orders: int) -> DataFrame:
     """Pairs of different classes whose documents meet in the prefixes of every order."""
-    held = (meetings.select("token", "doc_id", "size").join(members, "doc_id")
+    held = (meetings.select("token", "doc_id", "size").join(members.hint("merge"), "doc_id")
             .groupBy("token", F.col("component").alias("class"))
             .agg(F.min("size").alias("small"), F.max("size").alias("large")))
     fits = f"100 * a.large >= {percent} * b.small and 100 * b.large >= {percent} * a.small"
@@ -248,7 +248,7 @@ def _compare(guests: DataFrame, hosts: DataFrame, texts: DataFrame, shingle: int
         "room", "host", "doc_id", F.expr(own).alias("own"),
         F.explode(F.expr("sequence(0, if(host, guest_blocks, host_blocks) - 1)")).alias("other")).selectExpr(
         "xxhash64(room, if(host, own, other), if(host, other, own)) as block", "host", "doc_id")
-    return (seats.join(texts, "doc_id").withColumn("group", F.pmod("block", F.lit(groups)))
+    return (seats.hint("merge").join(texts, "doc_id").withColumn("group", F.pmod("block", F.lit(groups)))
             .groupBy("group").applyInArrow(_similar(shingle, percent), "src long, dst long"))
 
 
