@@ -89,7 +89,9 @@ def _melt(batches):
             run["size"].to_numpy(), run["check"].to_numpy()])
         heads = np.flatnonzero(np.r_[True, (key[1:] != key[:-1]).any(axis=1)])
         copies = pa.array(np.add.reduceat(run["copies"].to_numpy(), heads))
-        melted = run.take(pa.array(heads)).set_column(run.schema.get_field_index("copies"), "copies", copies)
+        first = run.take(pa.array(heads))
+        melted = pa.RecordBatch.from_arrays(
+            [copies if name == "copies" else first[name] for name in run.schema.names], schema=run.schema)
         held = melted.slice(melted.num_rows - 1)
         if melted.num_rows > 1:
             yield melted.slice(0, melted.num_rows - 1)

@@ -5,7 +5,7 @@ import re
 from terrace.llm.exact_dedup import keep_one_of_equal_texts
 
 
-def test_matches_plain_grouping(documents):
+def test_matches_plain_grouping(spark, documents):
     rng = random.Random(4)
     texts = ["".join(rng.choices("ab é\n\t\x0b\xa0", k=rng.randint(0, 5))) for _ in range(300)] + [None, "", " "] * 3
     rows = [(i * 7 % 1009, text) for i, text in enumerate(texts)]
@@ -17,8 +17,13 @@ def test_matches_plain_grouping(documents):
         keep = min(members)[1]
         for _, doc in members:
             expected[doc] = (keep, len(members), doc == keep, hashlib.sha256(bare.encode()).hexdigest())
-    got = {r.doc_id: (r.keep_id, r.group_size, r.kept, r.text_sha256)
-           for r in keep_one_of_equal_texts(documents(rows, 7)).collect()}
+    # Small batches, so that groups of copies reach across them.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        got = {r.doc_id: (r.keep_id, r.group_size, r.kept, r.text_sha256)
+               for r in keep_one_of_equal_texts(documents(rows, 7)).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert got == expected
 
 
