@@ -12,9 +12,9 @@ from __future__ import annotations
 import base64
 import os
 from array import array
+from collections.abc import Callable
 from functools import lru_cache
 from heapq import heappop, heappush
-from itertools import chain
 
 import pyarrow as pa
 import regex
@@ -22,12 +22,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrace.llm.arrays import text_slices
-from terrace.llm.pretokens import WordCache
 from terrace.session import ship_package
 
 # The split pattern published with the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LEAF_BITS = 8
+LEAF_MASK = (1 << LEAF_BITS) - 1
+KEPT_PIECES = 600_000
+LONGEST_KEPT = 64
+
+
+class PieceIds(dict):
+    """``pre-token -> ids``, merged once per Python worker: natural text repeats most of them."""
+
+    def __init__(self, merge: Callable[[bytes], list[int]]):
+        super().__init__()
+        self.merge = merge
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = array("I", self.merge(piece.encode())).tobytes()
+        if len(self) >= KEPT_PIECES:
+            self.clear()
+        if len(piece) <= LONGEST_KEPT:
+            self[piece] = ids
+        return ids
 
 
 class BytePairs:
@@ -38,10 +56,10 @@ class BytePairs:
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.split = regex.compile(PATTERN).findall
-        self.encode = WordCache(self._encode).encode
+        self.pieces = PieceIds(self.merge)
 
-    def _encode(self, text: str) -> bytes:
-        return array("I", chain.from_iterable(self.merge(piece.encode()) for piece in self.split(text))).tobytes()
+    def encode(self, text: str) -> bytes:
+        return b"".join(map(self.pieces.__getitem__, self.split(text)))
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, memoryview(ids).cast("I")))
@@ -54,30 +72,20 @@ class BytePairs:
         n = len(piece)
         after = list(range(1, n + 1))
         before = list(range(-1, n - 1))
-        joined = [-1] * n  # rank of each token joined with the next one
+        # The rank of each token joined with the next one, or -1.
+        joined = [ranks.get(piece[at:at + 2], -1) for at in range(n - 1)]
+        joined.append(-1)
         buckets: dict[int, list[int]] = {}
         leaves: dict[int, int] = {}
         roots = 0
-
-        def offer(at: int) -> None:
-            """Queue the pair that starts at ``at``, if the vocabulary has it."""
-            nonlocal roots
-            middle = after[at]
-            rank = ranks.get(piece[at:after[middle]], -1) if middle < n else -1
-            joined[at] = rank
-            if rank < 0:
-                return
-            bucket = buckets.get(rank)
-            if bucket:
-                heappush(bucket, at)
-                return
-            buckets[rank] = [at]
-            high = rank >> LEAF_BITS
-            leaves[high] = leaves.get(high, 0) | 1 << (rank & (1 << LEAF_BITS) - 1)
-            roots |= 1 << high
-
-        for at in range(n - 1):
-            offer(at)
+        for at, rank in enumerate(joined):
+            if rank in buckets:
+                buckets[rank].append(at)
+            elif rank >= 0:
+                buckets[rank] = [at]
+                high = rank >> LEAF_BITS
+                leaves[high] = leaves.get(high, 0) | 1 << (rank & LEAF_MASK)
+                roots |= 1 << high
         while roots:
             high = (roots & -roots).bit_length() - 1
             leaf = leaves[high]
@@ -85,6 +93,7 @@ class BytePairs:
             bucket = buckets[rank]
             at = heappop(bucket)
             if not bucket:
+                del buckets[rank]
                 leaves[high] = leaf = leaf & (leaf - 1)
                 if not leaf:
                     roots &= roots - 1
@@ -95,9 +104,19 @@ class BytePairs:
             joined[gone] = -1
             if following < n:
                 before[following] = at
-            offer(at)
-            if before[at] >= 0:
-                offer(before[at])
+            # Queue the pairs that the new token forms with its neighbours.
+            for start in (at, before[at]):
+                if start < 0:
+                    continue
+                middle = after[start]
+                joined[start] = rank = ranks.get(piece[start:after[middle]], -1) if middle < n else -1
+                if rank in buckets:
+                    heappush(buckets[rank], start)
+                elif rank >= 0:
+                    buckets[rank] = [start]
+                    high = rank >> LEAF_BITS
+                    leaves[high] = leaves.get(high, 0) | 1 << (rank & LEAF_MASK)
+                    roots |= 1 << high
         out, at = [], 0
         while at < n:
             out.append(ranks[piece[at:after[at]]])
