@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from terrace.session import ship_package
+from terrace.session import new_workspace, ship_package
 
 
 def heavy_hitters(df: DataFrame, column: str, min_share: float, error: float) -> DataFrame:
@@ -38,9 +38,12 @@ def heavy_hitters(df: DataFrame, column: str, min_share: float, error: float) ->
         yield pd.concat([out, pd.DataFrame({"value": [None], "n": [0], "rows": [rows]})], ignore_index=True)
 
     schema = f"value {df.schema[column].dataType.simpleString()}, n BIGINT, rows BIGINT"
-    summaries = df.select(column).mapInPandas(summarize, schema)
+    # Stored, so that the total and the counts come from one pass over the rows.
+    place = new_workspace(df.sparkSession, "heavy-hitters")
+    df.select(column).mapInPandas(summarize, schema).write.parquet(place)
+    summaries = df.sparkSession.read.parquet(place)
     merged = summaries.groupBy("value").agg(F.sum("n").alias("n"), F.sum("rows").alias("rows"))
-    total = merged.agg(F.sum("rows")).scalar()
+    total = summaries.agg(F.sum("rows")).scalar()
     found = merged.where(F.col("n") > 0).where(F.col("n") >= (min_share - error) * total)
     return found.select(F.col("value").alias(column), F.col("n").cast("bigint").alias("count_approx"))
 

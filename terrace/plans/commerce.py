@@ -343,12 +343,15 @@ def basket_product_pairs(spark: SparkSession, source_dir: str, min_orders: int =
     Baskets are the distinct products of each current order. Pairs are formed within an
     order (a self-join on order_id with product_a < product_b), so the work is spread by
     order and bounded by the basket size; pair counts are aggregated with a partial
-    aggregate before the shuffle.
+    aggregate before the shuffle. A product in fewer than ``min_orders`` baskets can be in no
+    reported pair, so it is left out before pairing.
     """
     cur = Current(spark, source_dir)
     baskets = lines_on_orders(cur.lines, cur.orders, []).select("order_id", "product_id").distinct()
-    a = baskets.select("order_id", F.col("product_id").alias("product_a"))
-    b = baskets.select("order_id", F.col("product_id").alias("product_b"))
+    common = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_orders)
+    paired = baskets.join(common, "product_id", "left_semi")
+    a = paired.select("order_id", F.col("product_id").alias("product_a"))
+    b = paired.select("order_id", F.col("product_id").alias("product_b"))
     pairs = a.join(b, "order_id").where(F.col("product_a") < F.col("product_b"))
     counted = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).cast("bigint").alias("orders"))
     baskets_total = baskets.select(F.count_distinct("order_id")).scalar()

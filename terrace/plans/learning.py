@@ -5,7 +5,6 @@ saved under the shared working folder."""
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,18 +19,25 @@ from terrace.session import new_workspace
 HELD_OUT_DIGIT = "f"
 
 
+def _stored(features: DataFrame, label: str) -> DataFrame:
+    """Features written once: every fitting stage and iteration reads them from there."""
+    place = new_workspace(features.sparkSession, label)
+    features.write.parquet(place)
+    return features.sparkSession.read.parquet(place)
+
+
 def customer_segments_kmeans(spark: SparkSession, source_dir: str, k: int = 4, seed: int = 11) -> DataFrame:
     """Spending segments of persons by k-means over recency, frequency and monetary value.
 
     Features are log-scaled (frequency and money are heavy-tailed) and standardised.
     Returns one row per person with its RFM values and ``segment``.
     """
-    rfm = rfm_table(Current(spark, source_dir)).select(
+    rfm = _stored(rfm_table(Current(spark, source_dir)).select(
         "customer_unique_id", "recency_days", "frequency", "monetary",
         F.log1p(F.greatest(F.col("recency_days"), F.lit(0))).alias("f_recency"),
         F.log1p("frequency").alias("f_frequency"),
         F.log1p(F.greatest(F.col("monetary"), F.lit(0.0))).alias("f_monetary"),
-    )
+    ), "segment-features")
     model = kmeans_pipeline(k, seed).fit(rfm)
     model.write().overwrite().save(new_workspace(spark, "kmeans-model"))
     return model.transform(rfm).select("customer_unique_id", "recency_days", "frequency", "monetary",
@@ -49,16 +55,15 @@ def low_review_score_model(spark: SparkSession, source_dir: str, model_path: str
     features = order_features(cur.orders, cur.lines, cur.customers)
     reviews = cur.reviews.where(F.col("review_score").isNotNull()).select(
         "review_id", "order_id", (F.col("review_score") <= 2).cast("double").alias("label"))
-    data = reviews.join(features, "order_id", "inner")
+    data = _stored(reviews.join(features, "order_id", "inner"), "review-features")
     held_out = F.substring("review_id", -1, 1) == HELD_OUT_DIGIT
     model = low_score_pipeline().fit(data.where(~held_out))
     model_path = model_path or new_workspace(spark, "low-score-model")
     model.write().overwrite().save(model_path)
     scored = PipelineModel.load(model_path).transform(data.where(held_out))
     # Stored, so that the result carries no fitted model in its plan.
-    place = new_workspace(spark, "low-score-reviews")
-    scored.select("review_id", "order_id", vector_to_array("probability")[1].alias("p_low")).write.parquet(place)
-    return spark.read.parquet(place)
+    return _stored(scored.select("review_id", "order_id", vector_to_array("probability")[1].alias("p_low")),
+                   "low-score-reviews")
 
 
 def delivery_days_regression(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -73,7 +78,7 @@ def delivery_days_regression(spark: SparkSession, source_dir: str) -> DataFrame:
                               cur.lines, cur.customers)
     delivered = cur.orders.select(
         "order_id", day_fraction("order_purchase_timestamp", "order_delivered_customer_date").alias("label"))
-    data = features.join(delivered, "order_id").where(F.col("label").isNotNull())
+    data = _stored(features.join(delivered, "order_id").where(F.col("label").isNotNull()), "delivery-features")
     in_test = (F.abs(F.xxhash64("order_id")) % 5) == 0
     train, test = data.where(~in_test), data.where(in_test)
     model = delivery_pipeline().fit(train)
@@ -82,13 +87,15 @@ def delivery_days_regression(spark: SparkSession, source_dir: str) -> DataFrame:
     names = _feature_names(model.transform(train.limit(1)).schema["features"].metadata,
                            len(regression.coefficients))
     predictions = model.transform(test)
-    metrics = {m: RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName=m)
-               .evaluate(predictions) for m in ("rmse", "mae", "r2")}
+    error = F.col("label") - F.col("prediction")
+    metrics = predictions.agg(
+        F.sqrt(F.avg(error * error)).alias("rmse"), F.avg(F.abs(error)).alias("mae"),
+        (1 - F.avg(error * error) / F.nullif(F.var_pop("label"), F.lit(0.0))).alias("r2"),
+        F.count(F.lit(1)).cast("double").alias("test_rows")).first().asDict()
     rows = [("coefficient", name, float(v)) for name, v in zip(names, regression.coefficients)]
     rows.append(("coefficient", "intercept", float(regression.intercept)))
-    rows += [("metric", name, float(v)) for name, v in metrics.items()]
-    rows += [("metric", "train_rows", float(regression.summary.numInstances)),
-             ("metric", "test_rows", float(predictions.count()))]
+    rows += [("metric", name, v) for name, v in metrics.items()]
+    rows.append(("metric", "train_rows", float(regression.summary.numInstances)))
     return spark.createDataFrame(rows, "kind STRING, term STRING, value DOUBLE")
 
 

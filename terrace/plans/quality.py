@@ -47,15 +47,21 @@ def stratified_review_sample(spark: SparkSession, source_dir: str, fraction: flo
 
 def review_word_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Occurrences of each word in review titles and messages, and reviews containing it,
-    per review score."""
-    reviews = Current(spark, source_dir).reviews
-    tokens = reviews.select(
-        "review_id", "order_id", "review_score",
-        F.explode(F.concat(F.coalesce(words("review_comment_title"), F.array().cast("array<string>")),
-                           F.coalesce(words("review_comment_message"), F.array().cast("array<string>"))))
-        .alias("word"))
-    per_review = tokens.groupBy("review_score", "word", "review_id", "order_id").agg(
-        F.count(F.lit(1)).alias("n"))
+    per review score.
+
+    A current review is one row, so its words are counted inside the row: sorted, they form
+    one run per distinct word, and only the runs are grouped.
+    """
+    none = F.array().cast("array<string>")
+    reviews = Current(spark, source_dir).reviews.select("review_score", F.array_sort(F.concat(
+        F.coalesce(words("review_comment_title"), none), F.coalesce(words("review_comment_message"), none)))
+        .alias("words")).where(F.size("words") > 0)
+    starts = reviews.withColumn("starts", F.filter(
+        F.sequence(F.lit(0), F.size("words") - 1),
+        lambda i: (i == 0) | (F.get("words", i) != F.get("words", i - 1))))
+    per_review = starts.select("review_score", F.inline(F.transform("starts", lambda start, i: F.struct(
+        F.get("words", start).alias("word"),
+        (F.coalesce(F.get("starts", i + 1), F.size("words")) - start).alias("n")))))
     return per_review.groupBy("review_score", "word").agg(
         F.sum("n").cast("bigint").alias("occurrences"), F.count(F.lit(1)).cast("bigint").alias("reviews"))
 

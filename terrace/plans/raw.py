@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from terrace.operators.cleaning import stamp_ingestion
 from terrace.sinks.writers import write_parquet
 from terrace.sources.files import MULTILINE_DATASETS, RAW_CSV_OPTIONS, RAW_SCHEMAS, RAW_TIMESTAMP_FORMAT, qualified_path
 from terrace.layout import Lake
+from terrace.session import new_workspace
 
 QUOTED_FIELD = r'"(?:[^"]|"")*"'
 
@@ -29,6 +31,26 @@ def _relative(spark: SparkSession, path_col, root: str | None):
     return F.regexp_extract(path_col, "^" + re.escape(prefix) + "(.*)$", 1)
 
 
+def _numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """``path``, ``record_number`` (0 for the header) and ``line`` of every line under ``folder``.
+
+    Files are read in splits, so a large file is spread over tasks. Lines are numbered within
+    their split while they are stored once; the splits before it then give each its offset.
+    """
+    place = new_workspace(spark, "raw-lines")
+    spark.read.text(folder, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("at"), F.col("value").alias("line")).write.parquet(place)
+    lines = spark.read.parquet(place)
+    splits = lines.groupBy("path", "split").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
+    # One row per split: even a terabyte file has only thousands.
+    earlier = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("path", "split", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first"))
+                            .alias("offset"))
+    return lines.join(offsets, ["path", "split"]).select(
+        "path", (F.col("at") + F.col("offset")).alias("record_number"), "line")
+
+
 def validate_records(spark: SparkSession, folder: str, dataset: str = "orders",
                      root: str | None = None) -> DataFrame:
     """One row per data record of the CSV files under ``folder``.
@@ -45,10 +67,9 @@ def validate_records(spark: SparkSession, folder: str, dataset: str = "orders",
     fields = [f.strip().split(" ") for f in RAW_SCHEMAS[dataset].split(",")]
     names = [n for n, _ in fields]
     stamp_slots = [i for i, (_, t) in enumerate(fields) if t.upper() == "TIMESTAMP"]
-    files = spark.read.text(folder, wholetext=True).select(
-        _relative(spark, F.col("_metadata.file_path"), root).alias("path"), "value")
-    records = files.select("path", F.posexplode(F.split("value", "\n")).alias("record_number", "line")).where(
-        F.col("record_number") > 0).select(
+    lines = _numbered_lines(spark, folder)
+    records = lines.where(F.col("record_number") > 0).select(
+        _relative(spark, F.col("path"), root).alias("path"), "record_number", "line").select(
         "path", F.col("record_number").cast("int"), F.regexp_replace("line", "\r$", "").alias("line")).where(
         F.col("line") != "")
     text_schema = ", ".join(f"f{i} STRING" for i in range(len(names)))
@@ -111,31 +132,46 @@ def _value_type() -> F.Column:
             .otherwise("string"))
 
 
+def _headers(spark: SparkSession, folder: str) -> DataFrame:
+    """``path`` and ``names``, the column names in the first line of every file under ``folder``."""
+    first = spark.read.text(folder).select(
+        F.col("_metadata.file_path").alias("path"), F.monotonically_increasing_id().alias("at"), "value").where(
+        F.col("_metadata.file_block_start") == 0).groupBy("path").agg(F.min_by("value", "at").alias("header"))
+    cells = F.regexp_extract_all(F.concat(F.lit(","), "header"), F.lit(f",({QUOTED_FIELD}|[^,]*)"), F.lit(1))
+    return first.select("path", F.transform(cells, lambda cell, i: F.when(cell == "", F.format_string("_c%d", i))
+                                            .otherwise(F.regexp_replace(F.regexp_replace(cell, '^"|"$', ""), '""', '"')))
+                        .alias("names"))
+
+
 def schema_drift(spark: SparkSession, raw_root: str, datasets: list[str], root: str | None = None) -> DataFrame:
     """Per raw file and column, the type CSV inference would give that file alone, and
     whether files of the same dataset disagree on it.
 
     Every value is classified once (int, bigint, double, boolean, timestamp, string);
     a file's column type is the widest class among its non-empty values (numeric classes
-    widen to double, any other mix is string, no values is string).
+    widen to double, any other mix is string, no values is string). Each file is read by its
+    own header: columns may stand in another order, or be absent, from file to file.
     """
-    parts = []
+    parts, named = [], []
     for dataset in datasets:
         reader = spark.read.option("header", "true").option("quote", '"').option("escape", '"')
         if dataset in MULTILINE_DATASETS:
             reader = reader.option("multiLine", "true")
-        df = reader.csv(f"{raw_root.rstrip('/')}/{dataset}")
-        pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("value"))
-                          for c in df.columns])
-        parts.append(df.select(F.lit(dataset).alias("dataset"),
-                               _relative(spark, F.col("_metadata.file_path"), root).alias("path"),
-                               F.inline(pairs)))
-    values = parts[0]
-    for part in parts[1:]:
-        values = values.unionByName(part)
+        folder = f"{raw_root.rstrip('/')}/{dataset}"
+        headers = _headers(spark, folder)
+        width = headers.agg(F.max(F.size("names"))).first()[0] or 1
+        rows = reader.schema(", ".join(f"c{i} STRING" for i in range(width))).csv(folder).select(
+            F.col("_metadata.file_path").alias("path"), F.array(*[f"c{i}" for i in range(width)]).alias("cells"))
+        place = _relative(spark, F.col("path"), root).alias("path")
+        parts.append(rows.join(headers, "path").select(
+            F.lit(dataset).alias("dataset"), place,
+            F.inline(F.arrays_zip(F.col("names").alias("column_name"), F.col("cells").alias("value")))
+            .alias("column_name", "value")).where(F.col("column_name").isNotNull()))
+        named.append(headers.select(F.lit(dataset).alias("dataset"), place, F.explode("names").alias("column_name")))
+    values = reduce(DataFrame.unionByName, parts)
     classified = values.where(F.col("value").isNotNull() & (F.col("value") != "")).withColumn("kind", _value_type())
     seen = classified.groupBy("dataset", "path", "column_name").agg(F.collect_set("kind").alias("kinds"))
-    columns = values.select("dataset", "path", "column_name").distinct()
+    columns = reduce(DataFrame.unionByName, named).distinct()
     kinds = F.coalesce(F.col("kinds"), F.array().cast("array<string>"))
 
     def only(*allowed):

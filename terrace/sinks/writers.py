@@ -1,7 +1,7 @@
 """Sinks with explicit save modes.
 
 Overwriting a folder that the same plan reads would delete the input before it is read,
-so every path writer first compares the destination with the plan's input files and
+so every path writer first compares the destination with the paths the plan reads and
 refuses an overlap. A table format that is not installed fails with Spark's own error;
 there is no silent fallback to another format.
 """
@@ -33,10 +33,21 @@ def _inside(child: str, parent: str) -> bool:
     return child == parent or child.startswith(parent + "/")
 
 
+def _source_roots(df: DataFrame) -> list[str]:
+    """The folders and files that the plan's readers were given: few, however many files they hold."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    roots = []
+    for leaf in (leaves.apply(i) for i in range(leaves.size())):
+        if leaf.getClass().getSimpleName() == "LogicalRelation" and hasattr(leaf.relation(), "location"):
+            paths = leaf.relation().location().rootPaths()
+            roots += [paths.apply(i).toString() for i in range(paths.size())]
+    return roots
+
+
 def check_not_reading(df: DataFrame, path: str) -> None:
     """Refuse to write ``df`` to ``path`` when the plan reads files under that path."""
     dest = qualified_path(df.sparkSession, path)
-    for source in df.inputFiles():
+    for source in _source_roots(df):
         if _inside(source, dest) or _inside(dest, source):
             raise ValueError(f"destination {path} overlaps an input of the plan: {source}")
 

@@ -6,13 +6,13 @@ archive larger than a Spark row can be handled. Every file is written under a te
 name and renamed into place, so a retried task leaves the same file behind, and a rerun
 of the whole landing leaves the same files and the same manifest.
 
-Destinations must be a folder every executor can reach through its local file system (a
-shared mount); Spark's own readers can then read the landed files by the same path.
+Paths may be on a shared mount or, as URIs, on any storage ``pyarrow.fs`` knows (HDFS, S3,
+Google Cloud Storage); another scheme fails before anything is written. Spark's own readers
+can read the landed files by the same path.
 """
 
 from __future__ import annotations
 
-import os
 import posixpath
 import re
 import shutil
@@ -20,10 +20,12 @@ import uuid
 import zipfile
 
 import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrace.session import new_workspace, ship_package
+from terrace.sources.files import qualified_path
 
 MANIFEST_SCHEMA = "path STRING, dataset STRING, length BIGINT"
 
@@ -37,6 +39,14 @@ def _local(path: str) -> str:
     return path
 
 
+def _storage(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system that holds ``path``, and the path within it."""
+    path = _local(path)
+    if "://" not in path:
+        return fs.LocalFileSystem(), path
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
+
+
 def _safe_member(name: str) -> bool:
     """Whether an archive member stays inside the destination."""
     if not name or name.startswith("/") or name.startswith("\\") or ":" in name.split("/")[0]:
@@ -45,13 +55,15 @@ def _safe_member(name: str) -> bool:
     return ".." not in parts
 
 
-def _atomic_write(target: str, source) -> int:
-    os.makedirs(os.path.dirname(target), exist_ok=True)
-    tmp = f"{os.path.dirname(target)}/.landing-{uuid.uuid4().hex}"
-    with open(tmp, "wb") as out:
+def _atomic_write(storage: fs.FileSystem, target: str, source) -> int:
+    folder = posixpath.dirname(target)
+    storage.create_dir(folder, recursive=True)
+    tmp = f"{folder}/.landing-{uuid.uuid4().hex}"
+    with storage.open_output_stream(tmp) as out:
         shutil.copyfileobj(source, out, 1 << 20)
-    os.replace(tmp, target)
-    return os.path.getsize(target)
+        size = out.tell()
+    storage.move(tmp, target)
+    return size
 
 
 def _archive_listing(spark: SparkSession, archive_root: str) -> DataFrame:
@@ -73,7 +85,8 @@ def _members(batches):
     for batch in batches:
         rows = []
         for path, dataset in zip(batch["path"], batch["dataset"]):
-            with zipfile.ZipFile(_local(path)) as archive:
+            storage, place = _storage(path)
+            with storage.open_input_file(place) as file, zipfile.ZipFile(file) as archive:
                 for info in archive.infolist():
                     if info.is_dir():
                         continue
@@ -99,16 +112,21 @@ def land_archives(spark: SparkSession, archive_root: str, raw_root: str) -> Data
     unsafe = members.where(~F.col("safe")).select("archive", "member").limit(5).collect()
     if unsafe:
         raise ValueError(f"archive members escape the destination: {unsafe}")
-    dest = _local(raw_root.rstrip("/"))
+    raw_root = raw_root.rstrip("/")
+    _storage(raw_root)
 
     def unpack(batches):
+        target, dest = _storage(raw_root)
         for batch in batches:
             rows = []
-            for archive_path, dataset, member in zip(batch["archive"], batch["dataset"], batch["member"]):
-                with zipfile.ZipFile(_local(archive_path)) as archive, archive.open(member) as src:
-                    rel = posixpath.join(dataset, member)
-                    size = _atomic_write(os.path.join(dest, rel), src)
-                rows.append((rel, dataset, size))
+            # An archive is opened once for all of its members in the batch.
+            for path, chosen in batch.groupby("archive"):
+                storage, place = _storage(path)
+                with storage.open_input_file(place) as file, zipfile.ZipFile(file) as archive:
+                    for dataset, member in zip(chosen["dataset"], chosen["member"]):
+                        rel = posixpath.join(dataset, member)
+                        with archive.open(member) as source:
+                            rows.append((rel, dataset, _atomic_write(target, posixpath.join(dest, rel), source)))
             yield pd.DataFrame(rows, columns=["path", "dataset", "length"])
 
     # One task per group of members: large archives are unpacked by many tasks at once.
@@ -127,20 +145,22 @@ def land_files(spark: SparkSession, src: str, dest: str) -> DataFrame:
     that path).
     """
     ship_package(spark)
-    src_root, dest_root = _local(src.rstrip("/")), _local(dest.rstrip("/"))
-    if os.path.realpath(src_root) == os.path.realpath(dest_root):
+    src_root, dest_root = qualified_path(spark, src), qualified_path(spark, dest)
+    if src_root == dest_root:
         raise ValueError("destination equals source")
+    _storage(dest_root)
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
              .load(src).select("path"))
 
     def copy(batches):
+        (storage, top), (target, dest_top) = _storage(src_root), _storage(dest_root)
         for batch in batches:
             rows = []
             for path in batch["path"]:
-                local = _local(path)
-                rel = os.path.relpath(local, src_root).replace(os.sep, "/")
-                with open(local, "rb") as source:
-                    size = _atomic_write(os.path.join(dest_root, rel), source)
+                place = _storage(path)[1]
+                rel = posixpath.relpath(place, top)
+                with storage.open_input_stream(place) as source:
+                    size = _atomic_write(target, posixpath.join(dest_top, rel), source)
                 rows.append((rel, rel.split("/")[0] if "/" in rel else "", size))
             yield pd.DataFrame(rows, columns=["path", "dataset", "length"])
 
