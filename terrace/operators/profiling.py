@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from terrace.functions.columns import utc_date
 from terrace.operators.cleaning import INGESTION_COLUMN, drop_duplicates, null_count_columns, quoted
 
 
@@ -46,6 +47,22 @@ def null_counts_after_dedup(df: DataFrame) -> DataFrame:
     return null_report(drop_duplicates(df))
 
 
+def null_trend(df: DataFrame, stamp: str = INGESTION_COLUMN) -> DataFrame:
+    """Null counts of every column per UTC load day, over distinct rows, beside the share of
+    nulls on the load day before (null on the first)."""
+    distinct = drop_duplicates(df)
+    per_day = distinct.groupBy(utc_date(quoted(stamp)).alias("_load_day")).agg(
+        F.count(F.lit(1)).alias("_row_count"), *null_count_columns(distinct))
+    pairs = [F.struct(F.lit(c).alias("column_name"), quoted(c).cast("bigint").alias("null_count"))
+             for c in df.columns]
+    counts = per_day.select(F.col("_load_day").alias("load_day"), F.col("_row_count").alias("row_count"),
+                            F.inline(F.array(*pairs)))
+    days = Window.partitionBy("column_name").orderBy("load_day")
+    return counts.select("load_day", "column_name", "row_count", "null_count",
+                         (F.col("null_count") / F.col("row_count")).alias("null_share")).withColumn(
+        "previous_share", F.lag("null_share").over(days))
+
+
 def load_audit(df: DataFrame, stamp: str = INGESTION_COLUMN) -> DataFrame:
     """Per load stamp: rows with that stamp and distinct rows among them."""
     groups = df.groupBy(*[quoted(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("copies"))

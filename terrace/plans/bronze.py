@@ -36,6 +36,13 @@ def null_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return profiling.per_table({t: profiling.null_counts_after_dedup(tables.read(t)) for t in BRONZE_TABLES})
 
 
+def silver_null_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Null counts per column and load day of every bronze table, to spot feeds that start
+    sending blanks."""
+    tables = SourceTables(spark, source_dir)
+    return profiling.per_table({t: profiling.null_trend(tables.read(t)) for t in BRONZE_TABLES})
+
+
 def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows and distinct rows per load stamp of every bronze table."""
     tables = SourceTables(spark, source_dir)

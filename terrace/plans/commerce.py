@@ -356,3 +356,17 @@ def basket_product_pairs(spark: SparkSession, source_dir: str, min_orders: int =
     counted = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).cast("bigint").alias("orders"))
     baskets_total = baskets.select(F.count_distinct("order_id")).scalar()
     return counted.where(F.col("orders") >= min_orders).withColumn("support", F.col("orders") / baskets_total)
+
+
+def seller_delivery_sla(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each seller's lines handed to the carrier after their shipping limit, per
+    purchase month. Lines without a limit or not yet handed over are left out."""
+    cur = Current(spark, source_dir)
+    orders = cur.orders.where(F.col("order_delivered_carrier_date").isNotNull()).select(
+        "order_id", "order_delivered_carrier_date", utc_month("order_purchase_timestamp").alias("month"))
+    lines = cur.lines.where(F.col("shipping_limit_date").isNotNull()).select(
+        "order_id", "seller_id", "shipping_limit_date")
+    late = F.col("order_delivered_carrier_date") > F.col("shipping_limit_date")
+    return lines.join(orders, "order_id").groupBy("seller_id", "month").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(late).alias("late_lines")).withColumn(
+        "late_share", F.col("late_lines") / F.col("lines"))

@@ -8,12 +8,12 @@ import os
 import duckdb
 import pandas as pd
 
-from terrace.plans import bronze, commerce, layers, people, quality
+from terrace.plans import bronze, commerce, layers, people, products, quality
 from terrace.plans.oracles import oracle_queries
 from terrace.streaming import jobs as streams
 
 TABLES = ["order_loads", "order_item_loads", "customer_loads", "payment_loads", "review_loads",
-          "product_loads", "seller_loads", "category_translation", "raw_files"]
+          "product_loads", "product_update_loads", "seller_loads", "category_translation", "raw_files"]
 
 # Report name -> library function of (spark, source_dir), for every report with SQL.
 LIBRARY = {
@@ -29,6 +29,10 @@ LIBRARY = {
     "duplicate_report": bronze.duplicate_report,
     "null_report": bronze.null_report,
     "load_audit": bronze.load_audit,
+    "silver_null_trend": bronze.silver_null_trend,
+    "seller_delivery_sla": commerce.seller_delivery_sla,
+    "product_dimension_history": products.product_dimension_history,
+    "product_facts_at_sale": products.product_facts_at_sale,
     "distinct_order_lines": bronze.distinct_order_lines,
     "late_arriving_orders": bronze.late_arriving_orders,
     "conflicting_order_versions": bronze.conflicting_order_versions,
