@@ -18,7 +18,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of lines found earlier in the corpus."""
+    """Delete lines found earlier in the corpus; blank lines stay."""
     return without_repeated_lines(docs)
 
 

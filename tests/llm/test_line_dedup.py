@@ -45,3 +45,10 @@ def test_odd_rows_and_columns(documents):
     kept = without_repeated_lines(docs)
     assert kept.schema == docs.schema
     assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == [(0, "a\nb"), (1, "a\nb"), (3, "c"), (4, "")]
+
+
+def test_single_repeated_lines_go_and_blank_lines_stay(documents):
+    docs = documents([(1, "one\n\nAll rights reserved\n \ntwo"), (2, "three\n\nAll rights reserved\n \nfour\n\t"),
+                      (3, "All rights reserved\n\ntwo"), (4, "\n\n")])
+    kept = {r.doc_id: r.text for r in without_repeated_lines(docs).collect()}
+    assert kept == {1: "one\n\nAll rights reserved\n \ntwo", 2: "three\n\n \nfour\n\t", 4: "\n\n"}
