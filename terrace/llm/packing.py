@@ -195,16 +195,19 @@ def _trade(bins: list[list[int]], lengths: list[int], capacity: int, least: int)
     return [b for b in bins if b]
 
 
+def _default_ranks() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
 def pack_documents(docs: DataFrame, rank_path: str | None = None) -> DataFrame:
-    """Where every piece of every document lies in sequences of 1024 tokens.
+    """The token ids of every piece of every document, and where they lie in sequences of 1024.
 
     ``rank_path`` defaults to the byte-level vocabulary in the folder TOKENIZER_DIR names.
     """
-    path = rank_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    pieces = token_pieces(docs, path).select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return pack_pieces(pieces)
+    return pack_pieces(token_pieces(docs, rank_path or _default_ranks()))
 
 
 def packed_sequences(spark, source_dir: str) -> DataFrame:
     """The documents table packed into training sequences, with a checksum of each piece's ids."""
-    return pack_documents(spark.read.parquet(f"{source_dir}/documents.parquet"))
+    pieces = token_pieces(spark.read.parquet(f"{source_dir}/documents.parquet"), _default_ranks())
+    return pack_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))

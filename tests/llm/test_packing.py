@@ -4,7 +4,7 @@ import random
 import numpy as np
 from tokenizers import Tokenizer
 
-from terrace.llm.packing import fill_bins, pack_pieces, token_pieces
+from terrace.llm.packing import fill_bins, pack_documents, pack_pieces, token_pieces
 
 
 def test_pieces_match_the_tokenizer_and_fill_sequences(documents, tokenizers):
@@ -41,6 +41,14 @@ def test_pieces_match_the_tokenizer_and_fill_sequences(documents, tokenizers):
     assert pack_pieces(token_pieces(documents([]), os.path.join(tokenizers, "byte_bpe_50k.tiktoken"))).count() == 0
 
 
+def test_packed_documents_hold_their_tokens(documents, tokenizers):
+    path = os.path.join(tokenizers, "byte_bpe_50k.tiktoken")
+    tokenizer = Tokenizer.from_file(os.path.join(tokenizers, "byte_bpe_50k.json"))
+    texts = {1: "a few words", 2: "and some more"}
+    packed = {r.doc_id: np.frombuffer(r.ids, np.uint32).tolist() for r in pack_documents(documents(texts.items()), path).collect()}
+    assert packed == {doc: tokenizer.encode(text, add_special_tokens=False).ids + [2] for doc, text in texts.items()}
+
+
 def test_search_reaches_the_bound_where_best_fit_does_not():
     # Best fit opens a third bin for these; trading two for one saves it.
     lengths = [4, 4, 3, 3, 3, 3]
