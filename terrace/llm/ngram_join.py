@@ -233,40 +233,49 @@ def _rooms(class_pairs: DataFrame, members: DataFrame) -> tuple[DataFrame, DataF
 
 
 def _compare(guests: DataFrame, hosts: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """Links (src, dst) between the guests and the hosts (room, doc_id) of every room.
+    """Links (src, dst) between the guests and the hosts (room, doc_id) of every room."""
+    return (_seats(guests, hosts).hint("merge").join(texts, "doc_id")
+            .groupBy("group").applyInArrow(_similar(shingle, percent), "src long, dst long"))
+
+
+def _seats(guests: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Who meets whom: rows with the same ``block``, in a ``group`` of a few blocks.
 
-    Rooms are cut into blocks of guests and blocks of hosts that all meet, so that a task
+    Rooms are cut into blocks of guests and blocks of hosts that all meet. Everyone takes a
+    seat in each opposing block, and the number of groups follows the seats, so that a task
     holds a bounded number of texts whatever the size of a group of copies.
     """
     people = _stored(guests.withColumn("host", F.lit(False)).union(hosts.withColumn("host", F.lit(True))), "rooms")
-    blocks = people.groupBy("room").agg(*[
-        F.expr(f"cast(ceil(count_if({who}) / {ROOM_ROWS}) as int)").alias(name)
-        for who, name in (("not host", "guest_blocks"), ("host", "host_blocks"))])
-    groups = max(1, people.count() // ROOM_ROWS)
+    blocks = people.groupBy("room").agg(F.count_if(~F.col("host")).alias("guests"), F.count_if("host").alias("hosts")).select(
+        "*", *[F.expr(f"cast(ceil({who} / {ROOM_ROWS}) as int)").alias(name)
+               for who, name in (("guests", "guest_blocks"), ("hosts", "host_blocks"))])
+    taken = blocks.agg(F.expr("sum(guests * host_blocks + hosts * guest_blocks)")).first()[0] or 0
+    groups = max(1, taken // ROOM_ROWS)
     own = "cast(pmod(xxhash64(doc_id), if(host, host_blocks, guest_blocks)) as int)"
-    seats = people.join(blocks, "room").select(
+    return people.join(blocks, "room").select(
         "room", "host", "doc_id", F.expr(own).alias("own"),
         F.explode(F.expr("sequence(0, if(host, guest_blocks, host_blocks) - 1)")).alias("other")).selectExpr(
-        "xxhash64(room, if(host, own, other), if(host, other, own)) as block", "host", "doc_id")
-    return (seats.hint("merge").join(texts, "doc_id").withColumn("group", F.pmod("block", F.lit(groups)))
-            .groupBy("group").applyInArrow(_similar(shingle, percent), "src long, dst long"))
+        "xxhash64(room, if(host, own, other), if(host, other, own)) as block", "host", "doc_id").withColumn(
+        "group", F.pmod("block", F.lit(groups)))
 
 
 def _similar(shingle: int, percent: int):
     def run(table: pa.Table) -> pa.Table:
-        batch = table.sort_by("block").combine_chunks().to_batches()[0]
         rows, hashes, before = [], [], 0
-        for part in text_slices(batch, "text"):
-            own, found = shingle_sets(part["text"], shingle)
-            rows.append(own + before)
-            hashes.append(found)
-            before += part.num_rows
+        for batch in table.to_batches():
+            for part in text_slices(batch, "text"):
+                own, found = shingle_sets(part["text"], shingle)
+                rows.append(own + before)
+                hashes.append(found)
+                before += part.num_rows
         hashes = np.concatenate(hashes)
         edges = np.searchsorted(np.concatenate(rows), np.arange(before + 1))
-        sizes, ids = np.diff(edges), batch["doc_id"].to_numpy()
-        host, block = batch["host"].to_numpy(zero_copy_only=False), batch["block"].to_numpy()
+        sizes, ids = np.diff(edges), table["doc_id"].to_numpy()
+        host, block = table["host"].to_numpy(), table["block"].to_numpy()
+        order = np.argsort(block, kind="stable")
+        block = block[order]
         src, dst = [], []
-        for at in np.split(np.arange(before), np.flatnonzero(block[1:] != block[:-1]) + 1):
+        for at in np.split(order, np.flatnonzero(block[1:] != block[:-1]) + 1):
             hosts = at[host[at] & (sizes[at] > 0)]
             if len(hosts) == 0:
                 continue

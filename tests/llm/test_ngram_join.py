@@ -1,6 +1,7 @@
 import random
 import re
 
+from terrace.llm import ngram_join
 from terrace.llm.ngram_join import group_near_duplicates
 
 
@@ -57,3 +58,12 @@ def test_empty_table_and_missing_ids(documents):
     rows = group_near_duplicates(documents([(None, "a b"), (4, "a b"), (2, "a b"), (2, "a b")])).collect()
     assert sorted((r.doc_id or 0, r.component_id) for r in rows if r.doc_id) == [(2, 2), (2, 2), (4, 2)]
     assert [r.component_id for r in rows if r.doc_id is None] == [None]
+
+
+def test_groups_stay_small_when_two_large_classes_meet(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "ROOM_ROWS", 10)
+    guests, hosts = (spark.range(first, first + 200).selectExpr("7L as room", "id as doc_id") for first in (0, 1000))
+    seats = ngram_join._seats(guests, hosts).toPandas()
+    met = seats[~seats.host].merge(seats[seats.host], on=["group", "block"])
+    assert len(met[["doc_id_x", "doc_id_y"]].drop_duplicates()) == 200 * 200
+    assert seats.groupby("group").size().max() < 150  # a block has about 20
