@@ -1,19 +1,16 @@
 """Probability of texts under logistic mixing of hashed-context bit predictors.
 
-A word is coded byte by byte, closed by a space, and each byte as binary decisions: whether it
-is one of 32 usual ones, and then its five or eight bits. Three predictors count zeros and ones
-after their own context: the last two or four bytes of the word, and all of it so far. A gate,
-chosen by how much the two longest contexts have seen,
-selects the weights that mix the predictions in the logistic domain. A last table maps the
-mixed probability to what really happened in such cases. Words seen in training also have a
-predictor of their own, their share of all tokens; the bit predictors get the weight that the
-corpus gives to words not seen before, and learn from every distinct word alike.
-
-Contexts do not reach past a word, so a word has one probability wherever it stands. The
-corpus is counted once into a vocabulary, which serves for learning and is scored word by
-word; documents then add up the scores of their words. Words so frequent that there can only
-be a bounded number of them are broadcast, all others meet their score in a join. No word
-holds a large share of the joined rows, and no vocabulary passes through the driver.
+A text is coded as running text, byte by byte: its words, each closed by a space, and a line
+feed at its end. A byte is coded as binary decisions: whether it is one of 32 usual ones, and
+then its five or eight bits. Six predictors count zeros and ones after their own context: the
+last one, two, three or four bytes, which reach into earlier words; the word so far; and the
+word so far together with the word before it. A gate, chosen by how much the last two have
+seen, selects the weights that mix the predictions in the logistic domain. A last table maps
+the mixed probability to what really happened in such cases.
+
+For comparison, texts also get a plain score from word counts. Words so frequent that there
+can only be a bounded number of them are broadcast, all others meet their count in a join. No
+word holds a large share of the joined rows, and no vocabulary passes through the driver.
 """
 
 from __future__ import annotations
@@ -27,24 +24,27 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from terrace.llm.arrays import LOWER, Words, from_planes, text_slices, to_planes
+from terrace.llm.arrays import _BASE, _BASE_INVERSE, LOWER, Words, _power_table, from_planes, mix, text_slices, to_planes
 from terrace.session import new_workspace, ship_package
 
-ORDERS = 3
-SLOT_BITS = 19
+ORDERS = 6
+SLOT_BITS = 20
 BLOCK = 1 << 15
 FREQUENT = 1 << 18
 MIXER_BLOCK = (ORDERS << SLOT_BITS) * 2 // BLOCK  # comes after the blocks of counts
 HELD_WORDS = 300_000
-LANES = 1 << 14
+STEP_BYTES = 1 << 14
+PART_BYTES = 1 << 18
 GATES = 64
 STEPS = 33
 NODES = 32 + 256
 _USUAL = np.full(256, 255, np.uint64)
 _USUAL[list(b" ,.abcdefghijklmnopqrstuvwxyz\xc3\xa9\xb3")] = np.arange(32)
-_HASH = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)[:, None]
+_HASH = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
+                  0xA0761D6478BD642F, 0xE7037ED1A0B428DB], np.uint64)
 _START = (np.arange(ORDERS, dtype=np.int64) << SLOT_BITS)[:, None]
 _TO_LOWER = LOWER.tobytes()
+_HEAD = b"\n" * 4  # what comes before every text; not coded itself
 
 
 class Mixer(NamedTuple):
@@ -55,97 +55,113 @@ class Mixer(NamedTuple):
 
 def new_mixer() -> Mixer:
     odds = (np.arange(STEPS) - STEPS // 2) / 2
-    return Mixer(np.full((GATES, ORDERS), 0.3, np.float32), np.tile(1 / (1 + np.exp(-odds)), (NODES, 1)).astype(np.float32))
-
-
-def _decisions(words: list[bytes]):
-    """Binary decisions of many words at once: rows, slots of all predictors, position, bit.
-
-    The empty word stands for the end of a text. Longer words come first, so that the words
-    that still have a byte at some position are a prefix.
+    return Mixer(np.full((GATES, ORDERS), 0.2, np.float32), np.tile(1 / (1 + np.exp(-odds)), (NODES, 1)).astype(np.float32))
+
+
+def _coded(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All bytes to code, the text each belongs to, and its hashed contexts (one row per predictor)."""
+    lines = [_HEAD + b" ".join([*text.translate(_TO_LOWER).split(), b"\n"]) for text in texts]
+    data = np.frombuffer(b"".join(lines), np.uint8)
+    sizes = np.array([len(line) for line in lines])
+    owner = np.repeat(np.arange(len(lines)), sizes)
+    coded = np.flatnonzero(np.arange(len(data)) - (np.cumsum(sizes) - sizes)[owner] >= len(_HEAD))
+    wide = data.astype(np.uint64)
+    recent = np.zeros(len(data), np.uint64)
+    for back in range(1, 5):
+        recent[back:] |= wide[:-back] << np.uint64(8 * (back - 1))
+    # A word begins after every space or line feed and includes the one that closes it.
+    begins = np.r_[True, ((data == 32) | (data == 10))[:-1]]
+    heads, word = np.flatnonzero(begins), np.cumsum(begins) - 1
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((wide + np.uint64(1)) * _power_table(_BASE, len(data) + 1)[:len(data)], out=sums[1:])
+    scale = _power_table(_BASE_INVERSE, len(data) + 1)[heads]
+    whole = mix((sums[np.append(heads[1:], len(data))] - sums[heads]) * scale)
+    before = np.r_[np.zeros(1, np.uint64), whole[:-1]]
+    recent, word = recent[coded], word[coded]
+    so_far = (sums[coded] - sums[heads[word]]) * scale[word]
+    contexts = np.empty((ORDERS, len(coded)), np.int64)
+    for k, context in enumerate([*(recent & np.uint64((1 << 8 * n) - 1) for n in range(1, 5)), so_far, so_far + before[word]]):
+        contexts[k] = mix(context + _HASH[k]) >> np.uint64(64 - SLOT_BITS)
+    return data[coded], owner[coded], contexts
+
+
+def _decisions(data: np.ndarray, contexts: np.ndarray):
+    """Binary decisions of many bytes at once: their positions, slots of all predictors, node, bit.
+
+    A context and a node together name a slot; the nodes of one context lie close together.
     """
-    coded = [word + b" " if word else b"\n" for word in words]
-    order = sorted(range(len(coded)), key=lambda i: -len(coded[i]))
-    rows = np.array(order)
-    sizes = np.array([len(coded[i]) for i in order])
-    text = np.frombuffer(b"".join(coded[i] for i in order), np.uint8).astype(np.uint64)
-    heads = np.cumsum(sizes) - sizes
-    recent = np.zeros(len(rows), np.uint64)
-    whole = np.zeros(len(rows), np.uint64)
-    for at in range(int(sizes[0]) if len(sizes) else 0):
-        live = int(np.searchsorted(-sizes, -at, side="left"))
-        byte = text[heads[:live] + at]
-        recent, whole = recent[:live], whole[:live]
-        contexts = np.stack([recent & np.uint64(0xFFFF), recent & np.uint64(0xFFFFFFFF), whole]) * _HASH
-        contexts ^= contexts >> np.uint64(29)
-        code = _USUAL[byte]
+    for first in range(0, len(data), STEP_BYTES):
+        byte, own = data[first:first + STEP_BYTES], contexts[:, first:first + STEP_BYTES]
+        code = _USUAL[byte].astype(np.int64)
         rare = code == 255
-        yield rows[:live], _slots(contexts, np.zeros(live, np.uint64)), np.zeros(live, np.int64), rare.astype(np.int64)
-        for some, symbol, width, base in ((np.flatnonzero(~rare), code, 5, 0), (np.flatnonzero(rare), byte, 8, 32)):
+        yield np.arange(first, first + len(byte)), own + _START, np.zeros(len(byte), np.int64), rare.astype(np.int64)
+        for some, symbol, width, base in ((np.flatnonzero(~rare), code, 5, 0), (np.flatnonzero(rare), byte.astype(np.int64), 8, 32)):
             if len(some) == 0:
                 continue
-            own, symbol, node = contexts[:, some], symbol[some], np.ones(len(some), np.uint64)
+            these, symbol, node = own[:, some], symbol[some], np.ones(len(some), np.int64)
             for shift in range(width - 1, -1, -1):
-                bit = (symbol >> np.uint64(shift)) & np.uint64(1)
-                place = node + np.uint64(base)
-                yield rows[some], _slots(own, place), place.astype(np.int64), bit.astype(np.int64)
-                node = node << np.uint64(1) | bit
-        recent = recent << np.uint64(8) | byte
-        whole = (whole + byte + np.uint64(1)) * np.uint64(0xE7037ED1A0B428DB)
+                bit = (symbol >> shift) & 1
+                yield some + first, (these ^ (node + base)) + _START, node + base, bit
+                node = node << 1 | bit
 
 
-def _slots(contexts: np.ndarray, node: np.ndarray) -> np.ndarray:
-    mixed = (contexts + node * np.uint64(0x2545F4914F6CDD1D)) * np.uint64(0x9FB21C651E98DF25)
-    return (mixed >> np.uint64(64 - SLOT_BITS)).astype(np.int64) + _START
+def _evidence(counts: np.ndarray) -> np.ndarray:
+    """What counts of zeros and ones say in the logistic domain."""
+    prior = np.float32(0.4)
+    return np.log((counts[..., 1] + prior) / (counts[..., 0] + prior))
 
 
-def _evidence(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """What counts of zeros and ones say in the logistic domain, and how much they have seen (0 to 7)."""
-    zeros, ones = counts[..., 0], counts[..., 1]
-    prior = np.float32(0.4)
-    seen = np.minimum(np.log2(zeros + ones + np.float32(1)) / 2, 7).astype(np.int8)
-    return np.log((ones + prior) / (zeros + prior)), seen
+def _seen(counts: np.ndarray) -> np.ndarray:
+    """How much counts have seen, from 0 to 7."""
+    return np.minimum(np.log2(counts[..., 0] + counts[..., 1] + np.float32(1)) / 2, 7).astype(np.int8)
 
 
 def _mixed(mixer: Mixer, inputs: np.ndarray, seen: np.ndarray, node: np.ndarray):
-    """Gate, refinement step, and the mixed and refined probability that the next bit is one."""
+    """Gate, cell of the refinement table, and the mixed and refined probability that the next bit is one."""
     gate = seen[-1].astype(np.int64) * 8 + seen[-2]
-    odds = np.einsum("lk,kl->l", mixer.weights[gate], inputs)
-    plain = 1 / (1 + np.exp(-np.clip(odds, -20, 20)))
-    step = np.clip(np.rint(odds * 2) + STEPS // 2, 0, STEPS - 1).astype(np.int64)
-    return gate, step, plain, np.clip((plain + mixer.refined[node, step]) / 2, 1e-7, 1 - 1e-7)
+    odds = mixer.weights[:, 0].take(gate) * inputs[0]
+    for k in range(1, ORDERS):
+        odds += mixer.weights[:, k].take(gate) * inputs[k]
+    np.clip(odds, -20, 20, out=odds)
+    plain = 1 / (1 + np.exp(-odds))
+    cell = node * STEPS + np.clip(np.rint(odds * 2) + STEPS // 2, 0, STEPS - 1).astype(np.int64)
+    return gate, cell, plain, np.clip((plain + mixer.refined.take(cell)) / 2, 1e-7, 1 - 1e-7)
 
 
-def log_probabilities(words: list[bytes], counts: np.ndarray, mixer: Mixer) -> np.ndarray:
-    """Base-10 logarithm of each word's probability."""
-    out = np.zeros(len(words))
-    evidence, seen = _evidence(counts)
-    for first in range(0, len(words), LANES):
-        for rows, slots, node, bit in _decisions(words[first:first + LANES]):
-            one = _mixed(mixer, evidence[slots], seen[slots], node)[-1]
-            out[first + rows] += np.log10(np.where(bit == 1, one, 1 - one))
-    return out
+def log_probabilities(texts: list[bytes], counts: np.ndarray, mixer: Mixer) -> np.ndarray:
+    """Base-10 logarithm of each text's probability."""
+    return _scores(texts, _evidence(counts), _seen(counts), mixer)
 
 
-def train(mixer: Mixer, words: list[bytes], counts: np.ndarray) -> None:
-    """One online pass: every bit is predicted from the words before, then learned.
+def _scores(texts: list[bytes], evidence: np.ndarray, seen: np.ndarray, mixer: Mixer) -> np.ndarray:
+    data, owner, contexts = _coded(texts)
+    out = np.zeros(len(data))
+    for at, slots, node, bit in _decisions(data, contexts):
+        one = _mixed(mixer, evidence.take(slots), seen.take(slots[-2:]), node)[-1]
+        out[at] += np.log10(np.where(bit == 1, one, 1 - one))
+    return np.bincount(owner, out, len(texts))
+
+
+def train(mixer: Mixer, texts: list[bytes], counts: np.ndarray) -> None:
+    """One online pass: every bit is predicted from the text before, then learned.
 
     Counts grow by what came, weights and refinement move towards it.
     """
-    for first in range(0, len(words), LANES):
-        for _, slots, node, bit in _decisions(words[first:first + LANES]):
-            inputs, seen = _evidence(counts[slots])
-            gate, step, plain, _ = _mixed(mixer, inputs, seen, node)
-            np.add.at(counts.reshape(-1), (slots * 2 + bit).ravel(), np.float32(1))
-            total = np.bincount(gate, minlength=GATES) + 1e-9
-            pull = bit - plain
-            for k in range(ORDERS):
-                mixer.weights[:, k] += 0.04 * np.bincount(gate, pull * inputs[k], GATES) / total
-            cell = node * STEPS + step
-            times = np.bincount(cell, minlength=NODES * STEPS).reshape(NODES, STEPS)
-            came = np.bincount(cell, bit, NODES * STEPS).reshape(NODES, STEPS)
-            some = times > 0
-            mixer.refined[some] += 0.04 * (came[some] / times[some] - mixer.refined[some])
+    data, _, contexts = _coded(texts)
+    pairs = counts.reshape(-1).view(np.float64)  # zeros and ones of a slot move together
+    for _, slots, node, bit in _decisions(data, contexts):
+        found = pairs.take(slots).view(np.float32).reshape(*slots.shape, 2)
+        inputs = _evidence(found)
+        gate, cell, plain, _ = _mixed(mixer, inputs, _seen(found[-2:]), node)
+        np.add.at(counts.reshape(-1), (slots * 2 + bit).ravel(), np.float32(1))
+        total = np.bincount(gate, minlength=GATES) + 1e-9
+        pull = bit - plain
+        for k in range(ORDERS):
+            mixer.weights[:, k] += 0.04 * np.bincount(gate, pull * inputs[k], GATES) / total
+        times = np.bincount(cell, minlength=NODES * STEPS).reshape(NODES, STEPS)
+        came = np.bincount(cell, bit, NODES * STEPS).reshape(NODES, STEPS)
+        some = times > 0
+        mixer.refined[some] += 0.04 * (came[some] / times[some] - mixer.refined[some])
 
 
 def held_out(folds: int = 10) -> Column:
@@ -175,12 +191,17 @@ def _word_counts(batches):
     yield from flush()
 
 
+def _encoded(part: pa.RecordBatch) -> list[bytes]:
+    return [(text or "").encode() for text in part["text"].to_pylist()]
+
+
 def _learn(batches):
-    """A task's own model of its words: bit counts in blocks of slots, then the mixer."""
+    """A task's own model of its texts: bit counts in blocks of slots, then the mixer."""
     counts, mixer, seen = np.zeros((ORDERS << SLOT_BITS, 2), np.float32), new_mixer(), 0
     for batch in batches:
-        train(mixer, batch["word"].to_pylist(), counts)
-        seen += batch.num_rows
+        for part in text_slices(batch, "text", PART_BYTES):
+            train(mixer, _encoded(part), counts)
+            seen += part.num_rows
     if seen:
         packed = [to_planes(block) for block in counts.reshape(-1, BLOCK)]
         packed.append(np.concatenate([[seen], *(values.ravel() for values in mixer)]).astype(np.float64).tobytes())
@@ -199,12 +220,11 @@ def _add_blocks(table: pa.Table) -> pa.Table:
     return pa.table({"block": table["block"][:1], "counts": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
 
 
-def _fit(vocabulary: DataFrame) -> tuple[np.ndarray, Mixer]:
-    """Bit counts and mixer, both of fixed size. Each task learns from its own words; the
-    counts of all tasks are added up and their mixers averaged."""
-    known = vocabulary.where("learned > 0").select("word")
+def _fit(docs: DataFrame):
+    """What all bit counts say, as a broadcast, and the mixer, both of fixed size. Each task
+    learns from its own texts; the counts of all tasks are added up and their mixers averaged."""
     counts, mixer = np.zeros((ORDERS << SLOT_BITS) * 2, np.float32), new_mixer()
-    for row in known.mapInArrow(_learn, "block int, counts binary").groupBy("block").applyInArrow(
+    for row in docs.select("text").mapInArrow(_learn, "block int, counts binary").groupBy("block").applyInArrow(
             _add_blocks, "block int, counts binary").collect():
         values = np.frombuffer(row.counts, np.float32)
         if row.block == MIXER_BLOCK:
@@ -212,7 +232,8 @@ def _fit(vocabulary: DataFrame) -> tuple[np.ndarray, Mixer]:
             mixer = Mixer(weights.reshape(GATES, ORDERS), refined.reshape(NODES, STEPS))
         else:
             counts[row.block * BLOCK:(row.block + 1) * BLOCK] = values
-    return vocabulary.sparkSession.sparkContext.broadcast(counts.reshape(-1, 2)), mixer
+    counts = counts.reshape(-1, 2)
+    return docs.sparkSession.sparkContext.broadcast((_evidence(counts), _seen(counts))), mixer
 
 
 def score_texts(docs: DataFrame, apart: Column) -> DataFrame:
@@ -235,11 +256,10 @@ def score_texts(docs: DataFrame, apart: Column) -> DataFrame:
     (docs.select("text", "held_out").mapInArrow(_word_counts, "word binary, learned long, total long")
      .groupBy("word").agg(F.sum("learned").alias("learned"), F.sum("total").alias("total")).write.parquet(place))
     vocabulary = spark.read.parquet(place)
-    n, v, once, all_ = (x or 0 for x in vocabulary.agg(
-        F.sum("learned"), F.count_if(F.col("learned") > 0), F.count_if(F.col("learned") == 1), F.sum("total")).first())
-    new = (once + 1) / (n + 1)  # chance that the next token is a new word
+    n, v, all_ = (x or 0 for x in vocabulary.agg(
+        F.sum("learned"), F.count_if(F.col("learned") > 0), F.sum("total")).first())
 
-    counts, mixer = _fit(vocabulary)
+    evidence, mixer = _fit(docs.where("not held_out"))
 
     def rate(batches):
         for batch in batches:
@@ -248,54 +268,50 @@ def score_texts(docs: DataFrame, apart: Column) -> DataFrame:
             # The end of a text has no word hash; zero stands for it.
             hashes = np.zeros(len(words), np.uint64)
             hashes[[i for i, word in enumerate(words) if word]] = Words(batch["word"]).hashes
-            bits = log_probabilities(words, counts.value, mixer)
-            mixed = np.log10((1 - new) * learned / max(n, 1) + new * 10 ** bits + 1e-300)
-            mixed = np.where(learned > 0, mixed, np.log10(new) + bits)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(hashes.view(np.int64)), pa.array((learned > 0).astype(np.int64)), batch["total"],
-                 pa.array(np.log10((learned + 0.1) / (n + 0.1 * (v + 1)))),
-                 pa.array(mixed)],
-                names=["hash", "known", "total", "base", "mixed"])
+                 pa.array(np.log10((learned + 0.1) / (n + 0.1 * (v + 1))))],
+                names=["hash", "known", "total", "base"])
 
     place = new_workspace(spark, "word-scores")
-    vocabulary.mapInArrow(rate, "hash long, known long, total long, base double, mixed double").write.parquet(place)
+    vocabulary.mapInArrow(rate, "hash long, known long, total long, base double").write.parquet(place)
     scored = spark.read.parquet(place)
     # At most FREQUENT words can each hold that share of all tokens.
     often = F.col("total") * FREQUENT >= all_
     top = scored.where(often | (F.col("hash") == 0)).toArrow()
     order = np.argsort(top["hash"].to_numpy().view(np.uint64))
-    table = spark.sparkContext.broadcast([top[c].to_numpy()[order] for c in ("hash", "known", "base", "mixed")])
+    table = spark.sparkContext.broadcast([top[c].to_numpy()[order] for c in ("hash", "known", "base")])
 
-    parts = "row long, doc_id long, held_out boolean, tokens long, known long, base double, mixed double, hash long"
-    rows = docs.mapInArrow(partial(_partial_scores, table), parts)
-    rest = scored.where(~often).select(F.col("hash").alias("word"), F.col("known").alias("k"), F.col("base").alias("b"),
-                                       F.col("mixed").alias("m"))
+    parts = "row long, doc_id long, held_out boolean, tokens long, known long, base double, score double, hash long"
+    rows = docs.mapInArrow(partial(_partial_scores, table, evidence, mixer), parts)
+    rest = scored.where(~often).select(F.col("hash").alias("word"), F.col("known").alias("k"), F.col("base").alias("b"))
     total = lambda own, joined: F.sum(F.when(F.col("tokens").isNull(), F.col(joined)).otherwise(F.col(own)))
     return (rows.join(rest, F.col("hash") == F.col("word"), "left").groupBy("row")
             .agg(F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"), F.sum("tokens").alias("n_tokens"),
                  total("known", "k").alias("n_known"), F.lit(n).cast("long").alias("train_tokens"),
-                 total("base", "b").alias("base_score"), total("mixed", "m").alias("score")).drop("row"))
+                 total("base", "b").alias("base_score"), F.max("score").alias("score")).drop("row"))
 
 
-def _partial_scores(table, batches):
-    """One row per text with the sums over its frequent words, and one per remaining word."""
+def _partial_scores(table, evidence, mixer, batches):
+    """One row per text with its score and the sums over its frequent words, and one per remaining word."""
     from pyspark import TaskContext
 
-    hashes, known, base, mixed = table.value
+    hashes, known, base = table.value
     hashes = hashes.view(np.uint64)
     row = TaskContext.get().partitionId() << 33
     for batch in batches:
-        for part in text_slices(batch, "text"):
+        for part in text_slices(batch, "text", PART_BYTES):
             words = Words(part["text"], lower=True)
             n, owners = part.num_rows, words.owners()
             at = np.minimum(np.searchsorted(hashes, words.hashes), len(hashes) - 1)
             often = hashes[at] == words.hashes
             total = lambda values: np.bincount(owners[often], values[at[often]], n) + values[0]
             numbers = np.arange(row, row + n)
-            names = ["row", "doc_id", "held_out", "tokens", "known", "base", "mixed", "hash"]
+            names = ["row", "doc_id", "held_out", "tokens", "known", "base", "score", "hash"]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(numbers), part["doc_id"], part["held_out"], pa.array(words.counts + 1),
-                 pa.array(total(known).astype(np.int64)), pa.array(total(base)), pa.array(total(mixed)),
+                 pa.array(total(known).astype(np.int64)), pa.array(total(base)),
+                 pa.array(_scores(_encoded(part), *evidence.value, mixer)),
                  pa.array(numbers)], names=names)
             rare = np.flatnonzero(~often)
             none = lambda kind: pa.nulls(len(rare), kind)

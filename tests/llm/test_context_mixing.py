@@ -5,6 +5,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from terrace.llm.context_mixing import ORDERS, SLOT_BITS, held_out, log_probabilities, new_mixer, score_texts, train
 
@@ -42,3 +43,12 @@ def test_learns_how_words_are_spelt():
     train(mixer, [made() for _ in range(20_000)], counts)
     new, strange = [made() for _ in range(200)], [bytes(rng.choices(b"akotmishu", k=9)) for _ in range(200)]
     assert log_probabilities(new, counts, mixer).mean() > log_probabilities(strange, counts, mixer).mean() + 3
+
+
+def test_word_order_changes_the_score(documents):
+    rng = random.Random(4)
+    pairs = [("red", "fox"), ("old", "house"), ("deep", "river"), ("cold", "wind")]
+    rows = [(i, " ".join(word for _ in range(20) for word in rng.choice(pairs))) for i in range(200)]
+    rows += [(900, "red fox deep river old house"), (901, "red river deep house old fox")]
+    score = {r.doc_id: r.score for r in score_texts(documents(rows), F.col("doc_id") >= 900).collect()}
+    assert score[900] > score[901] + 1
