@@ -17,6 +17,8 @@ shorter than the window never change; rows that share a ``doc_id`` count as one
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,9 +35,10 @@ _CLAIMS = "bucket int, hashes binary, docs binary, starts binary"
 _SETTLED = "part int, docs binary, starts binary"
 _SPANS = "doc_id long, starts binary"
 _KEPT = "kept_text string, n_words long, n_removed long"
+_WORD = re.compile(rb"[^ \t\n\r\x0b\x0c]+")
 
 
-def remove_repeated_substrings(docs: DataFrame, window: int = 50) -> DataFrame:
+def remove_repeated_substrings(docs: DataFrame, window: int = 50, keep_layout: bool = False) -> DataFrame:
     """Cut every word covered by a window that also starts in an earlier document.
 
     ``docs`` needs ``doc_id`` (whole number) and ``text``. Words are runs of characters
@@ -45,6 +48,8 @@ def remove_repeated_substrings(docs: DataFrame, window: int = 50) -> DataFrame:
 
     Returns one row per input row: ``doc_id``, ``text`` as it was, ``rest`` (a struct of the
     other columns), ``kept_text`` (kept words joined by one space), ``n_words``, ``n_removed``.
+    With ``keep_layout``, ``kept_text`` is the given text without the removed passages: all
+    white space stays but that inside them. It is empty when no word is left.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -64,7 +69,7 @@ def remove_repeated_substrings(docs: DataFrame, window: int = 50) -> DataFrame:
     spans = (claims.groupBy("bucket").applyInArrow(_settle(buckets), _SETTLED)
              .groupBy("part").applyInArrow(_by_document, _SPANS))
     schema = StructType([*docs.schema.fields, *StructType.fromDDL(_KEPT).fields])
-    return docs.join(spans, "doc_id", "left").mapInArrow(_cut_rows(window), schema)
+    return docs.join(spans, "doc_id", "left").mapInArrow(_cut_rows(window, keep_layout), schema)
 
 
 def _seeds_of(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -172,7 +177,20 @@ def _by_document(table: pa.Table) -> pa.Table:
     return pa.table({"doc_id": pa.array(ids[heads]), "starts": pa.array(packed, pa.binary())})
 
 
-def _cut_rows(window: int):
+def _without(text: bytes, stay: np.ndarray) -> bytes:
+    """The text without the words that don't stay and the white space between them."""
+    if not stay.any():
+        return b""
+    spans = [word.span() for word in _WORD.finditer(text)]
+    edges = np.flatnonzero(np.diff(np.r_[True, stay, True]))  # first word of a passage, first one after it
+    parts, at = [], 0
+    for first, after in zip(edges[::2], edges[1::2]):
+        parts.append(text[at:spans[first][0]])
+        at = spans[after - 1][1]
+    return b"".join([*parts, text[at:]])
+
+
+def _cut_rows(window: int, keep_layout: bool):
     def run(batches):
         for batch in batches:
             for part in text_slices(batch, "text"):
@@ -180,7 +198,8 @@ def _cut_rows(window: int):
                 data = data.tobytes()
                 kept, total, gone = [], [], []
                 for i, packed in enumerate(part["starts"].to_pylist()):
-                    words = data[offsets[i]:offsets[i + 1]].split()
+                    whole = data[offsets[i]:offsets[i + 1]]
+                    words = whole.split()
                     total.append(len(words))
                     if packed:
                         edge = np.zeros(len(words) + 1, np.int64)
@@ -190,7 +209,10 @@ def _cut_rows(window: int):
                         stay = np.cumsum(edge[:-1]) == 0
                         words = [words[j] for j in np.flatnonzero(stay)]
                     gone.append(total[-1] - len(words))
-                    kept.append(b" ".join(words))
+                    if not keep_layout:
+                        kept.append(b" ".join(words))
+                    else:
+                        kept.append(_without(whole, stay) if packed else whole)
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], part["text"], part["rest"], pa.array(kept, pa.binary()).cast(pa.string()),
                      pa.array(total, pa.int64()), pa.array(gone, pa.int64())],
@@ -201,10 +223,10 @@ def _cut_rows(window: int):
 def without_repeated_substrings(docs: DataFrame, window: int = 50) -> DataFrame:
     """The same documents and columns, each text without its repeated passages.
 
-    A text that repeats nothing stays as it is, white space included. A document whose words
-    all lie in repeated passages has an empty text.
+    What stays keeps its line breaks and indentation. A document whose words all lie in
+    repeated passages has an empty text.
     """
-    cut = remove_repeated_substrings(docs, window)
+    cut = remove_repeated_substrings(docs, window, keep_layout=True)
     return restored(cut, docs.columns, F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text")))
 
 
