@@ -1,6 +1,6 @@
 """Judge document quality by the labels of similar documents.
 
-Texts become points in a latent semantic space: counts of hashed character patterns, weighted
+Texts become points in a latent semantic space: counts of hashed words and character patterns, weighted
 by rarity and projected on the strongest singular vectors of a labelled sample. The sample's
 vectors are broadcast, every document is compared with all of them in blocks of exact cosine
 products, and the labels of its nearest neighbours vote, weighted by similarity.
@@ -8,7 +8,7 @@ products, and the labels of its nearest neighbours vote, weighted by similarity.
 The patterns are runs of character classes (lower case, capitals, digits, line ends, each
 punctuation mark on its own), so they describe how a text is written in any language, and
 junk of one kind lies close together whatever its words are. One more pattern stands for a
-word that repeats the word before it.
+word that repeats the word before it. Words tell apart texts that are written alike.
 """
 
 from __future__ import annotations
@@ -25,7 +25,9 @@ from terrace.llm.arrays import Words, mix, text_bytes, text_slices
 from terrace.llm.rows import packed, restored
 from terrace.session import ship_package
 
-FEATURES = 2048
+PATTERNS = 2048
+WORDS = 2048
+FEATURES = PATTERNS + WORDS
 PATTERN = 4
 BLOCK = 256
 REPEAT_WEIGHT = 100
@@ -46,7 +48,7 @@ class QualityModel(NamedTuple):
 
 def pattern_counts(column: pa.Array) -> np.ndarray:
     """Per text, how often each hashed run of four character classes occurs; cell 0 counts
-    words equal to the word before them."""
+    words equal to the word before them. Hashed words follow, for texts that hold a pattern."""
     data, offsets = text_bytes(column)
     kinds = _CLASS[data].astype(np.uint64)
     n = len(column)
@@ -61,8 +63,12 @@ def pattern_counts(column: pa.Array) -> np.ndarray:
     counts = np.bincount(row[inside] * FEATURES + cell[inside], minlength=n * FEATURES)
     counts = counts.reshape(n, FEATURES).astype(np.float32)
     words = Words(column)
+    owners = words.owners()
+    some = np.diff(offsets)[owners] >= PATTERN
+    cell = PATTERNS + (words.hashes[some] >> np.uint64(53)).astype(np.int64)
+    counts += np.bincount(owners[some] * FEATURES + cell, minlength=n * FEATURES).reshape(n, FEATURES)
     again = (words.hashes[1:] == words.hashes[:-1]) & (words.left()[:-1] > 1)
-    counts[:, 0] = REPEAT_WEIGHT * np.bincount(words.owners()[1:][again], minlength=n)
+    counts[:, 0] = REPEAT_WEIGHT * np.bincount(owners[1:][again], minlength=n)
     return counts
 
 

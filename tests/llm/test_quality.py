@@ -30,3 +30,14 @@ def test_without_labels_or_documents(spark, documents):
     docs = documents([(1, "some text"), (2, None)])
     assert [r.score for r in score_quality(docs, fit_quality(docs, none)).collect()] == [0.5, 0.5]
     assert score_quality(documents([]), fit_quality(documents([]), none)).count() == 0
+
+
+def test_texts_written_alike_differ_by_their_words(spark, documents):
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choices("abcdefghij", k=5))
+    vocabularies = [[word() for _ in range(40)] for _ in range(2)]
+    rows = [(i, " ".join(rng.choices(vocabularies[i % 2], k=40))) for i in range(300)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, quality int")
+    docs = documents(rows)
+    scored = {r.doc_id: r.score for r in score_quality(docs, fit_quality(docs, labels)).collect()}
+    assert sum((scored[i] >= 0.5) == bool(i % 2) for i in range(200, 300)) >= 97
