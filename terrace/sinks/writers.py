@@ -12,6 +12,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from terrace.session import new_workspace
 from terrace.sources.files import qualified_path
 
 SAVE_MODES = ("overwrite", "append", "ignore", "error", "errorifexists")
@@ -125,3 +126,15 @@ def create_table_if_absent(spark: SparkSession, src: str, name: str, fmt: str =
         return False
     spark.read.parquet(src).write.format(fmt).mode("ignore").saveAsTable(name)
     return True
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write an intermediate result into a fresh shared folder and return it read back.
+
+    This cuts the lineage, so a lost executor costs one read. It also forgets how the rows
+    were partitioned: a later join gets a shuffle on both sides, which adaptive execution can
+    split where one key holds very many rows.
+    """
+    place = new_workspace(df.sparkSession, label)
+    df.write.parquet(place)
+    return df.sparkSession.read.schema(df.schema).parquet(place)
