@@ -122,11 +122,11 @@ def _links(distinct: DataFrame, distance: int) -> DataFrame:
 def _masks(fingerprints: int, distance: int) -> list[int]:
     """Masks of which at least one selects equal bits in any two fingerprints that link.
 
-    Of n blocks at most ``distance`` differ, so the others agree. More blocks select more bits
+    Of n blocks at most ``distance`` differ, so two or more agree. More blocks select more bits
     but take more masks; their number follows the number of fingerprints, so that few unrelated
     ones meet.
     """
-    blocks = distance + 1
+    blocks = distance + 2
     while fingerprints >> (4 + 64 * (blocks - distance) // blocks) and blocks < 2 * distance + 2:
         blocks += 1
     edges = [64 * i // blocks for i in range(blocks + 1)]
