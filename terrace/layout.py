@@ -66,12 +66,15 @@ class Lake:
 
     ``dataset`` groups the files of one source system; ``database`` holds the catalog
     tables; ``table_format`` is the format of tables written by path or into the catalog.
+    ``buckets`` is the number of buckets, by order_id, of the silver tables that the sales model
+    joins; tables can only be joined in place while it stays the same. 0 turns buckets off.
     """
 
     root: str
     dataset: str = "shop"
     database: str = "shop"
     table_format: str = "parquet"
+    buckets: int = 0
 
     def __post_init__(self):
         _identifier(self.database)

@@ -30,17 +30,19 @@ LINE_COLUMNS = ["product_id", "seller_id", "shipping_limit_date", "price", "frei
 DISTINCT_LINE_COLUMNS = ["order_id", *LINE_COLUMNS, "row_ingestion_timestamp"]
 
 
-def distinct_items(items: DataFrame) -> DataFrame:
+def distinct_items(items: DataFrame, clustered: bool = False) -> DataFrame:
     """Order lines projected to the sales grain (no line number) and deduplicated.
 
     The lines are hash-partitioned by order_id before the DISTINCT: that partitioning
     already satisfies the DISTINCT's grouping (order_id is one of its keys) and the
-    join's, so the line table crosses the network once for both.
+    join's, so the line table crosses the network once for both. Lines that come
+    ``clustered``, from a table bucketed by order_id, need not cross it at all.
     """
-    return items.select(*DISTINCT_LINE_COLUMNS).repartition("order_id").distinct()
+    lines = items.select(*DISTINCT_LINE_COLUMNS)
+    return (lines if clustered else lines.repartition("order_id")).distinct()
 
 
-def sales_lines(orders: DataFrame, items: DataFrame, order_id: str | None = None) -> DataFrame:
+def sales_lines(orders: DataFrame, items: DataFrame, order_id: str | None = None, clustered: bool = False) -> DataFrame:
     """Inner equi-join of orders to ``distinct_items(items)`` on order_id: 14 columns.
 
     ``order_id`` restricts the model to one order; the predicate is pushed into both
@@ -49,6 +51,6 @@ def sales_lines(orders: DataFrame, items: DataFrame, order_id: str | None = None
     if order_id is not None:
         orders = orders.where(F.col("order_id") == order_id)
         items = items.where(F.col("order_id") == order_id)
-    lines = distinct_items(items).drop("row_ingestion_timestamp")
+    lines = distinct_items(items, clustered).drop("row_ingestion_timestamp")
     joined = orders.select(*ORDER_COLUMNS).join(lines, "order_id", "inner")
     return joined.select(*ORDER_COLUMNS, *LINE_COLUMNS)

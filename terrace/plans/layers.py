@@ -21,17 +21,29 @@ from terrace.layout import BRONZE_TABLES, SILVER_NAMES, Lake, SourceTables
 from terrace.operators.cleaning import drop_duplicates, fill_nulls, null_count_columns, stamp_ingestion
 from terrace.operators.sales import sales_lines
 from terrace.session import new_workspace
-from terrace.sinks.writers import ensure_database, replace_table, write_parquet, write_path_table
+from terrace.sinks.writers import ensure_database, replace_table, table_buckets, write_parquet, write_path_table
 from terrace.sources.files import RAW_SCHEMAS, read_raw, read_raw_dataset
 
 # Raw dataset folder -> bronze table it feeds.
 RAW_TO_BRONZE = {"orders": "order_loads", "customers": "customer_loads", "order_reviews": "review_loads"}
 
 
-def new_lake(spark: SparkSession, label: str = "lake", table_format: str = "parquet") -> Lake:
+# Silver tables that the sales model joins by order_id.
+SALES_INPUTS = ("orders", "order_items")
+BUCKET_BYTES = 256 << 20
+
+
+def new_lake(spark: SparkSession, label: str = "lake", table_format: str = "parquet", buckets: int = 0) -> Lake:
     """A lake in a fresh folder under the shared working folder, with its own database."""
     root = new_workspace(spark, label)
-    return Lake(root=root, database=f"shop_{uuid.uuid4().hex[:10]}", table_format=table_format)
+    return Lake(root=root, database=f"shop_{uuid.uuid4().hex[:10]}", table_format=table_format, buckets=buckets)
+
+
+def buckets_for(spark: SparkSession, path: str) -> int:
+    """How many buckets the dataset at ``path`` fills, with work for every core of the session."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    size = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(place).getLength()
+    return max(spark.sparkContext.defaultParallelism, -(-size // BUCKET_BYTES))
 
 
 def raw_to_bronze(spark: SparkSession, lake: Lake, name: str, fmt: str = "csv", mode: str = "overwrite",
@@ -74,12 +86,14 @@ def bronze_to_silver(spark: SparkSession, bronze: str | list[str] | DataFrame, l
         df = bronze
     else:
         df = spark.read.parquet(*([bronze] if isinstance(bronze, str) else bronze))
-    deduped = drop_duplicates(df)
+    buckets = ("order_id", lake.buckets) if lake.buckets and target in SALES_INPUTS else None
+    # Equal rows share their order_id, so one shuffle by it serves deduplication and buckets.
+    deduped = drop_duplicates(df.repartition(lake.buckets, "order_id") if buckets else df)
     observation = Observation(f"silver_{target}")
     observed = deduped.observe(observation, F.count(F.lit(1)).alias("__rows"), *null_count_columns(deduped))
     ensure_database(spark, lake.database, lake.warehouse())
     name = replace_table(fill_nulls(observed, all_numeric=all_numeric, exclude=exclude),
-                         lake.table(target), lake.table_format)
+                         lake.table(target), lake.table_format, buckets)
     metrics = dict(observation.get)
     rows = int(metrics.pop("__rows", 0))
     write_parquet(spark.table(name), lake.silver(target), mode)
@@ -90,9 +104,12 @@ def bronze_to_silver(spark: SparkSession, bronze: str | list[str] | DataFrame, l
 def publish_sales(spark: SparkSession, lake: Lake, orders_table: str, items_table: str) -> str:
     """Build the sales model from the silver catalog tables and overwrite both sinks.
 
-    Returns the path of the sales table.
+    Tables bucketed alike by order_id are joined bucket by bucket, without a shuffle. Returns
+    the path of the sales table.
     """
-    sales = sales_lines(spark.table(orders_table), spark.table(items_table))
+    buckets = table_buckets(spark, items_table)
+    clustered = buckets is not None and buckets == table_buckets(spark, orders_table)
+    sales = sales_lines(spark.table(orders_table), spark.table(items_table), clustered=clustered)
     files = lake.silver("sales")
     write_parquet(sales, files, "overwrite")
     table_path = lake.table_path("sales")
@@ -110,7 +127,7 @@ def publish_sales_from_bronze(spark: SparkSession, source_dir: str, table_format
     Returns the rows of the published sales table.
     """
     tables = SourceTables(spark, source_dir)
-    lake = new_lake(spark, "sales", table_format)
+    lake = new_lake(spark, "sales", table_format, buckets_for(spark, tables.path("order_item_loads")))
     orders = bronze_to_silver(spark, tables.path("order_loads"), lake, SILVER_NAMES["order_loads"])
     items = bronze_to_silver(spark, tables.path("order_item_loads"), lake, SILVER_NAMES["order_item_loads"])
     path = publish_sales(spark, lake, orders.table, items.table)

@@ -9,6 +9,7 @@ there is no silent fallback to another format.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -110,12 +111,48 @@ def ensure_database(spark: SparkSession, database: str, location: str | None = N
     spark.sql(statement)
 
 
-def replace_table(df: DataFrame, name: str, fmt: str = "parquet") -> str:
-    """Replace a managed table's rows and schema with ``df``; returns the table name."""
-    df.write.format(fmt).mode("overwrite").saveAsTable(name)
+def table_buckets(spark: SparkSession, name: str) -> tuple[str, int] | None:
+    """Column and number of buckets of a catalog table; None if it has none."""
+    facts = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+    return (facts["Bucket Columns"].strip("[]`"), int(facts["Num Buckets"])) if "Num Buckets" in facts else None
+
+
+def replace_table(df: DataFrame, name: str, fmt: str = "parquet", bucket_by: tuple[str, int] | None = None) -> str:
+    """Replace a table's rows and schema with ``df``; returns the table name.
+
+    The rows go to a new folder beside the old ones, and the table is pointed at it once they
+    are complete. A run that fails midway leaves the old rows in place, readers that have
+    started keep theirs, and ``df`` may read the table itself. Former folders stay on storage.
+    ``bucket_by`` names a column and a number of buckets; the rows should already be partitioned
+    that way, so that each bucket becomes one file.
+    """
+    spark, run = df.sparkSession, uuid.uuid4().hex[:12]
+    database, _, table = name.rpartition(".")
+    place = f"{spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri}/{table}-{run}"
+    writer = df.write.format(fmt).option("path", place)
+    if bucket_by:
+        writer = writer.bucketBy(bucket_by[1], bucket_by[0])
+    fresh = f"{name}_{run}"
+    writer.saveAsTable(fresh)
+    if spark.catalog.tableExists(name) and _same_shape(spark, name, fresh):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{place}'")
+        # The entry made above; the rows are not its own and stay.
+        spark.sql(f"DROP TABLE {fresh}")
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(f"ALTER TABLE {fresh} RENAME TO {name}")
     return name
 
 
+def _same_shape(spark: SparkSession, name: str, other: str) -> bool:
+    """Whether two tables have the same schema, format and buckets, and neither owns its rows."""
+    kinds = []
+    for table in (name, other):
+        facts = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+        kinds.append((spark.table(table).schema, facts["Type"], facts["Provider"].lower(), table_buckets(spark, table)))
+    return kinds[0] == kinds[1]
+
+
 def create_table_if_absent(spark: SparkSession, src: str, name: str, fmt: str = "parquet") -> bool:
     """Publish the Parquet dataset at ``src`` as table ``name`` unless the name is taken.
 

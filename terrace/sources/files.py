@@ -30,6 +30,10 @@ RAW_SCHEMAS = {
         "review_comment_message STRING, review_creation_date TIMESTAMP, "
         "review_answer_timestamp TIMESTAMP"
     ),
+    "order_items": (
+        "order_id STRING, order_item_id INT, product_id STRING, seller_id STRING, "
+        "shipping_limit_date TIMESTAMP, price DOUBLE, freight_value DOUBLE"
+    ),
 }
 
 # How raw timestamps are written, and the zone they are written in.
@@ -53,7 +57,7 @@ RAW_CSV_OPTIONS = {
 MULTILINE_DATASETS = {"order_reviews"}
 
 
-def read_raw(spark: SparkSession, path: str, fmt: str = "csv", schema=None, **options) -> DataFrame:
+def read_raw(spark: SparkSession, path: str | list[str], fmt: str = "csv", schema=None, **options) -> DataFrame:
     """Read raw files of any format Spark knows; ``fmt`` names both the files and the reader.
 
     CSV gets a header and, without ``schema``, inferred types.
@@ -75,7 +79,7 @@ def read_csv(spark: SparkSession, path: str, schema=None, **options) -> DataFram
     return read_raw(spark, path, "csv", schema, **options)
 
 
-def read_raw_dataset(spark: SparkSession, path: str, dataset: str, **options) -> DataFrame:
+def read_raw_dataset(spark: SparkSession, path: str | list[str], dataset: str, **options) -> DataFrame:
     """Read one raw dataset in its declared schema and dialect."""
     merged = dict(RAW_CSV_OPTIONS)
     if dataset in MULTILINE_DATASETS:

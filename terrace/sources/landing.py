@@ -1,4 +1,4 @@
-"""Landing: unpack dataset archives and copy staged files into the raw zone.
+"""Landing: unpack dataset archives and copy or move staged files into the raw zone.
 
 Both steps are spread over executors. The driver builds a listing of paths only; tasks
 open the archives and files by path, so no file content passes through the driver and an
@@ -13,6 +13,7 @@ can read the landed files by the same path.
 
 from __future__ import annotations
 
+import io
 import posixpath
 import re
 import shutil
@@ -136,37 +137,119 @@ def land_archives(spark: SparkSession, archive_root: str, raw_root: str) -> Data
     return _materialize(spark, landed, "landing-manifest")
 
 
-def land_files(spark: SparkSession, src: str, dest: str) -> DataFrame:
-    """Copy every file under ``src`` to the same relative path under ``dest``.
+def land_files(spark: SparkSession, src: str, dest: str, move: bool = False) -> DataFrame:
+    """Copy or move every file under ``src`` to the same relative path under ``dest``.
 
-    Names and bytes are unchanged and the staged files are left in place (clearing the
-    staging area is the caller's decision, once the manifest is in hand). Returns the
-    manifest of landed files (path relative to ``dest``; dataset is the first folder of
-    that path).
+    Names and bytes are unchanged. A copy leaves the staged files in place. A move renames each
+    file, so at every moment it is complete in exactly one of the two places, whatever stops the
+    job, and the next run moves what is left. Both places must then be on one storage system.
+    A file that already lies at its target with other bytes fails the move before anything is
+    moved; with the same bytes it is replaced by itself. Emptied sub-folders stay.
+
+    Returns the manifest of the files landed by this run: path relative to ``dest``, dataset (the
+    first folder of that path) and length in bytes.
     """
     ship_package(spark)
     src_root, dest_root = qualified_path(spark, src), qualified_path(spark, dest)
-    if src_root == dest_root:
-        raise ValueError("destination equals source")
-    _storage(dest_root)
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-             .load(src).select("path"))
-
-    def copy(batches):
+    if f"{dest_root}/".startswith(f"{src_root}/") or f"{src_root}/".startswith(f"{dest_root}/"):
+        raise ValueError("source and destination overlap")
+    (storage, top), (target, dest_top) = _storage(src_root), _storage(dest_root)
+    if move and not storage.equals(target):
+        raise ValueError("files can only be moved within one storage system; copy them instead")
+    files = walk_files(spark, src_root)
+    if move:
+        taken = files.mapInPandas(_conflicts(src_root, dest_root), "path STRING").limit(5).collect()
+        if taken:
+            raise ValueError(f"other files lie at the targets of {[r.path for r in taken]}")
+
+    def land(batches):
         (storage, top), (target, dest_top) = _storage(src_root), _storage(dest_root)
         for batch in batches:
             rows = []
-            for path in batch["path"]:
-                place = _storage(path)[1]
-                rel = posixpath.relpath(place, top)
-                with storage.open_input_stream(place) as source:
-                    size = _atomic_write(target, posixpath.join(dest_top, rel), source)
+            for rel in batch["path"]:
+                place, goal = posixpath.join(top, rel), posixpath.join(dest_top, rel)
+                if move:
+                    size = _rename(storage, place, goal)
+                else:
+                    with storage.open_input_stream(place) as source:
+                        size = _atomic_write(target, goal, source)
                 rows.append((rel, rel.split("/")[0] if "/" in rel else "", size))
             yield pd.DataFrame(rows, columns=["path", "dataset", "length"])
 
-    landed = _materialize(spark, files.repartition(F.col("path")).mapInPandas(copy, MANIFEST_SCHEMA),
-                          "copy-manifest")
-    return landed
+    return _materialize(spark, files.repartition("path").mapInPandas(land, MANIFEST_SCHEMA),
+                        "move-manifest" if move else "copy-manifest")
+
+
+def _rename(storage: fs.FileSystem, place: str, goal: str) -> int:
+    """Move one file; a repeated task finds it moved already."""
+    if storage.get_file_info(place).type == fs.FileType.File:
+        storage.create_dir(posixpath.dirname(goal), recursive=True)
+        storage.move(place, goal)
+    return storage.get_file_info(goal).size
+
+
+def walk_files(spark: SparkSession, root: str) -> DataFrame:
+    """``path``, relative to ``root``, and ``length`` of all files below it, empty and hidden ones too.
+
+    The listing is stored once: while files are moved, a repeated task must not list anew.
+    """
+    root = qualified_path(spark, root)
+    storage, top = _storage(root)
+    entries = storage.get_file_info(fs.FileSelector(top, allow_not_found=True))
+    first = spark.createDataFrame([(posixpath.relpath(e.path, top),) for e in entries], "path STRING")
+
+    def walk(batches):
+        storage, top = _storage(root)
+        for batch in batches:
+            for path in batch["path"]:
+                entry = storage.get_file_info(posixpath.join(top, path))
+                found = [entry] if entry.type == fs.FileType.File else storage.get_file_info(
+                    fs.FileSelector(entry.path, recursive=True))
+                files = [(posixpath.relpath(e.path, top), e.size) for e in found if e.type == fs.FileType.File]
+                yield pd.DataFrame(files, columns=["path", "length"]).astype({"path": str, "length": "int64"})
+
+    return _materialize(spark, first.repartition("path").mapInPandas(walk, "path STRING, length BIGINT"), "file-listing")
+
+
+def write_files(files: DataFrame, root: str) -> None:
+    """Write each row's ``content`` (text as UTF-8, or binary) to ``<root>/<path>``, whole or not at all."""
+    spark = files.sparkSession
+    ship_package(spark)
+    root = qualified_path(spark, root)
+
+    def write(batches):
+        target, top = _storage(root)
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"]):
+                _atomic_write(target, posixpath.join(top, path), io.BytesIO(content.encode() if isinstance(content, str) else content))
+            yield batch[["path"]]
+
+    (files.select("path", "content").repartition("path").mapInPandas(write, "path STRING")
+     .write.format("noop").mode("overwrite").save())
+
+
+def _conflicts(src_root: str, dest_root: str):
+    """Staged files whose target holds something else."""
+    def run(batches):
+        (storage, top), (target, dest_top) = _storage(src_root), _storage(dest_root)
+        for batch in batches:
+            other = [rel for rel in batch["path"]
+                     if not _free_or_equal(storage, posixpath.join(top, rel), target, posixpath.join(dest_top, rel))]
+            yield pd.DataFrame({"path": pd.Series(other, dtype=str)})
+    return run
+
+
+def _free_or_equal(storage: fs.FileSystem, place: str, target: fs.FileSystem, goal: str) -> bool:
+    there, staged = target.get_file_info(goal), storage.get_file_info(place)
+    if there.type == fs.FileType.NotFound:
+        return True
+    if there.type != fs.FileType.File or there.size != staged.size:
+        return False
+    with storage.open_input_stream(place) as a, target.open_input_stream(goal) as b:
+        while block := a.read(1 << 20):
+            if block != b.read(len(block)):
+                return False
+    return True
 
 
 def _materialize(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:

@@ -16,7 +16,7 @@ from terrace.sinks.writers import (
     write_partitioned,
 )
 from terrace.sources.files import list_files, read_csv, read_raw, read_raw_dataset
-from terrace.sources.landing import land_archives, land_files
+from terrace.sources.landing import land_archives, land_files, walk_files, write_files
 
 
 def _local(path):
@@ -155,3 +155,29 @@ def test_archives_land_and_escaping_member_is_refused(spark):
     with pytest.raises(ValueError):
         land_archives(spark, bad, target)
     assert not os.path.exists(_local(target))
+
+
+def _tree(root):
+    return {os.path.relpath(os.path.join(folder, name), _local(root)): open(os.path.join(folder, name), "rb").read()
+            for folder, _, names in os.walk(_local(root)) for name in names}
+
+
+def test_moving_leaves_each_file_in_one_place_and_finishes_a_stopped_move(spark):
+    files = {"a.csv": "x", "orders/deep/b.csv": "y" * 5000, "orders/_hidden.csv": "z", "empty.csv": "", "moved.csv": "m"}
+    staged, raw = new_workspace(spark, "staged"), new_workspace(spark, "raw")
+    write_files(spark.createDataFrame(list(files.items()), "path STRING, content STRING"), staged)
+    write_files(spark.createDataFrame([("a.csv", "other")], "path STRING, content STRING"), raw)
+    with pytest.raises(ValueError, match="a.csv"):
+        land_files(spark, staged, raw, move=True)
+    assert len(_tree(staged)) == 5
+    # A move that was stopped after one file; another one was copied by hand already.
+    raw = new_workspace(spark, "raw")
+    write_files(spark.createDataFrame([("a.csv", "x"), ("moved.csv", "m")], "path STRING, content STRING"), raw)
+    os.rename(f"{_local(staged)}/moved.csv", f"{_local(raw)}/moved.csv")
+    manifest = {r.path: r.length for r in land_files(spark, staged, raw, move=True).collect()}
+    assert manifest == {name: len(text) for name, text in files.items() if name != "moved.csv"}
+    assert _tree(staged) == {} and _tree(raw) == {name: text.encode() for name, text in files.items()}
+    assert land_files(spark, staged, raw, move=True).isEmpty()
+    assert {r.path: r.length for r in walk_files(spark, raw).collect()} == {name: len(text) for name, text in files.items()}
+    with pytest.raises(ValueError, match="overlap"):
+        land_files(spark, raw, f"{raw}/below", move=True)
