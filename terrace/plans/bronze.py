@@ -14,6 +14,7 @@ from terrace.operators.cleaning import null_rows, silver_form
 from terrace.operators.sales import distinct_items, sales_lines
 from terrace.plans.layers import silver_table
 from terrace.session import new_workspace
+from terrace.sinks.versions import VersionedTables
 from terrace.sinks.writers import write_partitioned
 
 ORDERS_AS_OF_DEFAULT = datetime(2024, 7, 1, tzinfo=timezone.utc)
@@ -94,39 +95,23 @@ def orders_as_of(spark: SparkSession, source_dir: str, moment: datetime = ORDERS
 def upsert_current_orders(spark: SparkSession, source_dir: str, state_path: str | None = None) -> DataFrame:
     """Merge the bronze order loads into the current-state table at ``state_path``.
 
-    The table remembers the stamps of the loads merged so far, so each load is merged once,
-    whatever order loads arrive in, and a run without new loads changes nothing. The merged
-    state is written as a new version folder next to the previous one (a Parquet folder
-    cannot be overwritten while it is being read) and returned from storage.
+    The table remembers how many rows of each load it has merged. Loads may arrive in any order
+    and in parts; one that has grown since is merged again, which changes nothing for the rows
+    merged before, and a run without new rows changes nothing at all. Readers see the former
+    version until the merged one is complete.
     """
-    state_path = state_path or new_workspace(spark, "current-orders")
+    store = VersionedTables(spark, state_path or new_workspace(spark, "current-orders"))
     loads = SourceTables(spark, source_dir).order_loads
-    complete, highest = _versions(spark, state_path)
-    current, applied = None, None
-    if complete:
-        current = spark.read.parquet(f"{complete}/orders")
-        applied = spark.read.parquet(f"{complete}/loads")
-        loads = loads.join(applied, "row_ingestion_timestamp", "left_anti").select(*loads.columns)
-        if loads.isEmpty():
+    seen = loads.groupBy("row_ingestion_timestamp").agg(F.count(F.lit(1)).alias("rows"))
+    current = None
+    if store.current() is not None:
+        current = store.read("orders")
+        grown = seen.join(store.read("loads"), ["row_ingestion_timestamp", "rows"], "left_anti")
+        if grown.isEmpty():
             return current
-    target = f"{state_path}/v{highest + 1:06d}"
-    stamps = loads.select("row_ingestion_timestamp").distinct()
-    (stamps.union(applied) if applied else stamps).write.parquet(f"{target}/loads")
-    history.merge_current(current, loads, ["order_id"]).write.parquet(f"{target}/orders")
-    return spark.read.parquet(f"{target}/orders")
-
-
-def _versions(spark: SparkSession, state_path: str) -> tuple[str | None, int]:
-    """Folder of the newest version that was written to its end, and the highest number used."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    root = path(state_path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return None, 0
-    names = sorted((s.getPath().getName() for s in fs.listStatus(root) if s.getPath().getName().startswith("v")), reverse=True)
-    complete = (name for name in names if fs.exists(path(f"{state_path}/{name}/orders/_SUCCESS")))
-    newest = next(complete, None)
-    return newest and f"{state_path}/{newest}", int(names[0][1:]) if names else 0
+        loads = loads.join(grown, "row_ingestion_timestamp", "left_semi").select(*loads.columns)
+    store.commit(replace={"loads": seen, "orders": history.merge_current(current, loads, ["order_id"])})
+    return store.read("orders")
 
 
 def referential_integrity_report(spark: SparkSession, source_dir: str) -> DataFrame:

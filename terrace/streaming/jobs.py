@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from terrace.functions.columns import normalized_status, whole_days
-from terrace.session import ship_package
+from terrace.session import new_workspace, ship_package
 from terrace.streaming.runner import money, run_append_stream, run_update_stream, stream_table
 
 STAMP = "row_ingestion_timestamp"
@@ -36,17 +36,20 @@ def hourly_line_counts(spark: SparkSession, source_dir: str, max_files: int | No
 
 
 def dedup_order_lines(spark: SparkSession, source_dir: str, max_files: int | None = None,
-                 out: str | None = None, checkpoint: str | None = None) -> DataFrame:
+                      out: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Each (order_id, order_item_id) once, with its first load stamp and number of loads.
 
-    Arrival order does not matter: the state per key keeps the smallest stamp and the set
-    of distinct stamps seen.
+    One stream appends every key to ``<out>/keys`` when it is first seen and never again. A key's
+    loads can arrive later and in any order, so a second stream keeps their smallest stamp and
+    their number apart, under ``<out>/loads``.
     """
-    lines = stream_table(spark, source_dir, "order_item_loads", max_files)
-    keys = lines.groupBy("order_id", "order_item_id").agg(
-        F.min(STAMP).alias("first_loaded_at"), F.size(F.collect_set(STAMP)).alias("loads"))
-    final = run_update_stream(keys, ["order_id", "order_item_id"], out, checkpoint)
-    return final.select("order_id", "order_item_id", "first_loaded_at", F.col("loads").cast("bigint"))
+    keys = ["order_id", "order_item_id"]
+    out, checkpoint = out or new_workspace(spark, "stream-out"), checkpoint or new_workspace(spark, "stream-checkpoint")
+    lines = stream_table(spark, source_dir, "order_item_loads", max_files).select(*keys, STAMP)
+    emitted = run_append_stream(lines.select(*keys).dropDuplicates(keys), f"{out}/keys", f"{checkpoint}/keys")
+    loads = lines.groupBy(*keys).agg(F.min(STAMP).alias("first_loaded_at"), F.size(F.collect_set(STAMP)).alias("loads"))
+    counted = run_update_stream(loads, keys, f"{out}/loads", f"{checkpoint}/loads")
+    return emitted.join(counted, keys).select(*keys, "first_loaded_at", F.col("loads").cast("bigint"))
 
 
 def seller_running_totals(spark: SparkSession, source_dir: str, max_files: int | None = None,
@@ -86,47 +89,47 @@ def order_line_join(spark: SparkSession, source_dir: str, window_days: int = 3,
                                            "product_id", "price", "line_loaded_at"), out, checkpoint)
 
 
-CHANGE_SCHEMA = "order_id STRING, row_ingestion_timestamp TIMESTAMP, old_status STRING, new_status STRING"
-STATUS_STATE = "last_stamp TIMESTAMP, last_status STRING"
+CHANGE_SCHEMA = ("order_id STRING, row_ingestion_timestamp TIMESTAMP, old_status STRING, new_status STRING, "
+                 "withdrawn BOOLEAN")
+STATUS_STATE = "stamps ARRAY<BIGINT>, statuses ARRAY<STRING>"
 
 
-def _status_changes(key, batches, state):
-    """Per order: compare each new load's status with the previous load's and emit changes.
+def _changes(loads: dict[int, str | None]) -> dict[int, tuple]:
+    """Old and new status at each stamp where the status differs from that of the load before."""
+    stamps = sorted(loads)
+    return {b: (loads[a], loads[b]) for a, b in zip(stamps, stamps[1:]) if loads[a] != loads[b]}
 
-    Loads are taken in stamp order within the micro-batch and after the state's last
-    stamp; copies at one stamp count once.
-    """
-    frame = pd.concat(list(batches), ignore_index=True)
-    frame = frame.sort_values(STAMP, kind="stable").drop_duplicates(STAMP, keep="first")
-    last_stamp, last_status = state.get if state.exists else (None, None)
-    events = []
-    for stamp, status in zip(frame[STAMP], frame["status"]):
-        status = None if pd.isna(status) else status
-        if last_stamp is not None and stamp <= last_stamp:
-            continue
-        if last_stamp is not None and status != last_status:
-            events.append((key[0], stamp, last_status, status))
-        last_stamp, last_status = stamp, status
-    state.update((last_stamp, last_status))
-    yield pd.DataFrame(events, columns=["order_id", STAMP, "old_status", "new_status"])
+
+def _status_changes(key, batches, state):
+    """Add new loads to those known of an order and emit what that changes about its events."""
+    loads = dict(zip(*state.get)) if state.exists else {}
+    before = _changes(loads)
+    for frame in batches:
+        stamps = frame[STAMP].to_numpy().astype("datetime64[us]").astype("int64").tolist()
+        loads.update((stamp, None if pd.isna(status) else status) for stamp, status in zip(stamps, frame["status"]))
+    after = _changes(loads)
+    state.update((list(loads), list(loads.values())))
+    changed = [stamp for stamp in sorted(before.keys() | after.keys()) if before.get(stamp) != after.get(stamp)]
+    rows = [(key[0], stamp, *after.get(stamp, (None, None)), stamp not in after) for stamp in changed]
+    frame = pd.DataFrame(rows, columns=["order_id", STAMP, "old_status", "new_status", "withdrawn"])
+    frame[STAMP] = pd.to_datetime(frame[STAMP], unit="us")
+    yield frame
 
 
 def order_status_changes(spark: SparkSession, source_dir: str, max_files: int | None = None,
-                 out: str | None = None, checkpoint: str | None = None) -> DataFrame:
+                         out: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """An event whenever an order's normalized status differs from its previous load's.
 
-    State per order (last stamp and status) lives in the stream's state store across
-    micro-batches. Loads are expected to land in stamp order (one drop per load, as the
-    bronze loads arrive); within a micro-batch any order is fine. A row older than its
-    order's last processed load cannot be placed between events already emitted and is
-    not compared.
+    The stream's state holds the loads of each order, so they may arrive in any order and in any
+    batches. A load that arrives after a later one corrects the events around it: they are emitted
+    again with other statuses, or as ``withdrawn``. Returns the events that hold in the end.
     """
     ship_package(spark)
     orders = stream_table(spark, source_dir, "order_loads", max_files).select(
         "order_id", STAMP, normalized_status("order_status").alias("status"))
     events = orders.groupBy("order_id").applyInPandasWithState(
-        _status_changes, CHANGE_SCHEMA, STATUS_STATE, "append", GroupStateTimeout.NoTimeout)
-    return run_append_stream(events, out, checkpoint)
+        _status_changes, CHANGE_SCHEMA, STATUS_STATE, "update", GroupStateTimeout.NoTimeout)
+    return run_update_stream(events, ["order_id", STAMP], out, checkpoint).where("not withdrawn").drop("withdrawn")
 
 
 def late_order_alerts(spark: SparkSession, source_dir: str, days: int = 30,

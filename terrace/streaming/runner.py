@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from terrace.operators.current import latest_rows
 from terrace.session import new_workspace
+from terrace.sinks.versions import VersionedTables
 
 
 # A file counts as too old to load when it is this much older than the newest one seen. Late
@@ -36,22 +37,28 @@ def run_update_stream(df: DataFrame, keys: list[str], out: str | None = None,
                       checkpoint: str | None = None) -> DataFrame:
     """Run a stream in update mode until all available input is consumed.
 
-    Each micro-batch's changed rows are written to their own ``batch=<id>`` folder,
-    overwriting it, so a batch replayed after a failure replaces its own output. The
-    returned frame is the final state: per key, the row of the latest batch.
+    The result is kept below ``out`` as a snapshot with the latest row of every key. The changed
+    rows of a micro-batch are put beside it, and once these hold as much as the snapshot, they are
+    merged into it. So reading looks at no more than twice the final rows, however many batches
+    there were, and small batches don't rewrite a large snapshot. A batch replayed after a
+    failure is recognised by its number and changes nothing. Returns the row of each key.
     """
     spark = df.sparkSession
-    out = out or new_workspace(spark, "stream-out")
+    store = VersionedTables(spark, out or new_workspace(spark, "stream-out"))
     checkpoint = checkpoint or new_workspace(spark, "stream-checkpoint")
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        if batch_id <= store.notes().get("batch", -1):
+            return
+        store.commit(add={"rows": batch.withColumn("_batch", F.lit(batch_id))}, notes={"batch": batch_id})
+        snapshot, *changes = [sum(store.file_sizes(folder)) for folder in store.folders("rows")]
+        if changes and sum(changes) >= snapshot:
+            store.commit(replace={"rows": latest_rows(store.read("rows"), keys, stamp="_batch")})
 
-    query = (df.writeStream.outputMode("update").foreachBatch(write_batch)
+    query = (df.writeStream.outputMode("update").foreachBatch(merge_batch)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    written = spark.read.parquet(out)
-    return latest_rows(written, keys, stamp="batch").drop("batch")
+    return latest_rows(store.read("rows"), keys, stamp="_batch").drop("_batch")
 
 
 def run_append_stream(df: DataFrame, out: str | None = None, checkpoint: str | None = None) -> DataFrame:

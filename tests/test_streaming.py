@@ -2,11 +2,13 @@
 
 import os
 import time
+from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
 from terrace.plans.bronze import upsert_current_orders
 from terrace.session import new_workspace
+from terrace.sinks.versions import VersionedTables
 from terrace.streaming import jobs
 from terrace.streaming.ingest import ingest_new_files
 from terrace.streaming.runner import run_update_stream
@@ -125,3 +127,72 @@ def test_incremental_ingest_loads_each_file_once(spark):
     for r in rows:
         stamps.setdefault(r.source_path, set()).add(r.row_ingestion_timestamp)
     assert all(len(s) == 1 for s in stamps.values())
+
+
+def _in_shuffled_parts(spark, source, name, parts=4):
+    """A table as several files whose rows were dealt at random, so loads arrive in parts and out of order."""
+    folder = new_workspace(spark, "shuffled")
+    deal = F.pmod(F.xxhash64("order_id", "row_ingestion_timestamp"), F.lit(parts))
+    rows = spark.read.parquet(os.path.join(source, f"{name}.parquet")).withColumn("part", deal)
+    for part in range(parts):
+        rows.where(F.col("part") == part).drop("part").coalesce(1).write.mode("append").parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_late_loads_correct_earlier_status_changes(spark, odd):
+    """The events equal those of all loads in order, whatever order they arrive in."""
+    wanted = {}
+    loads = spark.read.parquet(os.path.join(odd, "order_loads.parquet")).select("order_id", "row_ingestion_timestamp", "order_status").distinct().collect()
+    before = {}
+    for order, stamp, status in sorted(loads, key=lambda r: (r[0], r[1])):
+        status = status and status.strip().lower()
+        if order in before and before[order] != status:
+            wanted[order, stamp] = (before[order], status)
+        before[order] = status
+    found = jobs.order_status_changes(spark, _in_shuffled_parts(spark, odd, "order_loads"), 1).collect()
+    assert {(r.order_id, r.row_ingestion_timestamp): (r.old_status, r.new_status) for r in found} == wanted
+    assert len(found) == len(wanted) > 0
+
+
+def test_an_event_is_withdrawn_when_the_change_proves_older(spark):
+    """Made-up loads of one order: the one of day 2 arrives last."""
+    source, out, checkpoint = (new_workspace(spark, name) for name in ("source", "out", "ckpt"))
+    seen = []
+    for day, status in ((1, "created"), (3, " Shipped"), (2, "shipped")):
+        spark.createDataFrame([("o", status, datetime(2024, 1, day, tzinfo=timezone.utc))],
+                              "order_id STRING, order_status STRING, row_ingestion_timestamp TIMESTAMP"
+                              ).write.mode("append").parquet(f"{source}/order_loads.parquet")
+        found = jobs.order_status_changes(spark, source, 1, out, checkpoint).selectExpr("day(row_ingestion_timestamp)", "old_status", "new_status")
+        seen.append([tuple(r) for r in found.collect()])
+    assert seen == [[], [(3, "created", "shipped")], [(2, "created", "shipped")]]
+
+
+def test_keys_are_emitted_once_though_loads_keep_coming(spark, odd):
+    folder, out, checkpoint = _in_shuffled_parts(spark, odd, "order_item_loads"), new_workspace(spark, "out"), new_workspace(spark, "ckpt")
+    keys = ["order_id", "order_item_id"]
+    result = jobs.dedup_order_lines(spark, folder, 1, out, checkpoint)
+    lines = spark.read.parquet(os.path.join(odd, "order_item_loads.parquet"))
+    wanted = lines.groupBy(*keys).agg(F.min("row_ingestion_timestamp"), F.countDistinct("row_ingestion_timestamp"))
+    assert sorted(map(str, map(tuple, result.collect()))) == sorted(map(str, map(tuple, wanted.collect())))
+    lines.limit(50).write.mode("append").parquet(f"{folder}/order_item_loads.parquet")
+    jobs.dedup_order_lines(spark, folder, 1, out, checkpoint)
+    emitted = spark.read.parquet(f"{out}/keys")
+    assert emitted.count() == emitted.distinct().count() == wanted.count()
+
+
+def test_a_load_that_lands_in_two_parts_is_merged_whole(spark, odd):
+    loads = spark.read.parquet(os.path.join(odd, "order_loads.parquet"))
+    source, state = new_workspace(spark, "source"), new_workspace(spark, "state")
+    half = F.xxhash64("order_id") % 2 == 0
+    for part in (half, ~half):
+        loads.where(part).write.mode("append").parquet(f"{source}/order_loads.parquet")
+        merged = upsert_current_orders(spark, source, state)
+    assert sorted(map(str, merged.collect())) == sorted(map(str, upsert_current_orders(spark, odd).collect()))
+
+
+def test_snapshot_does_not_keep_every_batch(spark, odd):
+    folder, out = _in_shuffled_parts(spark, odd, "order_item_loads", 8), new_workspace(spark, "out")
+    totals = jobs.seller_running_totals(spark, folder, 1, out).collect()
+    store = VersionedTables(spark, out)
+    assert store.notes() == {"batch": 7}
+    assert store.read("rows").count() <= 3 * len(totals) < spark.read.parquet(f"{out}/data/rows/*").count()
