@@ -69,6 +69,12 @@ def strip_accents(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: None if t is None else _strip_marks(t))
 
 
+@F.pandas_udf(StringType())
+def composed(texts: pd.Series) -> pd.Series:
+    """Unicode composition (NFC), so that both ways to write an accent are equal (Arrow-batched)."""
+    return texts.map(lambda t: None if t is None else unicodedata.normalize("NFC", t))
+
+
 def normalized_text(c) -> Column:
     """Trim, collapse inner white space to one space, lower-case, then drop accents.
 
