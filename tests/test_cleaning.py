@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -22,21 +23,18 @@ def test_duplicate_report_counts_surplus_copies(spark):
     assert drop_duplicates(df).count() == 3
 
 
-def test_fill_by_type(spark):
-    checked = dt.datetime(2023, 6, 2, 8, 30)
-    df = spark.createDataFrame([
-        (1, "oak", 12, True, dt.date(1990, 4, 1), checked),
-        (2, "elm", None, False, None, checked),
-        (3, None, 9, None, dt.date(2001, 9, 30), None),
-    ], "id INT, tree STRING, height INT, healthy BOOLEAN, planted DATE, checked_at TIMESTAMP")
-    counts = {r.column_name: r.null_count for r in null_report(df).collect()}
-    assert counts == {"id": 0, "tree": 1, "height": 1, "healthy": 1, "planted": 1, "checked_at": 1}
-    rows = {r.id: r for r in fill_nulls(df).collect()}
-    assert rows[3].tree == STRING_DEFAULT and rows[3].healthy is False
-    assert rows[2].height == 0
-    assert rows[2].planted == dt.date(1900, 1, 1)
-    assert rows[3].checked_at == SENTINEL_TS
-    assert [(f.name, f.dataType) for f in fill_nulls(df).schema] == [(f.name, f.dataType) for f in df.schema]
+@pytest.mark.parametrize("kind, value, default", [
+    ("INT", 5, 0),
+    ("STRING", "", STRING_DEFAULT),
+    ("BOOLEAN", True, False),
+    ("DATE", dt.date(2024, 2, 29), dt.date(1900, 1, 1)),
+    ("TIMESTAMP", dt.datetime(2024, 2, 29, 1), SENTINEL_TS),
+])
+def test_each_type_has_its_default(spark, kind, value, default):
+    df = spark.createDataFrame([(value,), (None,)], f"v {kind}")
+    assert null_report(df).collect() == [("v", 1)]
+    filled = fill_nulls(df)
+    assert [r.v for r in filled.collect()] == [value, default] and filled.schema["v"].dataType == df.schema["v"].dataType
 
 
 def test_other_numerics_keep_nulls_and_nan(spark):

@@ -47,7 +47,7 @@ def test_approx_delivery_quantiles(spark, sf):
         for q, got in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
             ranks = [i + 1 for i, v in enumerate(data) if math.isclose(v, got, rel_tol=1e-9, abs_tol=1e-9)]
             target = math.ceil(q * n)
-            assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1
+            assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n
 
 
 def test_heavy_hitter_products(spark, sf):
