@@ -1,9 +1,9 @@
 """Cut documents into token pieces and pack the pieces into few training sequences.
 
-Packing starts from a best fit of the longest pieces first and then improves it by local
-search: the emptiest sequence trades with other underfull ones, one piece for one, two for
-one, one for two, or moves a piece over without return. Every trade makes the sum of squared
-fills larger, so the search ends, and sequences that run empty are gone.
+Packing starts from a best fit of the longest pieces first and then improves it by local search:
+the emptiest sequence trades with other underfull ones, one piece for one, two for one, or moves a
+piece over without return. Every trade makes the sum of squared fills larger, so the search ends, and sequences
+that run empty are gone.
 
 Pieces are packed in blocks of bounded size, so no task holds more than one block, and a
 block wastes less than one sequence over what its pieces allow.
@@ -15,7 +15,7 @@ import base64
 import os
 from array import array
 from functools import lru_cache
-from itertools import combinations
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -118,16 +118,11 @@ def _place(block: pa.Table, capacity: int, first_id: int) -> tuple[list[pa.Recor
 
 
 def fill_bins(lengths: list[int], capacity: int) -> list[list[int]]:
-    """Item numbers per bin, for as few bins as the search finds."""
-    bins = _best_fit(lengths, capacity)
-    least = -(-sum(lengths) // capacity)
-    fills = [sum(lengths[i] for i in members) for members in bins]
-    full = [b for b, fill in zip(bins, fills) if fill == capacity]
-    return full + _trade([b for b, fill in zip(bins, fills) if fill < capacity], lengths, capacity, least - len(full))
+    """Item numbers per bin, for as few bins as the search finds.
 
-
-def _best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
-    """Longest first, each into the open bin with the least room that suffices."""
+    Items first go, longest first, into the bin with the least room that suffices. What that
+    leaves to gain is left to trades between the bins.
+    """
     bins: list[list[int]] = []
     by_room: list[list[int]] = [[] for _ in range(capacity + 1)]
     rooms = 0  # bit r is set while a bin with room r is open
@@ -146,53 +141,124 @@ def _best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
         if room > size:
             by_room[room - size].append(at)
             rooms |= 1 << (room - size)
-    return bins
-
-
-def _hands(members: list[int], lengths: list[int]) -> list[tuple[int, tuple[int, ...]]]:
-    """What a bin can give in one trade: any one or two of its pieces, with their length."""
-    return [(sum(lengths[i] for i in hand), hand) for k in (1, 2) for hand in combinations(members, k)]
-
-
-def _trade(bins: list[list[int]], lengths: list[int], capacity: int, least: int) -> list[list[int]]:
-    """Empty bins into each other until the fewest possible are left or no trade helps."""
-    fills = np.array([sum(lengths[i] for i in b) for b in bins], np.int64)
-    # Every hand of every bin: its length, its bin and its pieces. Length 0 means a plain move.
-    sizes, owners, hands = [], [], []
-    for at, members in enumerate(bins):
-        for size, hand in [(0, ()), *_hands(members, lengths)]:
-            sizes.append(size)
-            owners.append(at)
-            hands.append(hand)
-    size, owner = np.array(sizes, np.int64), np.array(owners, np.int64)
-    left = len(bins)
-    for victim in np.argsort(fills, kind="stable").tolist():
-        while bins[victim] and left > least:
-            best = None
-            for given, hand in _hands(bins[victim], lengths):
-                # Taken must be shorter than given, fit the other bin, and make it the fuller one.
-                gain = given - size
-                good = (gain > 0) & (fills[owner] + gain <= capacity) & (owner != victim)
-                good &= fills[owner] + gain > fills[victim]
-                if good.any():
-                    pick = int(np.argmax(np.where(good, gain, 0)))
-                    if best is None or gain[pick] > best[0]:
-                        best = (int(gain[pick]), hand, pick)
-            if best is None:
-                break
-            gain, hand, pick = best
-            other, back = int(owner[pick]), hands[pick]
-            bins[other] = [i for i in bins[other] if i not in back] + list(hand)
-            bins[victim] = [i for i in bins[victim] if i not in hand] + list(back)
-            fills[other] += gain
-            fills[victim] -= gain
-            left -= not bins[victim]
-            stay = (owner != other) & (owner != victim)
-            fresh = [(s, at, h) for at in (other, victim) if bins[at] for s, h in [(0, ()), *_hands(bins[at], lengths)]]
-            hands = [h for h, keep in zip(hands, stay.tolist()) if keep] + [h for _, _, h in fresh]
-            size = np.append(size[stay], [s for s, _, _ in fresh])
-            owner = np.append(owner[stay], [at for _, at, _ in fresh])
-    return [b for b in bins if b]
+    return _Trades(bins, lengths, capacity).run()
+
+
+class _Trades:
+    """Bins that give their items to each other until the fewest possible are left.
+
+    The emptiest bin is the giver. It hands one or two items to another bin, for a shorter one or
+    for nothing, which makes the sum of squared fills larger. A trade that fills the other bin to
+    the brim comes first. Such trades are found by length: ``offers[room][length]`` holds the bins
+    with so much room that have an item of that length (0 for none). Entries of bins that have
+    changed since are skipped when they turn up.
+    """
+
+    def __init__(self, bins: list[list[int]], lengths: list[int], capacity: int):
+        self.capacity, self.least = capacity, -(-sum(lengths) // capacity)
+        self.held = []  # for every bin, its items by length
+        for members in bins:
+            by_length: dict[int, list[int]] = {}
+            for item in members:
+                by_length.setdefault(lengths[item], []).append(item)
+            self.held.append(by_length)
+        self.rooms = [capacity - sum(lengths[i] for i in members) for members in bins]
+        self.version = [0] * len(bins)
+        self.offers: list[dict[int, list[tuple[int, int]]]] = [{} for _ in range(capacity + 1)]
+        for at in range(len(bins)):
+            self._offer(at)
+
+    def run(self) -> list[list[int]]:
+        left = len(self.held)
+        # The emptiest bin gives next; one that finds no trade is tried again once it has changed.
+        self.queue = [(-room, at, 0) for at, room in enumerate(self.rooms) if room]
+        heapify(self.queue)
+        while self.queue and left > self.least:
+            _, giver, version = heappop(self.queue)
+            if version != self.version[giver] or not self.held[giver]:
+                continue
+            self.version[giver] += 1  # it takes no part as a receiver
+            while self.held[giver] and (self._fill(giver) or self._improve(giver)):
+                pass
+            left -= not self.held[giver]
+            if self.held[giver]:
+                self._offer(giver)
+        return [[item for items in held.values() for item in items] for held in self.held if held]
+
+    def _offer(self, at: int) -> None:
+        room = self.rooms[at]
+        if room:
+            entry, offers = (at, self.version[at]), self.offers[room]
+            for length in (0, *self.held[at]):
+                offers.setdefault(length, []).append(entry)
+
+    def _receiver(self, room: int, length: int) -> int | None:
+        """A bin with exactly this room and an item of this length."""
+        entries = self.offers[room].get(length)
+        while entries:
+            at, version = entries[-1]
+            if self.version[at] == version:
+                return at
+            entries.pop()
+        if entries is not None:
+            del self.offers[room][length]
+        return None
+
+    def _hands(self, giver: int) -> list[tuple[int, ...]]:
+        """Lengths that the giver can hand over at once: one item, or two."""
+        held = sorted(self.held[giver], reverse=True)
+        pairs = [(a, b) for i, a in enumerate(held) for b in held[i:] if a != b or len(self.held[giver][a]) > 1]
+        return [(a,) for a in held] + pairs
+
+    def _fill(self, giver: int) -> bool:
+        """Fill another bin to the brim, with as much as possible."""
+        offers = self.offers
+        for hand in self._hands(giver):
+            given = sum(hand)
+            for room in range(min(given, self.capacity), 0, -1):
+                if given - room in offers[room]:
+                    other = self._receiver(room, given - room)
+                    if other is not None:
+                        self._trade(giver, hand, other, given - room)
+                        return True
+        return False
+
+    def _improve(self, giver: int) -> bool:
+        """Let another bin, fuller than the giver, gain as much as possible without becoming full."""
+        best, fill = None, self.capacity - self.rooms[giver]
+        for hand in self._hands(giver):
+            given = sum(hand)
+            for room in range(self.capacity, 0, -1):
+                for length in list(self.offers[room]):
+                    gain = given - length
+                    if (best is None or gain > best[0]) and 0 < gain < room and self.capacity - room + gain > fill:
+                        other = self._receiver(room, length)
+                        if other is not None:
+                            best = (gain, hand, other, length)
+        if best:
+            self._trade(giver, *best[1:])
+        return best is not None
+
+    def _trade(self, giver: int, hand: tuple[int, ...], other: int, length: int) -> None:
+        back = self._take(other, length) if length else None
+        for given in hand:
+            self.held[other].setdefault(given, []).append(self._take(giver, given))
+        if length:
+            self.held[giver].setdefault(length, []).append(back)
+        gain = sum(hand) - length
+        self.rooms[giver] += gain
+        self.rooms[other] -= gain
+        self.version[other] += 1
+        if self.rooms[other]:
+            self._offer(other)
+            heappush(self.queue, (-self.rooms[other], other, self.version[other]))
+
+    def _take(self, at: int, length: int) -> int:
+        items = self.held[at][length]
+        item = items.pop()
+        if not items:
+            del self.held[at][length]
+        return item
 
 
 def _default_ranks() -> str:

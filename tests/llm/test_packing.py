@@ -1,10 +1,12 @@
 import os
 import random
+import time
+import zlib
 
 import numpy as np
 from tokenizers import Tokenizer
 
-from terrace.llm.packing import fill_bins, pack_documents, pack_pieces, token_pieces
+from terrace.llm.packing import fill_bins, pack_documents, pack_pieces, packed_sequences, token_pieces
 
 
 def test_pieces_match_the_tokenizer_and_fill_sequences(documents, tokenizers):
@@ -61,3 +63,55 @@ def test_search_reaches_the_bound_where_best_fit_does_not():
         assert sorted(i for b in bins for i in b) == list(range(len(lengths)))
         assert all(sum(lengths[i] for i in b) <= 60 for b in bins)
         assert len(bins) <= -(-sum(lengths) // 60) + max(2, sum(n > 30 for n in lengths))
+
+
+def fewest_bins(lengths, capacity):
+    """The true minimum, by trying every bin for every item."""
+    best = len(lengths)
+
+    def place(at, rooms):
+        nonlocal best
+        if len(rooms) >= best:
+            return
+        if at == len(lengths):
+            best = len(rooms)
+            return
+        for i in range(len(rooms)):
+            if rooms[i] >= lengths[at]:
+                place(at + 1, [*rooms[:i], rooms[i] - lengths[at], *rooms[i + 1:]])
+        place(at + 1, [*rooms, capacity - lengths[at]])
+    place(0, [])
+    return best
+
+
+def test_few_items_take_the_fewest_bins():
+    rng = random.Random(11)
+    extra = 0
+    for _ in range(150):
+        lengths = [rng.randint(1, 20) for _ in range(rng.randint(1, 9))]
+        found = len(fill_bins(lengths, 20))
+        extra += found - fewest_bins(lengths, 20)
+    assert extra <= 1
+
+
+def test_many_short_pieces_are_packed_at_once():
+    rng = random.Random(4)
+    for lengths in ([3] * 4096, [25] * 32_768, [rng.randint(20, 60) for _ in range(32_768)]):
+        start = time.perf_counter()
+        bins = fill_bins(lengths, 1024)
+        assert time.perf_counter() - start < 20
+        assert len(bins) <= 1.03 * sum(lengths) / 1024 + 1
+
+
+def test_registered_packing_gives_checksums_of_its_pieces(spark, data_root):
+    source = os.path.join(data_root, "odd")
+    rows = packed_sequences(spark, source).collect()
+    texts = dict(spark.read.parquet(f"{source}/documents.parquet").select("doc_id", "text").collect())
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    fills = {}
+    for row in rows:
+        fills[row.sequence_id] = fills.get(row.sequence_id, 0) + row.length
+        if row.doc_id is not None and row.doc_id % 37 == 0:
+            ids = np.array(tokenizer.encode(texts[row.doc_id] or "", add_special_tokens=False).ids + [2], "<u4")
+            assert row.ids_crc32 == zlib.crc32(ids[row.start:row.start + row.length].tobytes())
+    assert len(fills) <= -(-sum(fills.values()) // 1024) + 4
