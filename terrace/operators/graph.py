@@ -10,8 +10,9 @@ Edges are checkpointed every round into the session's shared checkpoint folder,
 plan does not grow with the number of rounds and a lost executor only costs one round.
 
 Groups that link many nodes (one person with very many customer ids) are modelled as a
-hub node with one edge per member, never as all pairs of members; the join of edges to
-minima on a hub is skewed and is split by adaptive execution's skew-join handling.
+hub node with one edge per member, never as all pairs of members. The join of edges to
+minima is skewed at a hub. Adaptive execution splits it, because the minima are dealt out
+anew before the join: it can only split what comes straight from a shuffle on both sides.
 """
 
 from __future__ import annotations
@@ -53,13 +54,13 @@ def _to_larger(links: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest of its neighbours and itself."""
     both = links.select(F.col("high").alias("node"), F.col("low").alias("other")).union(
         links.select(F.col("low").alias("node"), F.col("high").alias("other")))
-    least = both.groupBy("node").agg(F.min("other").alias("least"))
+    least = both.groupBy("node").agg(F.min("other").alias("least")).hint("rebalance")
     return (both.where("other > node").join(least, "node")
             .select(F.col("other").alias("high"), F.least("node", "least").alias("low")).distinct())
 
 
 def _to_smaller(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    least = links.groupBy("high").agg(F.min("low").alias("least"))
+    least = links.groupBy("high").agg(F.min("low").alias("least")).hint("rebalance")
     moved = links.join(least, "high").select(F.col("low").alias("high"), F.col("least").alias("low"))
     return moved.where("high <> low").union(least.select("high", F.col("least").alias("low"))).distinct()

@@ -38,6 +38,8 @@ def product_facts_at_sale(spark: SparkSession, source_dir: str) -> DataFrame:
 
     A product's record holds from its stamp to the next one, the first record also before
     its stamp, so each line meets exactly one. Lines of unknown products stay, with nulls.
+    The records are dealt out anew before the join, so that adaptive execution can split the
+    lines of a best-selling product.
     """
     current = Current(spark, source_dir)
     orders = current.orders.select("order_id", "order_purchase_timestamp")
@@ -46,7 +48,7 @@ def product_facts_at_sale(spark: SparkSession, source_dir: str) -> DataFrame:
     records = product_records(current.t).select(
         F.col("product_id").alias("known_id"), *ATTRIBUTES, F.col(INGESTION_COLUMN).alias("product_loaded_at"),
         F.lag(INGESTION_COLUMN).over(loads).isNull().alias("is_first"),
-        F.lead(INGESTION_COLUMN).over(loads).alias("replaced_at"))
+        F.lead(INGESTION_COLUMN).over(loads).alias("replaced_at")).hint("rebalance")
     sold_at = F.col("order_purchase_timestamp")
     known = ((F.col("product_id") == F.col("known_id"))
              & (F.col("is_first") | (F.col("product_loaded_at") <= sold_at))
