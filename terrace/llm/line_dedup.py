@@ -7,8 +7,9 @@ windows at once. The others are extended to the windows on both sides of them, a
 windows only the first one, by ``doc_id`` and position, keeps its lines.
 
 Equal windows meet in aggregates that keep one smallest position, so a line that a third of
-all documents hold never brings its copies together as pairs. The first places are stored
-before the windows look them up, so that adaptive execution can split the copies of such a line.
+all documents hold never brings its copies together as pairs. What the aggregates find is dealt
+out anew or stored before the windows look it up, so that adaptive execution can split the copies
+of such a line.
 """
 
 from __future__ import annotations
@@ -57,7 +58,7 @@ def remove_repeated_lines(docs: DataFrame, run: int = 1, spare_blank: bool = Fal
 
     spots = F.struct("doc_id", "at")
     repeated = (windows.groupBy("fingerprint").agg(F.min(spots).alias("low"), F.max(spots).alias("high"))
-                .where("low < high").select("fingerprint"))
+                .where("low < high").select("fingerprint").hint("rebalance"))
     extended = windows.join(repeated, "fingerprint")
     spot = F.struct("doc_id", "start")
     first = (extended.groupBy("window", "check").agg(F.min(spot).alias("first"), F.max(spot).alias("last"))

@@ -34,6 +34,7 @@ from terrace.session import new_workspace, ship_package
 
 CELL_BITS = 20
 BLOCK = 1 << 14
+BUCKET_SHINGLES = 1 << 22
 ROOM_ROWS = 1000
 SHARED = 4
 LEVEL_BITS = 6
@@ -61,10 +62,11 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80,
     ship_package(spark)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     known = docs.where("doc_id is not null")
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-
     counts = _stored(docs.mapInArrow(_count_rows(shingle), _COUNTS), "shingle-counts")
     levels = spark.sparkContext.broadcast(_levels(counts))
+    # A bucket is held in memory as a whole, so their number follows the size of the corpus.
+    shingles = counts.agg(F.sum("n_shingles")).first()[0] or 0
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), shingles // BUCKET_SHINGLES)
     meetings = _stored(
         known.mapInArrow(_prefix_rows(shingle, percent, orders, levels, buckets), _PREFIXES)
         .groupBy("bucket").applyInArrow(_meet(percent, buckets), _MEETINGS), "prefix-meetings")
@@ -252,7 +254,7 @@ def _seats(guests: DataFrame, hosts: DataFrame) -> DataFrame:
     taken = blocks.agg(F.expr("sum(guests * host_blocks + hosts * guest_blocks)")).first()[0] or 0
     groups = max(1, taken // ROOM_ROWS)
     own = "cast(pmod(xxhash64(doc_id), if(host, host_blocks, guest_blocks)) as int)"
-    return people.join(blocks, "room").select(
+    return people.join(blocks.hint("rebalance"), "room").select(
         "room", "host", "doc_id", F.expr(own).alias("own"),
         F.explode(F.expr("sequence(0, if(host, guest_blocks, host_blocks) - 1)")).alias("other")).selectExpr(
         "xxhash64(room, if(host, own, other), if(host, other, own)) as block", "host", "doc_id").withColumn(

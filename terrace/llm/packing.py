@@ -80,9 +80,12 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     """Give every row of ``pieces`` a place: ``sequence_id`` and ``offset``.
 
     ``pieces`` needs ``length`` (1 to ``capacity``) and ``doc_id``, by which rows are dealt to
-    tasks. The pieces of a sequence lie without gaps from offset 0. Other columns stay.
+    tasks. The pieces of a sequence lie without gaps from offset 0. Other columns stay, but for
+    earlier ones named ``sequence_id`` or ``offset``. Rows that share a ``doc_id``, or have none,
+    are packed like any other.
     """
     ship_package(pieces.sparkSession)
+    pieces = pieces.drop("sequence_id", "offset")
     schema = StructType([*pieces.schema.fields, *StructType.fromDDL("sequence_id long, offset long").fields])
 
     def run(batches):

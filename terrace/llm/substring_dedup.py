@@ -30,6 +30,8 @@ from terrace.llm.arrays import (Words, bucket_of, from_planes, sliding_minimum,
 from terrace.llm.rows import packed, restored
 from terrace.session import new_workspace, ship_package
 
+BUCKET_SEEDS = 1 << 18
+
 _SEEDS = "seed long, doc_id long"
 _CLAIMS = "bucket int, hashes binary, docs binary, starts binary"
 _SETTLED = "part int, docs binary, starts binary"
@@ -54,13 +56,14 @@ def remove_repeated_substrings(docs: DataFrame, window: int = 50, keep_layout: b
     spark = docs.sparkSession
     ship_package(spark)
     docs = packed(docs)
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     place = new_workspace(spark, "window-seeds")
     docs.select("doc_id", "text").where("doc_id is not null").mapInArrow(_seed_rows(window), _SEEDS).write.parquet(place)
     seeds = spark.read.parquet(place)
+    # A bucket is held in memory as a whole, so their number follows the size of the corpus.
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), seeds.count() // BUCKET_SEEDS)
     repeated = (seeds.groupBy("seed").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-                .where("low < high").select("seed"))
+                .where("low < high").select("seed").hint("rebalance"))
     marks = (seeds.join(repeated, "seed").groupBy("doc_id")
              .agg(F.collect_set("seed").alias("seeds")))
 
@@ -223,10 +226,10 @@ def _cut_rows(window: int, keep_layout: bool):
 def without_repeated_substrings(docs: DataFrame, window: int = 50) -> DataFrame:
     """The same documents and columns, each text without its repeated passages.
 
-    What stays keeps its line breaks and indentation. A document whose words all lie in
-    repeated passages has an empty text.
+    What stays keeps its line breaks and indentation. Documents whose words all lie in repeated
+    passages are gone.
     """
-    cut = remove_repeated_substrings(docs, window, keep_layout=True)
+    cut = remove_repeated_substrings(docs, window, keep_layout=True).where("n_removed = 0 or n_removed < n_words")
     return restored(cut, docs.columns, F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text")))
 
 

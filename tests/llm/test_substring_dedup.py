@@ -54,8 +54,8 @@ def test_empty_table_and_missing_ids(documents):
     assert sorted((r.doc_id or 0, r.n_removed) for r in rows) == [(0, 0), (1, 0), (2, 7), (2, 7)]
 
 
-def test_kept_parts_keep_their_layout(documents):
+def test_kept_parts_keep_their_layout_and_emptied_documents_go(documents):
     passage = " ".join(f"w{i}" for i in range(8))
     rows = [(1, passage), (2, f"é:\n  - one\n\n{passage}\n\n\ttwo  three\n"), (3, f" {passage} "), (4, " a\n b ")]
     kept = {r.doc_id: r.text for r in without_repeated_substrings(documents(rows), 6).collect()}
-    assert kept == {1: passage, 2: "é:\n  - one\n\n\n\n\ttwo  three\n", 3: "", 4: " a\n b "}
+    assert kept == {1: passage, 2: "é:\n  - one\n\n\n\n\ttwo  three\n", 4: " a\n b "}
