@@ -36,6 +36,7 @@ CELL_BITS = 20
 BLOCK = 1 << 14
 BUCKET_SHINGLES = 1 << 22
 ROOM_ROWS = 1000
+CROWDED = 16  # a group is crowded if one in 8 of its class pairs may link
 SHARED = 4
 LEVEL_BITS = 6
 
@@ -82,8 +83,8 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80,
               .groupBy("doc_id").agg(F.max_by("pivot", F.struct("shared", -F.col("pivot"))).alias("room")))
     pivots = _stored(pivots, "pivots")
     classes = connected_components(_compare(
-        pivots.select("room", F.col("room").alias("doc_id")).distinct(), pivots.select("room", "doc_id"),
-        texts, shingle, percent)).checkpoint()
+        pivots.select("room", F.col("room").alias("doc_id"), F.col("room").alias("class")).distinct(),
+        pivots.select("room", "doc_id", F.col("doc_id").alias("class")), texts, shingle, percent)).checkpoint()
 
     members = texts.select("doc_id").distinct().join(classes, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", F.coalesce("component", "doc_id").alias("component"))
@@ -223,19 +224,36 @@ def _open_classes(meetings: DataFrame, members: DataFrame, percent: int, orders:
 
 
 def _rooms(class_pairs: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Guests and hosts: the larger class of a pair is host to the documents of the smaller."""
+    """Guests and hosts: the larger class of a pair is host to the documents of the smaller.
+
+    Where most classes of a group may link with most others, as variants of one template do, the
+    group is one room in which all are guests and hosts. That takes a row per document and not
+    one per pair.
+    """
+    class_pairs = _stored(class_pairs, "class-pairs")
+    groups = connected_components(class_pairs.select(F.col("low").alias("src"), F.col("high").alias("dst"))).checkpoint()
+    inside = class_pairs.join(groups, F.col("low") == F.col("node")).select("low", "high", F.col("component").alias("group"))
+    crowded = (inside.groupBy("group").agg(F.count(F.lit(1)).alias("pairs"))
+               .join(groups.groupBy(F.col("component").alias("group")).agg(F.count(F.lit(1)).alias("classes")), "group")
+               .where(f"classes > 8 and pairs * {CROWDED} >= classes * classes").select("group"))
+    crowded = _stored(crowded, "crowded-groups")
+    crowd = (groups.join(crowded, F.col("component") == F.col("group")).select(F.col("node").alias("component"), "group")
+             .join(members, "component").select(F.xxhash64(F.lit("crowd"), "group").alias("room"), "doc_id", F.col("component").alias("class")))
+    class_pairs = inside.join(crowded, "group", "left_anti").select("low", "high")
+
     sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("n"))
     low, high = (sizes.select(F.col("component").alias(side), F.col("n").alias(f"n_{side}")) for side in ("low", "high"))
     visits = _stored(class_pairs.join(low, "low").join(high, "high").select(
         F.expr("if(n_low > n_high, low, high)").alias("room"),
         F.expr("if(n_low > n_high, high, low)").alias("component")), "visits")
-    guests = visits.join(members, "component").select("room", "doc_id")
-    hosts = visits.select("room").distinct().join(members, F.col("room") == F.col("component")).select("room", "doc_id")
-    return guests, hosts
+    guests = visits.join(members, "component").select("room", "doc_id", F.col("component").alias("class"))
+    hosts = visits.select("room").distinct().join(members, F.col("room") == F.col("component")).select(
+        "room", "doc_id", F.col("component").alias("class"))
+    return guests.union(crowd), hosts.union(crowd)
 
 
 def _compare(guests: DataFrame, hosts: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """Links (src, dst) between the guests and the hosts (room, doc_id) of every room."""
+    """Links (src, dst) between guests and hosts (room, doc_id, class) of different classes in every room."""
     return (_seats(guests, hosts).hint("merge").join(texts, "doc_id")
             .groupBy("group").applyInArrow(_similar(shingle, percent), "src long, dst long"))
 
@@ -255,9 +273,9 @@ def _seats(guests: DataFrame, hosts: DataFrame) -> DataFrame:
     groups = max(1, taken // ROOM_ROWS)
     own = "cast(pmod(xxhash64(doc_id), if(host, host_blocks, guest_blocks)) as int)"
     return people.join(blocks.hint("rebalance"), "room").select(
-        "room", "host", "doc_id", F.expr(own).alias("own"),
+        "room", "host", "doc_id", "class", F.expr(own).alias("own"),
         F.explode(F.expr("sequence(0, if(host, guest_blocks, host_blocks) - 1)")).alias("other")).selectExpr(
-        "xxhash64(room, if(host, own, other), if(host, other, own)) as block", "host", "doc_id").withColumn(
+        "xxhash64(room, if(host, own, other), if(host, other, own)) as block", "host", "doc_id", "class").withColumn(
         "group", F.pmod("block", F.lit(groups)))
 
 
@@ -272,7 +290,7 @@ def _similar(shingle: int, percent: int):
                 before += part.num_rows
         hashes = np.concatenate(hashes)
         edges = np.searchsorted(np.concatenate(rows), np.arange(before + 1))
-        sizes, ids = np.diff(edges), table["doc_id"].to_numpy()
+        sizes, ids, classes = np.diff(edges), table["doc_id"].to_numpy(), table["class"].to_numpy()
         host, block = table["host"].to_numpy(), table["block"].to_numpy()
         order = np.argsort(block, kind="stable")
         block = block[order]
@@ -288,7 +306,7 @@ def _similar(shingle: int, percent: int):
                 spot = np.minimum(np.searchsorted(own, pool), len(own) - 1)
                 common = np.add.reduceat((own[spot] == pool).astype(np.int64), heads)
                 close = hosts[100 * common >= percent * (sizes[hosts] + len(own) - common)]
-                close = close[ids[close] != ids[guest]]
+                close = close[classes[close] != classes[guest]]
                 src.append(np.full(len(close), ids[guest]))
                 dst.append(ids[close])
         join = lambda parts: pa.array(np.concatenate([np.zeros(0, np.int64), *parts]))

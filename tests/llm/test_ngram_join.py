@@ -2,7 +2,7 @@ import random
 import re
 
 from terrace.llm import ngram_join
-from terrace.llm.ngram_join import group_near_duplicates
+from terrace.llm.ngram_join import _rooms, group_near_duplicates
 
 
 def brute_force(rows, size=5, percent=80):
@@ -62,8 +62,35 @@ def test_empty_table_and_missing_ids(documents):
 
 def test_groups_stay_small_when_two_large_classes_meet(spark, monkeypatch):
     monkeypatch.setattr(ngram_join, "ROOM_ROWS", 10)
-    guests, hosts = (spark.range(first, first + 200).selectExpr("7L as room", "id as doc_id") for first in (0, 1000))
+    guests, hosts = (spark.range(first, first + 200).selectExpr("7L as room", "id as doc_id", f"{first}L as class") for first in (0, 1000))
     seats = ngram_join._seats(guests, hosts).toPandas()
     met = seats[~seats.host].merge(seats[seats.host], on=["group", "block"])
     assert len(met[["doc_id_x", "doc_id_y"]].drop_duplicates()) == 200 * 200
     assert seats.groupby("group").size().max() < 150  # a block has about 20
+
+
+def test_variants_of_one_template_meet_in_one_room(spark, documents):
+    """Many texts that all resemble each other, some enough to link: no row per pair, no link lost."""
+    rng = random.Random(21)
+    base = [f"t{i}" for i in range(60)]
+    rows = []
+    for i in range(60):
+        words = list(base)
+        for at in rng.sample(range(60), rng.choice([1, 2, 3])):
+            words[at] = f"v{i}_{at}"
+        rows.append((i, " ".join(words)))
+    sets = {i: {tuple(t.split()[k:k + 5]) for k in range(56)} for i, t in rows}
+    least = {i: i for i in sets}
+    changed = True
+    while changed:
+        changed = False
+        for a in sets:
+            for b in sets:
+                if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b]) and least[b] < least[a]:
+                    least[a], changed = least[b], True
+    pairs = spark.createDataFrame([(a, b) for a in sets for b in sets if a < b], "low long, high long")
+    members = spark.createDataFrame([(i, i) for i in sets], "doc_id long, component long")
+    guests, hosts = _rooms(pairs, members)
+    assert guests.count() == hosts.count() == len(sets)
+    found = {r.doc_id: r.component_id for r in group_near_duplicates(documents(rows)).collect()}
+    assert found == least and 1 < len(set(least.values())) < len(sets)
