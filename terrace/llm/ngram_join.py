@@ -36,7 +36,8 @@ CELL_BITS = 20
 BLOCK = 1 << 14
 BUCKET_SHINGLES = 1 << 22
 ROOM_ROWS = 1000
-CROWDED = 16  # a group is crowded if one in 8 of its class pairs may link
+BUSY = 16  # classes that hold a token, from which on they may form a crowd
+CROWDED = 16  # a crowd's pairs of classes share at least one busy token in 16 cases, on average
 SHARED = 4
 LEVEL_BITS = 6
 
@@ -88,7 +89,7 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80,
 
     members = texts.select("doc_id").distinct().join(classes, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    late = _compare(*_rooms(_open_classes(meetings, members, percent, orders), members), texts, shingle, percent)
+    late = _compare(*_rooms(*_open_classes(meetings, members, percent, orders), members), texts, shingle, percent)
     edges = _stored(classes.select(F.col("node").alias("src"), F.col("component").alias("dst")).union(
         late.select("src", "dst")), "links")
     final = connected_components(edges)
@@ -208,11 +209,19 @@ def _meet(percent: int, buckets: int):
     return run
 
 
-def _open_classes(meetings: DataFrame, members: DataFrame, percent: int, orders: int) -> DataFrame:
-    """Pairs of different classes whose documents meet in the prefixes of every order."""
-    held = (meetings.select("token", "doc_id", "size").join(members.hint("merge"), "doc_id")
-            .groupBy("token", F.col("component").alias("class"))
-            .agg(F.min("size").alias("small"), F.max("size").alias("large")))
+def _open_classes(meetings: DataFrame, members: DataFrame, percent: int, orders: int) -> tuple[DataFrame, DataFrame]:
+    """Classes that may still link: pairs (low, high), and crowds (class, group) in which all may.
+
+    A token that many classes hold, as variants of one template do, would pair each with every
+    other. Such classes are gathered by token, before any pairs are made, with a row per class.
+    Two classes that share a token of a crowd are both in it. All others share only tokens that
+    are left, so they meet in the prefixes of every order.
+    """
+    held = _stored(meetings.select("token", "doc_id", "size").join(members.hint("merge"), "doc_id")
+                   .groupBy("token", F.col("component").alias("class"))
+                   .agg(F.min("size").alias("small"), F.max("size").alias("large")), "class-tokens")
+    crowds, taken = _crowds(held)
+    held = held.join(taken, "token", "left_anti")
     fits = f"100 * a.large >= {percent} * b.small and 100 * b.large >= {percent} * a.small"
     same = "a.token = b.token and a.class < b.class"
     return (held.alias("a").join(held.alias("b"), F.expr(f"{same} and {fits}"))
@@ -220,27 +229,37 @@ def _open_classes(meetings: DataFrame, members: DataFrame, percent: int, orders:
                     F.least("a.small", "b.small").alias("least"))
             .groupBy(F.expr(_RANK).alias("rank"), "low", "high").agg(F.count(F.lit(1)).alias("shared"), F.min("least").alias("size"))
             .where(f"shared >= {_needed('size', percent)}")
-            .groupBy("low", "high").agg(F.count(F.lit(1)).alias("met")).where(F.col("met") == orders))
+            .groupBy("low", "high").agg(F.count(F.lit(1)).alias("met")).where(F.col("met") == orders)
+            .select("low", "high")), crowds
 
 
-def _rooms(class_pairs: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Guests and hosts: the larger class of a pair is host to the documents of the smaller.
+def _crowds(held: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Crowds (class, group) of classes that share busy tokens, and the tokens (token) they share.
 
-    Where most classes of a group may link with most others, as variants of one template do, the
-    group is one room in which all are guests and hosts. That takes a row per document and not
-    one per pair.
+    Only tokens about equally busy connect classes, so a few classes in two templates don't hide
+    a crowd in a long chain. A chain with few meetings for its length is no crowd.
     """
-    class_pairs = _stored(class_pairs, "class-pairs")
-    groups = connected_components(class_pairs.select(F.col("low").alias("src"), F.col("high").alias("dst"))).checkpoint()
-    inside = class_pairs.join(groups, F.col("low") == F.col("node")).select("low", "high", F.col("component").alias("group"))
-    crowded = (inside.groupBy("group").agg(F.count(F.lit(1)).alias("pairs"))
-               .join(groups.groupBy(F.col("component").alias("group")).agg(F.count(F.lit(1)).alias("classes")), "group")
-               .where(f"classes > 8 and pairs * {CROWDED} >= classes * classes").select("group"))
-    crowded = _stored(crowded, "crowded-groups")
-    crowd = (groups.join(crowded, F.col("component") == F.col("group")).select(F.col("node").alias("component"), "group")
-             .join(members, "component").select(F.xxhash64(F.lit("crowd"), "group").alias("room"), "doc_id", F.col("component").alias("class")))
-    class_pairs = inside.join(crowded, "group", "left_anti").select("low", "high")
+    busy = (held.groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.min("class").alias("first"))
+            .where(F.col("n") >= BUSY).withColumn("level", F.expr("cast(log(8, n) as int)")))
+    seats = _stored(held.select("token", "class").join(busy.hint("rebalance"), "token").select(
+        "token", "class", "n", F.xxhash64("level", "class").alias("node"), F.xxhash64("level", "first").alias("hub")), "busy-tokens")
+    groups = connected_components(seats.select(F.col("node").alias("src"), F.col("hub").alias("dst"))).select(
+        "node", F.col("component").alias("group")).checkpoint()
+    placed = seats.join(groups, "node")
+    dense = (placed.groupBy("group").agg(F.sum("n").alias("meetings"))
+             .join(groups.groupBy("group").agg(F.count(F.lit(1)).alias("classes")), "group")
+             .where(f"meetings * {CROWDED} >= classes * classes").select("group"))
+    placed = _stored(placed.join(dense, "group").select("token", "class", "group"), "crowds")
+    return placed.select("class", "group").distinct(), placed.select("token").distinct()
+
+
+def _rooms(class_pairs: DataFrame, crowds: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Guests and hosts: the larger class of a pair is host to the documents of the smaller.
 
+    A crowd is one room in which all are guests and hosts.
+    """
+    crowd = crowds.join(members, F.col("class") == F.col("component")).select(
+        F.xxhash64(F.lit("crowd"), "group").alias("room"), "doc_id", "class")
     sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("n"))
     low, high = (sizes.select(F.col("component").alias(side), F.col("n").alias(f"n_{side}")) for side in ("low", "high"))
     visits = _stored(class_pairs.join(low, "low").join(high, "high").select(

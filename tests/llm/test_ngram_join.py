@@ -2,7 +2,7 @@ import random
 import re
 
 from terrace.llm import ngram_join
-from terrace.llm.ngram_join import _rooms, group_near_duplicates
+from terrace.llm.ngram_join import _open_classes, _rooms, group_near_duplicates
 
 
 def brute_force(rows, size=5, percent=80):
@@ -88,9 +88,11 @@ def test_variants_of_one_template_meet_in_one_room(spark, documents):
             for b in sets:
                 if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b]) and least[b] < least[a]:
                     least[a], changed = least[b], True
-    pairs = spark.createDataFrame([(a, b) for a in sets for b in sets if a < b], "low long, high long")
+    meetings = spark.createDataFrame([(token, i, 56) for i in sets for token in range(8)], "token long, doc_id long, size int")
     members = spark.createDataFrame([(i, i) for i in sets], "doc_id long, component long")
-    guests, hosts = _rooms(pairs, members)
+    pairs, crowds = _open_classes(meetings, members, 80, 1)
+    assert pairs.count() == 0
+    guests, hosts = _rooms(pairs, crowds, members)
     assert guests.count() == hosts.count() == len(sets)
     found = {r.doc_id: r.component_id for r in group_near_duplicates(documents(rows)).collect()}
     assert found == least and 1 < len(set(least.values())) < len(sets)
