@@ -1,12 +1,14 @@
 """Probability of texts under logistic mixing of hashed-context bit predictors.
 
-A text is coded as running text, byte by byte: its words, each closed by a space, and a line
-feed at its end. A byte is coded as binary decisions: whether it is one of 32 usual ones, and
-then its five or eight bits. Six predictors count zeros and ones after their own context: the
-last one, two, three or four bytes, which reach into earlier words; the word so far; and the
-word so far together with the word before it. A gate, chosen by how much the last two have
-seen, selects the weights that mix the predictions in the logistic domain. A last table maps
-the mixed probability to what really happened in such cases.
+A text is coded as running text, word by word, with an end after the last one. Every word that
+holds at least a millionth of the corpus has a Huffman code; any other is an escape followed by
+its bytes and a space, each with a Huffman code too. So a text takes a few binary decisions per
+word, and each is predicted. Six predictors count zeros and ones after their own context. For
+words these are no context at all, the last one, two or three words, the word before the last,
+and the two words before the last. For bytes they are the last one to four bytes, the word so
+far, and the word so far together with the word before it. A gate, chosen by how much the second
+and third have seen, selects the weights that mix the predictions in the logistic domain. A last
+table maps the mixed probability to what really happened in such cases.
 
 For comparison, texts also get a plain score from word counts. Words so frequent that there
 can only be a bounded number of them are broadcast, all others meet their count in a join. No
@@ -15,7 +17,9 @@ word holds a large share of the joined rows, and no vocabulary passes through th
 
 from __future__ import annotations
 
+import heapq
 from collections import Counter
+from collections.abc import Iterable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -24,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from terrace.llm.arrays import _BASE, _BASE_INVERSE, LOWER, Words, _power_table, from_planes, mix, text_slices, to_planes
+from terrace.llm.arrays import _BASE, _BASE_INVERSE, LOWER, Words, _power_table, from_planes, mix, text_bytes, text_slices, to_planes
 from terrace.session import new_workspace, ship_package
 
 ORDERS = 6
@@ -33,18 +37,54 @@ BLOCK = 1 << 15
 FREQUENT = 1 << 18
 MIXER_BLOCK = (ORDERS << SLOT_BITS) * 2 // BLOCK  # comes after the blocks of counts
 HELD_WORDS = 300_000
-STEP_BYTES = 1 << 14
+CODED_SHARE = 1 << 20  # words with at least one in so many occurrences have a code, so there are no more
+STEP = 1 << 13
 PART_BYTES = 1 << 18
-GATES = 64
+PIECE_WORDS = 1 << 15
+GATES = 128
 STEPS = 33
-NODES = 32 + 256
-_USUAL = np.full(256, 255, np.uint64)
-_USUAL[list(b" ,.abcdefghijklmnopqrstuvwxyz\xc3\xa9\xb3")] = np.arange(32)
+NODES = 512
+RATE = 0.02
 _HASH = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
                   0xA0761D6478BD642F, 0xE7037ED1A0B428DB], np.uint64)
 _START = (np.arange(ORDERS, dtype=np.int64) << SLOT_BITS)[:, None]
 _TO_LOWER = LOWER.tobytes()
-_HEAD = b"\n" * 4  # what comes before every text; not coded itself
+_BEFORE = 4  # words that come before every piece of text; not coded themselves
+
+
+class Code(NamedTuple):
+    """Huffman codes of words (by ascending hash; the escape comes last) and of bytes."""
+    hashes: np.ndarray
+    words: np.ndarray
+    word_bits: np.ndarray
+    bytes: np.ndarray
+    byte_bits: np.ndarray
+
+
+def _huffman(weights: Iterable[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Code of every symbol below a leading one, and its number of bits."""
+    heap = [(int(weight), symbol) for symbol, weight in enumerate(weights)]
+    symbols = len(heap)
+    above = [0] * (2 * symbols - 1)
+    heapq.heapify(heap)
+    for joint in range(symbols, 2 * symbols - 1):
+        zero = heapq.heappop(heap)
+        one = heapq.heapreplace(heap, (zero[0] + heap[0][0], joint))
+        above[zero[1]], above[one[1]] = joint * 2, joint * 2 + 1
+    codes, bits = [1] * len(above), [0] * len(above)
+    for node in range(len(above) - 2, -1, -1):
+        codes[node] = codes[above[node] // 2] * 2 + above[node] % 2
+        bits[node] = bits[above[node] // 2] + 1
+    return np.array(codes[:symbols], np.int64), np.array(bits[:symbols], np.int64)
+
+
+def new_code(hashes: np.ndarray, times: np.ndarray, others: int, letters: np.ndarray) -> Code:
+    """Code for words by hash and occurrences, ``others`` occurrences of all other words, and their bytes."""
+    order = np.argsort(hashes)
+    return Code(hashes[order], *_huffman([*times[order].tolist(), others + 1]), *_huffman((letters + 1).tolist()))
+
+
+SPELLED = new_code(np.zeros(0, np.uint64), np.zeros(0, np.int64), 0, np.zeros(256, np.int64))
 
 
 class Mixer(NamedTuple):
@@ -55,54 +95,97 @@ class Mixer(NamedTuple):
 
 def new_mixer() -> Mixer:
     odds = (np.arange(STEPS) - STEPS // 2) / 2
-    return Mixer(np.full((GATES, ORDERS), 0.2, np.float32), np.tile(1 / (1 + np.exp(-odds)), (NODES, 1)).astype(np.float32))
+    return Mixer(np.full((GATES, ORDERS), 0.3, np.float32), np.tile(1 / (1 + np.exp(-odds)), (NODES, 1)).astype(np.float32))
+
 
+def _pieces(texts: list[bytes]) -> Iterator[tuple[list[bytes], list[int]]]:
+    """Words of many texts, each closed by a space or, at the end, a line feed; and whose they are.
 
-def _coded(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All bytes to code, the text each belongs to, and its hashed contexts (one row per predictor)."""
-    lines = [_HEAD + b" ".join([*text.translate(_TO_LOWER).split(), b"\n"]) for text in texts]
+    A long text makes several pieces. Each starts with the last words of the one before it.
+    """
+    lines, owners, held = [], [], 0
+    for owner, text in enumerate(texts):
+        words = [*[b"\n"] * _BEFORE, *(text.translate(_TO_LOWER).split())]
+        for first in range(_BEFORE, len(words) + 1, PIECE_WORDS):
+            before, own = words[first - _BEFORE:first], words[first:first + PIECE_WORDS]
+            head = b"".join(word if word == b"\n" else word + b" " for word in before)
+            last = first + PIECE_WORDS > len(words)
+            lines.append(head + b" ".join([*own, b"\n" if last else b""]))
+            owners.append(owner)
+            held += len(own) + 1
+            if held >= PIECE_WORDS:
+                yield lines, owners
+                lines, owners, held = [], [], 0
+    if lines:
+        yield lines, owners
+
+
+def _coded(lines: list[bytes], code: Code):
+    """Symbols to code, first words and then bytes: their line, code, bits and hashed contexts (one row per predictor)."""
     data = np.frombuffer(b"".join(lines), np.uint8)
-    sizes = np.array([len(line) for line in lines])
-    owner = np.repeat(np.arange(len(lines)), sizes)
-    coded = np.flatnonzero(np.arange(len(data)) - (np.cumsum(sizes) - sizes)[owner] >= len(_HEAD))
     wide = data.astype(np.uint64)
-    recent = np.zeros(len(data), np.uint64)
-    for back in range(1, 5):
-        recent[back:] |= wide[:-back] << np.uint64(8 * (back - 1))
-    # A word begins after every space or line feed and includes the one that closes it.
-    begins = np.r_[True, ((data == 32) | (data == 10))[:-1]]
-    heads, word = np.flatnonzero(begins), np.cumsum(begins) - 1
+    closes = np.flatnonzero((data == 32) | (data == 10))
+    heads = np.r_[0, closes[:-1] + 1]
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((wide + np.uint64(1)) * _power_table(_BASE, len(data) + 1)[:len(data)], out=sums[1:])
     scale = _power_table(_BASE_INVERSE, len(data) + 1)[heads]
-    whole = mix((sums[np.append(heads[1:], len(data))] - sums[heads]) * scale)
-    before = np.r_[np.zeros(1, np.uint64), whole[:-1]]
-    recent, word = recent[coded], word[coded]
-    so_far = (sums[coded] - sums[heads[word]]) * scale[word]
-    contexts = np.empty((ORDERS, len(coded)), np.int64)
-    for k, context in enumerate([*(recent & np.uint64((1 << 8 * n) - 1) for n in range(1, 5)), so_far, so_far + before[word]]):
-        contexts[k] = mix(context + _HASH[k]) >> np.uint64(64 - SLOT_BITS)
-    return data[coded], owner[coded], contexts
-
-
-def _decisions(data: np.ndarray, contexts: np.ndarray):
-    """Binary decisions of many bytes at once: their positions, slots of all predictors, node, bit.
-
-    A context and a node together name a slot; the nodes of one context lie close together.
+    word = mix((sums[closes] - sums[heads]) * scale)
+    ends = np.cumsum([len(line) for line in lines])
+    line = np.searchsorted(ends, heads, side="right")
+    first = np.searchsorted(line, np.arange(len(lines)))
+
+    at = np.searchsorted(code.hashes, word)
+    at[np.r_[code.hashes, np.uint64(0)][at] != word] = len(code.hashes)
+    own = np.flatnonzero(np.arange(len(word)) - first[line] >= _BEFORE)
+    one, two, three = (word[own - back] for back in (1, 2, 3))
+    pair = mix(one + two * _HASH[0])
+    yield line[own], code.words[at[own]], code.word_bits[at[own]], _slots(
+        [np.zeros(len(own), np.uint64), one, pair, pair + three * _HASH[1], two, two + three * _HASH[2]])
+
+    spelled = own[at[own] == len(code.hashes)]
+    if len(spelled):
+        sizes = closes[spelled] + 1 - heads[spelled]
+        word_of = np.repeat(spelled, sizes)
+        spot = np.arange(len(word_of)) + np.repeat(heads[spelled] - np.cumsum(sizes) + sizes, sizes)
+        recent = np.zeros(len(spot), np.uint64)
+        contexts = []
+        for back in range(1, _BEFORE + 1):
+            recent |= wide[spot - back] << np.uint64(8 * (back - 1))
+            contexts.append(recent.copy())
+        so_far = (sums[spot] - sums[heads[word_of]]) * scale[word_of]
+        yield line[word_of], code.bytes[data[spot]], code.byte_bits[data[spot]], _slots(
+            [contexts[0], contexts[1], contexts[2], contexts[3], so_far, so_far + word[word_of - 1]], spelled=True)
+
+
+def _slots(contexts: list[np.ndarray], spelled: bool = False) -> np.ndarray:
+    out = np.empty((ORDERS, len(contexts[0])), np.int64)
+    for k, context in enumerate(contexts):
+        out[k] = mix(context * np.uint64(2) + _HASH[k] + np.uint64(spelled)) >> np.uint64(64 - SLOT_BITS)
+    return out & -8
+
+
+def _decisions(texts: list[bytes], code: Code):
+    """Binary decisions of many symbols at once: their texts, slots of all predictors, node, bit.
+
+    A context and a node of the Huffman tree together name a slot.
     """
-    for first in range(0, len(data), STEP_BYTES):
-        byte, own = data[first:first + STEP_BYTES], contexts[:, first:first + STEP_BYTES]
-        code = _USUAL[byte].astype(np.int64)
-        rare = code == 255
-        yield np.arange(first, first + len(byte)), own + _START, np.zeros(len(byte), np.int64), rare.astype(np.int64)
-        for some, symbol, width, base in ((np.flatnonzero(~rare), code, 5, 0), (np.flatnonzero(rare), byte.astype(np.int64), 8, 32)):
-            if len(some) == 0:
-                continue
-            these, symbol, node = own[:, some], symbol[some], np.ones(len(some), np.int64)
-            for shift in range(width - 1, -1, -1):
-                bit = (symbol >> shift) & 1
-                yield some + first, (these ^ (node + base)) + _START, node + base, bit
-                node = node << 1 | bit
+    for lines, owners in _pieces(texts):
+        owners = np.array(owners)
+        for spelled, (line, codes, bits, contexts) in enumerate(_coded(lines, code)):
+            for first in range(0, len(codes), STEP):
+                # Longest codes first, so those that still have bits left come first at every depth.
+                order = np.argsort(-bits[first:first + STEP], kind="stable") + first
+                owner, path, left, own = owners[line[order]], codes[order], bits[order], contexts[:, order]
+                for depth in range(left[0]):
+                    some = np.searchsorted(-left, -depth)
+                    rest = left[:some] - depth
+                    node = path[:some] >> rest
+                    # Three decisions in a row lie side by side, so memory is fetched once for them.
+                    deep = depth % 3
+                    place = ((node >> deep).view(np.uint64) * _HASH[0] >> np.uint64(64 - SLOT_BITS)).view(np.int64)
+                    place = place & -8 | node & (1 << deep) - 1 | 1 << deep
+                    yield (owner[:some], (own[:, :some] ^ place) + _START, np.minimum(node, 255) + 256 * spelled,
+                           (path[:some] >> (rest - 1)) & 1)
 
 
 def _evidence(counts: np.ndarray) -> np.ndarray:
@@ -118,7 +201,7 @@ def _seen(counts: np.ndarray) -> np.ndarray:
 
 def _mixed(mixer: Mixer, inputs: np.ndarray, seen: np.ndarray, node: np.ndarray):
     """Gate, cell of the refinement table, and the mixed and refined probability that the next bit is one."""
-    gate = seen[-1].astype(np.int64) * 8 + seen[-2]
+    gate = seen[1].astype(np.int64) * 8 + seen[0] + (node >> 8) * 64
     odds = mixer.weights[:, 0].take(gate) * inputs[0]
     for k in range(1, ORDERS):
         odds += mixer.weights[:, k].take(gate) * inputs[k]
@@ -128,40 +211,40 @@ def _mixed(mixer: Mixer, inputs: np.ndarray, seen: np.ndarray, node: np.ndarray)
     return gate, cell, plain, np.clip((plain + mixer.refined.take(cell)) / 2, 1e-7, 1 - 1e-7)
 
 
-def log_probabilities(texts: list[bytes], counts: np.ndarray, mixer: Mixer) -> np.ndarray:
+def log_probabilities(texts: list[bytes], counts: np.ndarray, mixer: Mixer, code: Code = SPELLED) -> np.ndarray:
     """Base-10 logarithm of each text's probability."""
-    return _scores(texts, _evidence(counts), _seen(counts), mixer)
+    return _scores(texts, _evidence(counts), _seen(counts), mixer, code)
 
 
-def _scores(texts: list[bytes], evidence: np.ndarray, seen: np.ndarray, mixer: Mixer) -> np.ndarray:
-    data, owner, contexts = _coded(texts)
-    out = np.zeros(len(data))
-    for at, slots, node, bit in _decisions(data, contexts):
-        one = _mixed(mixer, evidence.take(slots), seen.take(slots[-2:]), node)[-1]
-        out[at] += np.log10(np.where(bit == 1, one, 1 - one))
-    return np.bincount(owner, out, len(texts))
+def _scores(texts: list[bytes], evidence: np.ndarray, seen: np.ndarray, mixer: Mixer, code: Code) -> np.ndarray:
+    out = np.zeros(len(texts))
+    for owner, slots, node, bit in _decisions(texts, code):
+        one = _mixed(mixer, evidence.take(slots), seen.take(slots[1:3]), node)[-1]
+        out += np.bincount(owner, np.log10(np.where(bit == 1, one, 1 - one)), len(texts))
+    return out
 
 
-def train(mixer: Mixer, texts: list[bytes], counts: np.ndarray) -> None:
+def train(mixer: Mixer, texts: list[bytes], counts: np.ndarray, code: Code = SPELLED) -> None:
     """One online pass: every bit is predicted from the text before, then learned.
 
     Counts grow by what came, weights and refinement move towards it.
     """
-    data, _, contexts = _coded(texts)
     pairs = counts.reshape(-1).view(np.float64)  # zeros and ones of a slot move together
-    for _, slots, node, bit in _decisions(data, contexts):
+    for _, slots, node, bit in _decisions(texts, code):
         found = pairs.take(slots).view(np.float32).reshape(*slots.shape, 2)
         inputs = _evidence(found)
-        gate, cell, plain, _ = _mixed(mixer, inputs, _seen(found[-2:]), node)
+        gate, cell, plain, _ = _mixed(mixer, inputs, _seen(found[1:3]), node)
         np.add.at(counts.reshape(-1), (slots * 2 + bit).ravel(), np.float32(1))
         total = np.bincount(gate, minlength=GATES) + 1e-9
         pull = bit - plain
         for k in range(ORDERS):
-            mixer.weights[:, k] += 0.04 * np.bincount(gate, pull * inputs[k], GATES) / total
-        times = np.bincount(cell, minlength=NODES * STEPS).reshape(NODES, STEPS)
-        came = np.bincount(cell, bit, NODES * STEPS).reshape(NODES, STEPS)
-        some = times > 0
-        mixer.refined[some] += 0.04 * (came[some] / times[some] - mixer.refined[some])
+            mixer.weights[:, k] += RATE * np.bincount(gate, pull * inputs[k], GATES) / total
+        low, high = node.min(), node.max() + 1
+        cell -= low * STEPS
+        times = np.bincount(cell, minlength=(high - low) * STEPS).reshape(-1, STEPS)
+        came = np.bincount(cell, bit, (high - low) * STEPS).reshape(-1, STEPS)
+        refined = mixer.refined[low:high]
+        refined += RATE * (came - times * refined) / np.maximum(times, 1)
 
 
 def held_out(folds: int = 10) -> Column:
@@ -195,12 +278,23 @@ def _encoded(part: pa.RecordBatch) -> list[bytes]:
     return [(text or "").encode() for text in part["text"].to_pylist()]
 
 
-def _learn(batches):
+def _letters(batches):
+    """How often each byte occurs in the learned words, the closing space included."""
+    times = np.zeros(256)
+    for batch in batches:
+        data, offsets = text_bytes(batch["word"])
+        learned = batch["learned"].to_numpy()
+        times += np.bincount(data, np.repeat(learned, np.diff(offsets)), 256)
+        times[32] += learned.sum()
+    yield pa.RecordBatch.from_arrays([pa.array(range(256), pa.int32()), pa.array(times.astype(np.int64))], names=["letter", "times"])
+
+
+def _learn(code, batches):
     """A task's own model of its texts: bit counts in blocks of slots, then the mixer."""
     counts, mixer, seen = np.zeros((ORDERS << SLOT_BITS, 2), np.float32), new_mixer(), 0
     for batch in batches:
         for part in text_slices(batch, "text", PART_BYTES):
-            train(mixer, _encoded(part), counts)
+            train(mixer, _encoded(part), counts, code.value)
             seen += part.num_rows
     if seen:
         packed = [to_planes(block) for block in counts.reshape(-1, BLOCK)]
@@ -220,11 +314,11 @@ def _add_blocks(table: pa.Table) -> pa.Table:
     return pa.table({"block": table["block"][:1], "counts": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
 
 
-def _fit(docs: DataFrame):
+def _fit(docs: DataFrame, code):
     """What all bit counts say, as a broadcast, and the mixer, both of fixed size. Each task
     learns from its own texts; the counts of all tasks are added up and their mixers averaged."""
     counts, mixer = np.zeros((ORDERS << SLOT_BITS) * 2, np.float32), new_mixer()
-    for row in docs.select("text").mapInArrow(_learn, "block int, counts binary").groupBy("block").applyInArrow(
+    for row in docs.select("text").mapInArrow(partial(_learn, code), "block int, counts binary").groupBy("block").applyInArrow(
             _add_blocks, "block int, counts binary").collect():
         values = np.frombuffer(row.counts, np.float32)
         if row.block == MIXER_BLOCK:
@@ -259,8 +353,6 @@ def score_texts(docs: DataFrame, apart: Column) -> DataFrame:
     n, v, all_ = (x or 0 for x in vocabulary.agg(
         F.sum("learned"), F.count_if(F.col("learned") > 0), F.sum("total")).first())
 
-    evidence, mixer = _fit(docs.where("not held_out"))
-
     def rate(batches):
         for batch in batches:
             learned = batch["learned"].to_numpy()
@@ -270,12 +362,20 @@ def score_texts(docs: DataFrame, apart: Column) -> DataFrame:
             hashes[[i for i, word in enumerate(words) if word]] = Words(batch["word"]).hashes
             yield pa.RecordBatch.from_arrays(
                 [pa.array(hashes.view(np.int64)), pa.array((learned > 0).astype(np.int64)), batch["total"],
-                 pa.array(np.log10((learned + 0.1) / (n + 0.1 * (v + 1))))],
-                names=["hash", "known", "total", "base"])
+                 pa.array(np.log10((learned + 0.1) / (n + 0.1 * (v + 1)))), batch["learned"]],
+                names=["hash", "known", "total", "base", "learned"])
 
     place = new_workspace(spark, "word-scores")
-    vocabulary.mapInArrow(rate, "hash long, known long, total long, base double").write.parquet(place)
+    vocabulary.mapInArrow(rate, "hash long, known long, total long, base double, learned long").write.parquet(place)
     scored = spark.read.parquet(place)
+    coded = scored.where((F.col("learned") > 0) & (F.col("learned") * CODED_SHARE >= n)).select("hash", "learned").toArrow()
+    times, letters = coded["learned"].to_numpy(), np.zeros(256, np.int64)
+    for letter in (vocabulary.where(F.col("learned") * CODED_SHARE < n).mapInArrow(_letters, "letter int, times long")
+                   .groupBy("letter").agg(F.sum("times").alias("times")).collect()):
+        letters[letter.letter] = letter.times
+    code = spark.sparkContext.broadcast(new_code(coded["hash"].to_numpy().view(np.uint64), times, n - int(times.sum()), letters))
+    evidence, mixer = _fit(docs.where("not held_out"), code)
+
     # At most FREQUENT words can each hold that share of all tokens.
     often = F.col("total") * FREQUENT >= all_
     top = scored.where(often | (F.col("hash") == 0)).toArrow()
@@ -283,7 +383,7 @@ def score_texts(docs: DataFrame, apart: Column) -> DataFrame:
     table = spark.sparkContext.broadcast([top[c].to_numpy()[order] for c in ("hash", "known", "base")])
 
     parts = "row long, doc_id long, held_out boolean, tokens long, known long, base double, score double, hash long"
-    rows = docs.mapInArrow(partial(_partial_scores, table, evidence, mixer), parts)
+    rows = docs.mapInArrow(partial(_partial_scores, table, evidence, mixer, code), parts)
     rest = scored.where(~often).select(F.col("hash").alias("word"), F.col("known").alias("k"), F.col("base").alias("b"))
     total = lambda own, joined: F.sum(F.when(F.col("tokens").isNull(), F.col(joined)).otherwise(F.col(own)))
     return (rows.join(rest, F.col("hash") == F.col("word"), "left").groupBy("row")
@@ -292,7 +392,7 @@ def score_texts(docs: DataFrame, apart: Column) -> DataFrame:
                  total("base", "b").alias("base_score"), F.max("score").alias("score")).drop("row"))
 
 
-def _partial_scores(table, evidence, mixer, batches):
+def _partial_scores(table, evidence, mixer, code, batches):
     """One row per text with its score and the sums over its frequent words, and one per remaining word."""
     from pyspark import TaskContext
 
@@ -311,7 +411,7 @@ def _partial_scores(table, evidence, mixer, batches):
             yield pa.RecordBatch.from_arrays(
                 [pa.array(numbers), part["doc_id"], part["held_out"], pa.array(words.counts + 1),
                  pa.array(total(known).astype(np.int64)), pa.array(total(base)),
-                 pa.array(_scores(_encoded(part), *evidence.value, mixer)),
+                 pa.array(_scores(_encoded(part), *evidence.value, mixer, code.value)),
                  pa.array(numbers)], names=names)
             rare = np.flatnonzero(~often)
             none = lambda kind: pa.nulls(len(rare), kind)
