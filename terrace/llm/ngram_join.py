@@ -248,7 +248,7 @@ def _crowds(held: DataFrame) -> tuple[DataFrame, DataFrame]:
     placed = seats.join(groups, "node")
     dense = (placed.groupBy("group").agg(F.sum("n").alias("meetings"))
              .join(groups.groupBy("group").agg(F.count(F.lit(1)).alias("classes")), "group")
-             .where(f"meetings * {CROWDED} >= classes * classes").select("group"))
+             .where(f"meetings * {CROWDED} >= classes * classes").select("group").hint("rebalance"))
     placed = _stored(placed.join(dense, "group").select("token", "class", "group"), "crowds")
     return placed.select("class", "group").distinct(), placed.select("token").distinct()
 
