@@ -5,9 +5,13 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from terrace.llm.context_mixing import ORDERS, SLOT_BITS, held_out, log_probabilities, new_mixer, score_texts, train
+from terrace.llm import context_mixing
+from terrace.llm.arrays import Words
+from terrace.llm.context_mixing import (ORDERS, SLOT_BITS, held_out, log_probabilities, new_code, new_mixer, score_texts,
+                                        train)
 
 
 def test_plain_score_and_counts(documents):
@@ -52,3 +56,27 @@ def test_word_order_changes_the_score(documents):
     rows += [(900, "red fox deep river old house"), (901, "red river deep house old fox")]
     score = {r.doc_id: r.score for r in score_texts(documents(rows), F.col("doc_id") >= 900).collect()}
     assert score[900] > score[901] + 1
+
+
+def test_codes_of_frequent_words_are_short_and_complete():
+    rng = np.random.default_rng(3)
+    times = np.sort(rng.integers(1, 10_000, 500))
+    code = new_code(np.arange(1, 501, dtype=np.uint64), times, 40, np.zeros(256, np.int64))
+    for codes, bits in ((code.words, code.word_bits), (code.bytes, code.byte_bits)):
+        assert math.isclose((0.5 ** bits).sum(), 1) and len(set(codes.tolist())) == len(codes)
+        assert all(value.bit_length() == width + 1 for value, width in zip(codes.tolist(), bits.tolist()))
+    assert (np.diff(code.word_bits[:-1]) <= 0).all()
+
+
+def test_long_texts_score_alike_in_pieces(monkeypatch):
+    rng = random.Random(6)
+    words = ["river", "stone", "é", "a", "lamp", "under"]
+    made = lambda n: " ".join(rng.choice(words) for _ in range(n)).encode()
+    texts = [made(40), b"", made(1), b" \n", made(333), "Ünseen  words".encode()]
+    known = Words(pa.array(words[:4])).hashes
+    code = new_code(np.append(known, np.uint64(0)), np.array([9, 8, 7, 6, 5]), 12, np.ones(256, np.int64))
+    counts, mixer = np.zeros((ORDERS << SLOT_BITS, 2), np.float32), new_mixer()
+    train(mixer, texts, counts, code)
+    whole = log_probabilities(texts, counts, mixer, code)
+    monkeypatch.setattr(context_mixing, "PIECE_WORDS", 5)
+    assert np.allclose(log_probabilities(texts, counts, mixer, code), whole) and (whole < 0).all()
