@@ -2,8 +2,9 @@
 
 Vectors are packed into tiles, a few thousand per row. Every query tile meets every candidate
 tile in one matrix product, which keeps only the best candidates of each query; those short
-lists are merged in a tree. Query tiles are copied to a grid of candidate groups, so both
-sides are spread over the cluster and neither is broadcast.
+lists are merged in a tree. Tiles are copied to a grid of query bands and candidate groups, so
+both sides are spread over the cluster and neither is broadcast. A band has few query tiles, so
+a task never holds all queries.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from terrace.session import new_workspace, ship_package
 
 TILE = 4096
 MERGE = 16
+BAND = 32
 _TILES = "dimension int, tile long, ids binary, vectors binary"
 _LISTS = "query_id long, part long, vec_id long, score long"
 
@@ -61,16 +63,20 @@ def _best_of_tiles(k: int):
                 order = np.argsort(ids, kind="stable")
                 ids, shard = ids[order], shard[order]
                 scores = _products(queries, shard) if queries.shape[1] else np.zeros((len(query_ids), len(ids)), np.int64)
-                for query, line in zip(query_ids.tolist(), scores):
+                found = []
+                for line, query in zip(scores, query_ids):
                     at = np.flatnonzero(ids != query)
                     if len(at) > k:
                         # Everything above the k-th score, then the smallest ids that tie with it.
                         least = np.partition(line[at], len(at) - k)[len(at) - k]
                         above = at[line[at] > least]
                         at = np.append(above, at[line[at] == least][:k - len(above)])
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(at), query)), pa.array(np.full(len(at), row["tile"])),
-                         pa.array(ids[at]), pa.array(line[at])], names=["query_id", "part", "vec_id", "score"])
+                    found.append(at)
+                sizes, at = [len(f) for f in found], np.concatenate(found)
+                asked = np.repeat(np.arange(len(query_ids)), sizes)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(query_ids[asked]), pa.array(np.full(len(at), row["tile"])),
+                     pa.array(ids[at]), pa.array(scores[asked, at])], names=["query_id", "part", "vec_id", "score"])
     return run
 
 
@@ -98,10 +104,14 @@ def search_nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataF
     shards = tiles(vectors, "vector-tiles")
     asked = tiles(queries.dropDuplicates(["vec_id"]), "query-tiles")
     groups = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    bands = 1 + (asked.agg(F.sum(F.length("ids"))).first()[0] or 0) // (8 * TILE * BAND)
+    dealt = lambda parts: F.pmod(F.xxhash64("tile"), F.lit(parts)).cast("int")
+    every = lambda parts: F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
     grid = asked.select("dimension", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"),
-                        F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"))
-    lists = (shards.withColumn("group", F.pmod(F.xxhash64("tile"), F.lit(groups)).cast("int"))
-             .join(grid, ["dimension", "group"]).select("query_ids", "queries", "tile", "ids", "vectors")
+                        dealt(bands).alias("band"), every(groups).alias("group"))
+    # The files of query tiles are small, but not their copies: a broadcast would gather all of them in one place.
+    lists = (shards.select("*", dealt(groups).alias("group"), every(bands).alias("band"))
+             .join(grid.hint("merge"), ["dimension", "group", "band"]).select("query_ids", "queries", "tile", "ids", "vectors")
              .mapInArrow(_best_of_tiles(k), _LISTS))
     count = shards.count()
     lists = lists.withColumn("part", F.pmod(F.xxhash64("part"), F.lit(max(1, count))))

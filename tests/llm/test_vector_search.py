@@ -31,3 +31,10 @@ def test_embeddings_become_whole_numbers(spark, tmp_path):
     spark.createDataFrame(rows, "vec_id long, embedding array<float>").write.parquet(f"{tmp_path}/embeddings.parquet")
     got = nearest_embeddings(spark, str(tmp_path)).collect()
     assert [tuple(r) for r in got] == [(0, 1, 1, 512 * 256 - 2 * 1024)]
+
+
+def test_copies_of_queries_are_not_gathered_for_a_broadcast(spark):
+    rows = spark.range(400).selectExpr("id as vec_id", "array(id % 7, id % 11) as vector")
+    found = search_nearest(rows, rows.where("vec_id % 100 = 0"), 3)
+    assert found.count() == 12
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
