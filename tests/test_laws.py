@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from oracle_support import duckdb_result
+from terrace.layout import SourceTables
 from terrace.plans import graphs, learning, people, quality
 
 CUR = """
@@ -112,6 +113,21 @@ def test_identity_components_match_union_find(spark, sf):
     assert got == expected
 
 
+def test_only_shared_persons_orders_and_reviews_link_customers(spark, tmp_path):
+    """Made-up loads: a and b are one person, c and d share a review, e to h stand alone."""
+    tables = {
+        "customer_loads": ("customer_id string, customer_unique_id string", [(c, "ab" if c in "ab" else c) for c in "abcdefgh"] * 2),
+        "order_loads": ("order_id string, customer_id string", [(f"o{c}", c) for c in "abcdefgh"]),
+        "review_loads": ("review_id string, order_id string", [("r", "oc"), ("r", "od"), ("s", "oe"), ("s", "oe")]),
+    }
+    for name, (schema, rows) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    links = graphs.customer_links(SourceTables(spark, str(tmp_path))).distinct().collect()
+    assert {frozenset(r) for r in links} == {frozenset(p) for p in (("c:a", "c:b"), ("o:oc", "o:od"), ("c:c", "o:oc"), ("c:d", "o:od"))}
+    got = {tuple(r) for r in graphs.customer_identity_components(spark, str(tmp_path)).collect()}
+    assert got == {("a", "a", 2), ("b", "a", 2), ("c", "c", 2), ("d", "c", 2)} | {(c, c, 1) for c in "efgh"}
+
+
 def _auc(labels, scores):
     pairs = sorted(zip(scores, labels))
     ranks, i = {}, 0
