@@ -7,13 +7,11 @@ stopped and returns the result over all files so far; without them each call sta
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from terrace.functions.columns import normalized_status, whole_days
-from terrace.session import new_workspace, ship_package
+from terrace.session import new_workspace
 from terrace.streaming.runner import money, run_append_stream, run_update_stream, stream_table
 
 STAMP = "row_ingestion_timestamp"
@@ -89,31 +87,16 @@ def order_line_join(spark: SparkSession, source_dir: str, window_days: int = 3,
                                            "product_id", "price", "line_loaded_at"), out, checkpoint)
 
 
-CHANGE_SCHEMA = ("order_id STRING, row_ingestion_timestamp TIMESTAMP, old_status STRING, new_status STRING, "
-                 "withdrawn BOOLEAN")
-STATUS_STATE = "stamps ARRAY<BIGINT>, statuses ARRAY<STRING>"
-
-
-def _changes(loads: dict[int, str | None]) -> dict[int, tuple]:
-    """Old and new status at each stamp where the status differs from that of the load before."""
-    stamps = sorted(loads)
-    return {b: (loads[a], loads[b]) for a, b in zip(stamps, stamps[1:]) if loads[a] != loads[b]}
-
-
-def _status_changes(key, batches, state):
-    """Add new loads to those known of an order and emit what that changes about its events."""
-    loads = dict(zip(*state.get)) if state.exists else {}
-    before = _changes(loads)
-    for frame in batches:
-        stamps = frame[STAMP].to_numpy().astype("datetime64[us]").astype("int64").tolist()
-        loads.update((stamp, None if pd.isna(status) else status) for stamp, status in zip(stamps, frame["status"]))
-    after = _changes(loads)
-    state.update((list(loads), list(loads.values())))
-    changed = [stamp for stamp in sorted(before.keys() | after.keys()) if before.get(stamp) != after.get(stamp)]
-    rows = [(key[0], stamp, *after.get(stamp, (None, None)), stamp not in after) for stamp in changed]
-    frame = pd.DataFrame(rows, columns=["order_id", STAMP, "old_status", "new_status", "withdrawn"])
-    frame[STAMP] = pd.to_datetime(frame[STAMP], unit="us")
-    yield frame
+def _status_events(loads: DataFrame) -> DataFrame:
+    """``order_id`` and ``loads`` (stamp, status; any order) -> ``order_id`` and its ``events``."""
+    at = lambda column, i: F.get(F.col(column), i)
+    # One status per stamp, should copies of a load disagree.
+    ordered = loads.select("order_id", F.sort_array("loads").alias("sorted")).select("order_id", F.filter(
+        "sorted", lambda x, i: (i == F.size("sorted") - 1) | ~x["stamp"].eqNullSafe(at("sorted", i + 1)["stamp"])).alias("loads"))
+    events = F.transform("loads", lambda x, i: F.struct(
+        x["stamp"].alias(STAMP), at("loads", i - 1)["status"].alias("old_status"), x["status"].alias("new_status")))
+    return ordered.select("order_id", F.slice(events, 2, F.greatest(F.size("loads") - 1, F.lit(0))).alias("events")).select(
+        "order_id", F.filter("events", lambda e: ~e["old_status"].eqNullSafe(e["new_status"])).alias("events"))
 
 
 def order_status_changes(spark: SparkSession, source_dir: str, max_files: int | None = None,
@@ -121,15 +104,15 @@ def order_status_changes(spark: SparkSession, source_dir: str, max_files: int |
     """An event whenever an order's normalized status differs from its previous load's.
 
     The stream's state holds the loads of each order, so they may arrive in any order and in any
-    batches. A load that arrives after a later one corrects the events around it: they are emitted
-    again with other statuses, or as ``withdrawn``. Returns the events that hold in the end.
+    batches. Every new load emits all events of its order anew, which corrects or withdraws those
+    that an earlier batch got from fewer loads. Returns the events that hold in the end.
     """
-    ship_package(spark)
-    orders = stream_table(spark, source_dir, "order_loads", max_files).select(
-        "order_id", STAMP, normalized_status("order_status").alias("status"))
-    events = orders.groupBy("order_id").applyInPandasWithState(
-        _status_changes, CHANGE_SCHEMA, STATUS_STATE, "update", GroupStateTimeout.NoTimeout)
-    return run_update_stream(events, ["order_id", STAMP], out, checkpoint).where("not withdrawn").drop("withdrawn")
+    orders = stream_table(spark, source_dir, "order_loads", max_files)
+    loads = orders.groupBy("order_id").agg(F.collect_set(F.struct(
+        F.col(STAMP).alias("stamp"), normalized_status("order_status").alias("status"))).alias("loads"))
+    # An order with a single load has no events, and had none before.
+    events = _status_events(loads.where(F.size("loads") > 1))
+    return run_update_stream(events, ["order_id"], out, checkpoint).select("order_id", F.inline("events"))
 
 
 def late_order_alerts(spark: SparkSession, source_dir: str, days: int = 30,

@@ -167,6 +167,19 @@ def test_an_event_is_withdrawn_when_the_change_proves_older(spark):
     assert seen == [[], [(3, "created", "shipped")], [(2, "created", "shipped")]]
 
 
+def test_status_changes_need_no_python_call_per_order(spark, monkeypatch):
+    """Made-up loads: one order changes, one is sent again, one has a single load."""
+    source, plans = new_workspace(spark, "source"), []
+    rows = [("a", None, 1), ("a", "Sent ", 2), ("b", "sent", 1), ("b", " SENT", 2), ("b", "sent", 2), ("c", "sent", 1)]
+    spark.createDataFrame([(o, s, datetime(2024, 1, d, tzinfo=timezone.utc)) for o, s, d in rows],
+                          "order_id STRING, order_status STRING, row_ingestion_timestamp TIMESTAMP").write.parquet(f"{source}/order_loads.parquet")
+    run = jobs.run_update_stream
+    monkeypatch.setattr(jobs, "run_update_stream", lambda df, *rest: plans.append(df._jdf.queryExecution().analyzed().toString()) or run(df, *rest))
+    found = jobs.order_status_changes(spark, source).selectExpr("order_id", "day(row_ingestion_timestamp)", "old_status", "new_status")
+    assert [tuple(r) for r in found.collect()] == [("a", 2, None, "sent")]
+    assert "Pandas" not in plans[0]
+
+
 def test_keys_are_emitted_once_though_loads_keep_coming(spark, odd):
     folder, out, checkpoint = _in_shuffled_parts(spark, odd, "order_item_loads"), new_workspace(spark, "out"), new_workspace(spark, "ckpt")
     keys = ["order_id", "order_item_id"]
