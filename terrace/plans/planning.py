@@ -14,6 +14,7 @@ from terrace.sinks.writers import stored
 FORECAST_FROM = datetime(2024, 9, 30, tzinfo=timezone.utc)
 RECOMMEND_FROM = datetime(2024, 10, 1, tzinfo=timezone.utc)
 WEEKS = 13
+POPULAR = 10_000
 
 
 def _weeks_before(sold_at: str, as_of: datetime) -> Column:
@@ -60,31 +61,35 @@ def product_recommendations(spark: SparkSession, source_dir: str, as_of: datetim
     people = orders.join(current.customers.select("customer_id", F.col("customer_unique_id").alias("person")), "customer_id")
     bought = stored(current.lines.select("order_id", "product_id", "seller_id").join(people, "order_id")
                     .select("person", "product_id", "seller_id").distinct(), "purchases")
-    pairs = bought.select("person", "product_id").distinct()
-    buyers = stored(pairs.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers")), "product-buyers")
-    best = [F.desc("buyers"), "product_id"]
-    overall = _ranked_in_parts(buyers, best)
-    by_seller = bought.select("seller_id", "product_id").distinct().join(buyers, "product_id").withColumn(
-        "place", F.row_number().over(Window.partitionBy("seller_id").orderBy(*best)))
-
+    buyers = stored(bought.select("person", "product_id").distinct().groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers")),
+                    "product-buyers")
+    overall = stored(_ranked_in_parts(buyers, [F.desc("buyers"), "product_id"]), "product-places")
+    # From here on a product is its place among all, so that lists of products stay small.
+    placed = stored(bought.join(overall.select("product_id", "place"), "product_id").select("person", "seller_id", "place"),
+                    "placed-purchases")
+    offers = placed.groupBy("seller_id").agg(F.sort_array(F.collect_set("place")).alias("offers"))
     # Who has bought n products finds enough new ones among the best size + n.
-    places = F.explode(F.sequence(F.lit(1), F.count(F.lit(1)).cast("int") + size)).alias("place")
-    wanted = pairs.groupBy("person").agg(places).join(overall, "place")
-    of_sellers = bought.groupBy("person", "seller_id").agg(places).join(by_seller, ["seller_id", "place"])
-    columns = ["person", "product_id", "buyers"]
-    open_ = wanted.select(*columns, F.lit(False).alias("known")).union(of_sellers.select(*columns, F.lit(True)).distinct()).join(
-        pairs, ["person", "product_id"], "left_anti")
-    nth = F.row_number().over(Window.partitionBy("person", "known").orderBy(*best))
+    baskets = (placed.groupBy("person", "seller_id").agg(F.collect_set("place").alias("had")).join(offers, "seller_id")
+               .select("person", "had", F.slice("offers", 1, F.size("had") + size).alias("near"))
+               .groupBy("person").agg(F.array_distinct(F.flatten(F.collect_list("had"))).alias("had"),
+                                      F.flatten(F.collect_list("near")).alias("near")))
+    best = F.sequence(F.lit(1), F.least(F.size("had") + size, F.lit(buyers.count())))
+    fresh = baskets.select("person", F.slice(F.array_except(best, "had"), 1, size).alias("best"),
+                           F.slice(F.sort_array(F.array_except("near", "had")), 1, size).alias("known"))
     first = size - from_sellers
     # Places 1 to 7 go to the best overall, 8 to 10 to the sellers', and what is left follows.
-    slot = (F.when(F.col("known"), F.when(nth <= from_sellers, first + nth).otherwise(2 * size + 2 * nth))
-            .otherwise(F.when(nth <= first, nth).otherwise(2 * size + 2 * nth - 1)))
-    chosen = open_.withColumn("slot", slot).groupBy(*columns).agg(F.min("slot").alias("slot")).withColumn(
-        "taken", F.row_number().over(Window.partitionBy("person").orderBy("slot", "product_id"))).where(F.col("taken") <= size)
-    persons = pairs.select("person").distinct().count()
-    return chosen.select(
-        F.col("person").alias("customer_unique_id"), F.row_number().over(Window.partitionBy("person").orderBy(*best)).alias("rank"),
-        "product_id", (F.col("buyers") / persons).alias("score"))
+    slots = F.sort_array(F.concat(
+        F.transform("best", lambda p, i: F.struct(F.when(i < first, i).otherwise(2 * size + 2 * i).alias("slot"), p.alias("place"))),
+        F.transform("known", lambda p, i: F.struct(F.when(i < from_sellers, first + i).otherwise(2 * size + 2 * i + 1).alias("slot"), p.alias("place")))))
+    chosen = stored(fresh.select("person", F.sort_array(F.slice(F.array_distinct(slots["place"]), 1, size)).alias("places")), "chosen-products")
+    items = chosen.select("person", F.posexplode("places").alias("at", "place"))
+    # Most lists hold the same few products. Only the others need a shuffle to be named.
+    popular = F.col("place") <= POPULAR
+    named = items.where(popular).join(F.broadcast(overall.where(popular)), "place").unionByName(
+        items.where(~popular).join(overall.where(~popular), "place"))
+    persons = chosen.count()
+    return named.select(F.col("person").alias("customer_unique_id"), (F.col("at") + 1).alias("rank"), "product_id",
+                        (F.col("buyers") / persons).alias("score"))
 
 
 def _ranked_in_parts(buyers: DataFrame, order: list) -> DataFrame:

@@ -58,6 +58,12 @@ def test_recommendations_are_new_varied_and_hit(spark, sf):
     assert hits >= 5 * 10 / len(products) * len(wanted)
 
 
+def test_candidate_products_are_not_moved_one_by_one(spark, odd):
+    """Each person has more candidates than purchases, so these stay in one row per person."""
+    plan = product_recommendations(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(person" not in plan
+
+
 def test_nested_orders_hold_every_current_row_once(spark, odd):
     rows = {r.order_id: r for r in order_documents(spark, odd).collect()}
     orders = duckdb_result(odd, f"SELECT order_id, customer_id, order_status FROM {ORDERS}")
