@@ -13,7 +13,7 @@ from terrace.sinks.writers import stored
 
 
 def posted_texts(messages: DataFrame) -> DataFrame:
-    """Distinct texts of messages (``order_id``, ``message``), with their words and number of orders.
+    """Distinct texts of messages (``order_id``, ``message``), with their number of orders.
 
     A text is the message in lower case, in composed Unicode, cut into words (runs of letters,
     combining marks and digits) that single spaces join. Messages without words have none.
@@ -22,7 +22,7 @@ def posted_texts(messages: DataFrame) -> DataFrame:
     posted = messages.where("message is not null").select("order_id", F.array_join(words, " ").alias("text")).where("text <> ''")
     # One row per text and order first: a text may stand at very many orders.
     return posted.distinct().groupBy("text").agg(F.count("order_id").alias("orders"), F.min("order_id").alias("order")).select(
-        F.monotonically_increasing_id().alias("id"), "text", F.split("text", " ").alias("words"), "orders", "order")
+        F.monotonically_increasing_id().alias("id"), "text", "orders", "order")
 
 
 def review_text_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -38,8 +38,7 @@ def review_text_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     texts = stored(posted_texts(messages), "posted-texts")
     same = texts.where("orders > 1").select(F.col("text").alias("text_a"), F.col("text").alias("text_b"), F.lit(1.0).alias("similarity"),
                                             F.col("orders").alias("orders_a"), F.col("orders").alias("orders_b"))
-    x, y = (texts.select("id", "text", "orders", "order").toDF(s, f"text_{s}", f"orders_{s}", f"order_{s}") for s in ("a", "b"))
-    pairs = similar_pairs(texts).join(x, "a").join(y, "b").where("orders_a > 1 or orders_b > 1 or order_a <> order_b")
+    pairs = similar_pairs(texts).where("orders_a > 1 or orders_b > 1 or order_a <> order_b")
     swapped = F.col("text_a") > F.col("text_b")
     side = lambda name, other: F.when(swapped, F.col(other)).otherwise(F.col(name)).alias(name)
     return same.union(pairs.select(side("text_a", "text_b"), side("text_b", "text_a"), "similarity",

@@ -5,6 +5,7 @@ import re
 import unicodedata
 from collections import defaultdict
 
+from terrace.operators.similar import similar_pairs
 from terrace.plans.messages import review_text_duplicates
 
 
@@ -35,3 +36,15 @@ def test_equals_all_pairs_but_for_few(spark, odd):
     pairs = [p for p in wanted if p[0] != p[1]]
     assert all(a != b for a, b in missing) and len(missing) <= 0.05 * len(pairs) and len(pairs) > 20
     assert re.search("[é-ü]", "".join(a for a, _ in found))
+
+
+def test_compared_texts_travel_without_arrays_of_their_words(spark, odd):
+    plan = review_text_duplicates(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    assert "words" not in plan
+
+
+def test_bit_patterns_rule_out_no_similar_text(spark):
+    """Made-up texts of 40 numbers each; the one with k numbers changed has 40 - k of 40 + k in common with the first."""
+    texts = [(k, " ".join(str(n + 1000 * (n < k)) for n in range(40))) for k in range(9)]
+    found = {(r.id_a, r.id_b): r.similarity for r in similar_pairs(spark.createDataFrame(texts, "id long, text string")).collect()}
+    assert found == {(a, b): (40 - b + a) / (40 + b - a) for a in range(9) for b in range(a + 1, 9) if b - a <= 4}
