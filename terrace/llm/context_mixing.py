@@ -2,14 +2,17 @@
 
 A text is coded as running text, word by word, with an end after the last one. Every word that
 holds at least a millionth of the corpus has a Huffman code; any other is an escape followed by
-its bytes and a space, each with a Huffman code too. So a text takes a few binary decisions per
-word, and each is predicted. Six predictors count zeros and ones after their own context. For
+its bytes and a space, each with a Huffman code that depends on the byte before. So a text takes
+a few binary decisions per word, and each is predicted. Six predictors count zeros and ones after their own context. For
 words these are no context at all, the last one, two or three words, the word before the last,
 and the two words before the last. For bytes they are the last one to four bytes, the word so
 far, and the word so far together with the word before it. A gate, chosen by how much the second
 and third have seen, selects the weights that mix the predictions in the logistic domain. A last
 table maps the mixed probability to what really happened in such cases.
 
+Up to three decisions in a row share a bucket per predictor. While learning, a bucket counts the
+eight ways they can end; for predicting, it is one number of eight bytes, read once for all three.
+
 For comparison, texts also get a plain score from word counts. Words so frequent that there
 can only be a bounded number of them are broadcast, all others meet their count in a join. No
 word holds a large share of the joined rows, and no vocabulary passes through the driver.
@@ -34,7 +37,7 @@ from terrace.session import new_workspace, ship_package
 ORDERS = 6
 SLOT_BITS = 20
 BLOCK = 1 << 15
-FREQUENT = 1 << 18
+FREQUENT = 1 << 20
 MIXER_BLOCK = (ORDERS << SLOT_BITS) * 2 // BLOCK  # comes after the blocks of counts
 HELD_WORDS = 300_000
 CODED_SHARE = 1 << 20  # words with at least one in so many occurrences have a code, so there are no more
@@ -45,15 +48,19 @@ GATES = 128
 STEPS = 33
 NODES = 512
 RATE = 0.02
+PRIOR = 50
 _HASH = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
                   0xA0761D6478BD642F, 0xE7037ED1A0B428DB], np.uint64)
-_START = (np.arange(ORDERS, dtype=np.int64) << SLOT_BITS)[:, None]
+BUCKET_BITS = SLOT_BITS - 2
 _TO_LOWER = LOWER.tobytes()
 _BEFORE = 4  # words that come before every piece of text; not coded themselves
 
 
 class Code(NamedTuple):
-    """Huffman codes of words (by ascending hash; the escape comes last) and of bytes."""
+    """Huffman codes of words (by ascending hash; the escape comes last) and of bytes.
+
+    Bytes have one code, or one for every byte before them: 256 after another.
+    """
     hashes: np.ndarray
     words: np.ndarray
     word_bits: np.ndarray
@@ -79,9 +86,13 @@ def _huffman(weights: Iterable[int]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def new_code(hashes: np.ndarray, times: np.ndarray, others: int, letters: np.ndarray) -> Code:
-    """Code for words by hash and occurrences, ``others`` occurrences of all other words, and their bytes."""
+    """Code for words by hash and occurrences, ``others`` occurrences of all other words, and their bytes.
+
+    ``letters`` counts 256 bytes, or 256 pairs of bytes times 256.
+    """
     order = np.argsort(hashes)
-    return Code(hashes[order], *_huffman([*times[order].tolist(), others + 1]), *_huffman((letters + 1).tolist()))
+    rows = [_huffman(row) for row in (letters.reshape(-1, 256) + 1).tolist()]
+    return Code(hashes[order], *_huffman([*times[order].tolist(), others + 1]), *map(np.concatenate, zip(*rows)))
 
 
 SPELLED = new_code(np.zeros(0, np.uint64), np.zeros(0, np.int64), 0, np.zeros(256, np.int64))
@@ -95,7 +106,7 @@ class Mixer(NamedTuple):
 
 def new_mixer() -> Mixer:
     odds = (np.arange(STEPS) - STEPS // 2) / 2
-    return Mixer(np.full((GATES, ORDERS), 0.3, np.float32), np.tile(1 / (1 + np.exp(-odds)), (NODES, 1)).astype(np.float32))
+    return Mixer(np.full((ORDERS, GATES), 0.3, np.float32), np.tile(1 / (1 + np.exp(-odds)), (NODES, 1)).astype(np.float32))
 
 
 def _pieces(texts: list[bytes]) -> Iterator[tuple[list[bytes], list[int]]]:
@@ -123,23 +134,25 @@ def _pieces(texts: list[bytes]) -> Iterator[tuple[list[bytes], list[int]]]:
 def _coded(lines: list[bytes], code: Code):
     """Symbols to code, first words and then bytes: their line, code, bits and hashed contexts (one row per predictor)."""
     data = np.frombuffer(b"".join(lines), np.uint8)
-    wide = data.astype(np.uint64)
     closes = np.flatnonzero((data == 32) | (data == 10))
     heads = np.r_[0, closes[:-1] + 1]
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((wide + np.uint64(1)) * _power_table(_BASE, len(data) + 1)[:len(data)], out=sums[1:])
+    np.add(data, 1, out=sums[1:], dtype=np.uint64)
+    sums[1:] *= _power_table(_BASE, len(data) + 1)[:len(data)]
+    np.cumsum(sums, out=sums)
     scale = _power_table(_BASE_INVERSE, len(data) + 1)[heads]
     word = mix((sums[closes] - sums[heads]) * scale)
-    ends = np.cumsum([len(line) for line in lines])
-    line = np.searchsorted(ends, heads, side="right")
-    first = np.searchsorted(line, np.arange(len(lines)))
-
-    at = np.searchsorted(code.hashes, word)
-    at[np.r_[code.hashes, np.uint64(0)][at] != word] = len(code.hashes)
-    own = np.flatnonzero(np.arange(len(word)) - first[line] >= _BEFORE)
+    first = np.searchsorted(heads, np.cumsum([0, *map(len, lines)]))
+    line = np.repeat(np.arange(len(lines)), np.diff(first))
+
+    at = np.full(len(word), len(code.hashes))
+    if len(code.hashes):
+        near = np.searchsorted(code.hashes, word)
+        np.copyto(at, near, where=code.hashes.take(near, mode="clip") == word)
+    own = np.flatnonzero(np.arange(len(word)) - first.take(line) >= _BEFORE)
     one, two, three = (word[own - back] for back in (1, 2, 3))
     pair = mix(one + two * _HASH[0])
-    yield line[own], code.words[at[own]], code.word_bits[at[own]], _slots(
+    yield line[own], code.words[at[own]], code.word_bits[at[own]], _buckets(
         [np.zeros(len(own), np.uint64), one, pair, pair + three * _HASH[1], two, two + three * _HASH[2]])
 
     spelled = own[at[own] == len(code.hashes)]
@@ -150,101 +163,163 @@ def _coded(lines: list[bytes], code: Code):
         recent = np.zeros(len(spot), np.uint64)
         contexts = []
         for back in range(1, _BEFORE + 1):
-            recent |= wide[spot - back] << np.uint64(8 * (back - 1))
+            recent |= data[spot - back].astype(np.uint64) << np.uint64(8 * (back - 1))
             contexts.append(recent.copy())
         so_far = (sums[spot] - sums[heads[word_of]]) * scale[word_of]
-        yield line[word_of], code.bytes[data[spot]], code.byte_bits[data[spot]], _slots(
-            [contexts[0], contexts[1], contexts[2], contexts[3], so_far, so_far + word[word_of - 1]], spelled=True)
+        # The first byte of a text follows a line feed, but has the code of any first byte of a word.
+        pair = (np.maximum(data[spot - 1], 32).astype(np.int64) * 256 + data[spot]) % len(code.bytes)
+        yield line[word_of], code.bytes[pair], code.byte_bits[pair], _buckets(
+            [contexts[0], contexts[1], contexts[2], contexts[3], so_far, so_far + word[word_of - 1]])
 
 
-def _slots(contexts: list[np.ndarray], spelled: bool = False) -> np.ndarray:
+def _buckets(contexts: list[np.ndarray]) -> np.ndarray:
     out = np.empty((ORDERS, len(contexts[0])), np.int64)
     for k, context in enumerate(contexts):
-        out[k] = mix(context * np.uint64(2) + _HASH[k] + np.uint64(spelled)) >> np.uint64(64 - SLOT_BITS)
-    return out & -8
+        np.right_shift(context * _HASH[k], np.uint64(64 - BUCKET_BITS), out=out[k].view(np.uint64))
+    out += np.arange(ORDERS)[:, None] << BUCKET_BITS
+    return out
 
 
-def _decisions(texts: list[bytes], code: Code):
-    """Binary decisions of many symbols at once: their texts, slots of all predictors, node, bit.
+class Steps(NamedTuple):
+    """The next binary decisions of many symbols, up to three each: all first, then second, then third ones.
 
-    A context and a node of the Huffman tree together name a slot.
+    ``sizes`` tells how many symbols have each. The text, the bucket per predictor and the three
+    bits belong to symbols, ``node`` (of the Huffman tree) and ``bit`` to decisions.
     """
+    sizes: list[int]
+    owner: np.ndarray
+    buckets: np.ndarray
+    three: np.ndarray
+    node: np.ndarray
+    bit: np.ndarray
+    spelled: int
+
+
+def _each(sizes: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Values of symbols for all their decisions."""
+    return np.concatenate([values[..., :size] for size in sizes], axis=-1)
+
+
+def _steps(texts: list[bytes], code: Code) -> Iterator[Steps]:
+    """Decisions of many symbols at once. A context and every third node of a path together name a bucket."""
     for lines, owners in _pieces(texts):
         owners = np.array(owners)
         for spelled, (line, codes, bits, contexts) in enumerate(_coded(lines, code)):
             for first in range(0, len(codes), STEP):
-                # Longest codes first, so those that still have bits left come first at every depth.
-                order = np.argsort(-bits[first:first + STEP], kind="stable") + first
-                owner, path, left, own = owners[line[order]], codes[order], bits[order], contexts[:, order]
-                for depth in range(left[0]):
-                    some = np.searchsorted(-left, -depth)
-                    rest = left[:some] - depth
-                    node = path[:some] >> rest
-                    # Three decisions in a row lie side by side, so memory is fetched once for them.
-                    deep = depth % 3
-                    place = ((node >> deep).view(np.uint64) * _HASH[0] >> np.uint64(64 - SLOT_BITS)).view(np.int64)
-                    place = place & -8 | node & (1 << deep) - 1 | 1 << deep
-                    yield (owner[:some], (own[:, :some] ^ place) + _START, np.minimum(node, 255) + 256 * spelled,
-                           (path[:some] >> (rest - 1)) & 1)
+                left = bits[first:first + STEP]
+                times = (left + 2) // 3
+                symbol = np.repeat(np.arange(len(left)), times)
+                rest = (left + (np.cumsum(times) - times) * 3).take(symbol) - np.arange(len(symbol)) * 3
+                order = np.concatenate([np.flatnonzero(rest > 2), np.flatnonzero(rest == 2), np.flatnonzero(rest == 1)])
+                symbol, rest = symbol.take(order) + first, rest.take(order)
+                path = codes.take(symbol) << 2 >> rest - 1
+                place = ((path >> 3).view(np.uint64) * _HASH[0] >> np.uint64(64 - BUCKET_BITS)).view(np.int64)
+                buckets = contexts.take(symbol, axis=1, mode="clip")
+                buckets ^= place
+                sizes = [len(rest), np.count_nonzero(rest > 1), np.count_nonzero(rest > 2)]
+                path_to = np.concatenate([path >> 2, path[:sizes[1]] >> 1, path[:sizes[2]]])
+                yield Steps(sizes, owners.take(line.take(symbol)), buckets, path & 7, path_to >> 1, path_to & 1, spelled)
 
 
 def _evidence(counts: np.ndarray) -> np.ndarray:
-    """What counts of zeros and ones say in the logistic domain."""
-    prior = np.float32(0.4)
-    return np.log((counts[..., 1] + prior) / (counts[..., 0] + prior))
+    """What counts say, eight bytes per bucket: how much it has seen, then the odds at its seven nodes.
 
-
-def _seen(counts: np.ndarray) -> np.ndarray:
-    """How much counts have seen, from 0 to 7."""
-    return np.minimum(np.log2(counts[..., 0] + counts[..., 1] + np.float32(1)) / 2, 7).astype(np.int8)
-
-
-def _mixed(mixer: Mixer, inputs: np.ndarray, seen: np.ndarray, node: np.ndarray):
-    """Gate, cell of the refinement table, and the mixed and refined probability that the next bit is one."""
-    gate = seen[1].astype(np.int64) * 8 + seen[0] + (node >> 8) * 64
-    odds = mixer.weights[:, 0].take(gate) * inputs[0]
-    for k in range(1, ORDERS):
-        odds += mixer.weights[:, k].take(gate) * inputs[k]
-    np.clip(odds, -20, 20, out=odds)
-    plain = 1 / (1 + np.exp(-odds))
-    cell = node * STEPS + np.clip(np.rint(odds * 2) + STEPS // 2, 0, STEPS - 1).astype(np.int64)
-    return gate, cell, plain, np.clip((plain + mixer.refined.take(cell)) / 2, 1e-7, 1 - 1e-7)
+    Odds are logarithms in steps of an eighth.
+    """
+    out = np.empty((counts.size // 8, 8), np.int8)
+    for first in range(0, len(out), STEP):
+        three = counts.reshape(-1, 8)[first:first + STEP].T.copy()
+        two = three[::2] + three[1::2]
+        one = two[::2] + two[1::2]
+        found = np.concatenate([one, two, three])
+        found += np.float32(0.4)
+        odds = np.log(found[1::2] / found[::2])
+        odds *= 8
+        np.clip(odds, -127, 127, out=odds)
+        out[first:first + STEP, 1:] = np.rint(odds, out=odds).T
+        out[first:first + STEP, 0] = np.minimum(np.log2(one[0] + one[1] + np.float32(1)) / 2, 7)
+    return out.reshape(-1).view(np.int64)
+
+
+def _mixed(weights: np.ndarray, evidence: np.ndarray, steps: Steps):
+    """Inputs, gates, and the mixed odds that a bit is one, in steps of an eighth."""
+    found = evidence.take(steps.buckets, mode="clip")
+    gate = (found[1] & 7) * 8 + (found[2] & 7) + steps.spelled * 64
+    some, two, three = steps.sizes
+    inputs = np.empty((ORDERS, some + two + three), np.int8)
+    inputs[:, :some] = found.view(np.int8)[:, 1::8]
+    np.right_shift(found[:, :two], (steps.three[:two] >> 2) * 8 + 16, out=inputs[:, some:some + two], casting="unsafe")
+    np.right_shift(found[:, :three], (steps.three[:three] >> 1) * 8 + 32, out=inputs[:, some + two:], casting="unsafe")
+    inputs = inputs.astype(np.float32)
+    mixed = _each(steps.sizes, weights.take(gate, axis=1, mode="clip"))
+    mixed *= inputs
+    return inputs, gate, np.add.reduce(mixed, axis=0)
+
+
+def _cells(steps: Steps, odds: np.ndarray) -> np.ndarray:
+    """Where the refinement table has a node, its mixed odds and the bit that came."""
+    level = odds * np.float32(1 / 4)
+    np.clip(level, -(STEPS // 2), STEPS // 2, out=level)
+    level += np.float32(STEPS / 2)
+    cell = np.minimum(steps.node, 255)
+    cell *= STEPS
+    cell += level.astype(np.int64)
+    cell *= 2
+    cell += steps.bit + steps.spelled * NODES * STEPS
+    return cell
 
 
 def log_probabilities(texts: list[bytes], counts: np.ndarray, mixer: Mixer, code: Code = SPELLED) -> np.ndarray:
     """Base-10 logarithm of each text's probability."""
-    return _scores(texts, _evidence(counts), _seen(counts), mixer, code)
+    return _scores(texts, _evidence(counts), mixer, code)
 
 
-def _scores(texts: list[bytes], evidence: np.ndarray, seen: np.ndarray, mixer: Mixer, code: Code) -> np.ndarray:
+def _scores(texts: list[bytes], evidence: np.ndarray, mixer: Mixer, code: Code) -> np.ndarray:
     out = np.zeros(len(texts))
-    for owner, slots, node, bit in _decisions(texts, code):
-        one = _mixed(mixer, evidence.take(slots), seen.take(slots[1:3]), node)[-1]
-        out += np.bincount(owner, np.log10(np.where(bit == 1, one, 1 - one)), len(texts))
+    plain = 1 / (1 + np.exp(-(np.arange(STEPS) - STEPS // 2) / 2))
+    one = np.clip((plain + mixer.refined) / 2, 1e-7, 1 - 1e-7)
+    logs = np.log10(np.stack([1 - one, one], axis=-1)).ravel()
+    for steps in _steps(texts, code):
+        came = logs.take(_cells(steps, _mixed(mixer.weights, evidence, steps)[-1]), mode="clip")
+        some, two, three = steps.sizes
+        came[:two] += came[some:some + two]
+        came[:three] += came[some + two:]
+        out += np.bincount(steps.owner, came[:some], len(texts))
     return out
 
 
 def train(mixer: Mixer, texts: list[bytes], counts: np.ndarray, code: Code = SPELLED) -> None:
-    """One online pass: every bit is predicted from the text before, then learned.
+    """One online pass: every bit is predicted from the text before, then learned."""
+    _train(mixer, [texts], counts, code)
+
+
+def _train(mixer: Mixer, parts: Iterable[list[bytes]], counts: np.ndarray, code: Code) -> None:
+    """Counts grow by what came, weights and refinement move towards it.
 
-    Counts grow by what came, weights and refinement move towards it.
+    What the counts say is worked out anew whenever the text learned from has doubled.
     """
-    pairs = counts.reshape(-1).view(np.float64)  # zeros and ones of a slot move together
-    for _, slots, node, bit in _decisions(texts, code):
-        found = pairs.take(slots).view(np.float32).reshape(*slots.shape, 2)
-        inputs = _evidence(found)
-        gate, cell, plain, _ = _mixed(mixer, inputs, _seen(found[1:3]), node)
-        np.add.at(counts.reshape(-1), (slots * 2 + bit).ravel(), np.float32(1))
-        total = np.bincount(gate, minlength=GATES) + 1e-9
-        pull = bit - plain
-        for k in range(ORDERS):
-            mixer.weights[:, k] += RATE * np.bincount(gate, pull * inputs[k], GATES) / total
-        low, high = node.min(), node.max() + 1
-        cell -= low * STEPS
-        times = np.bincount(cell, minlength=(high - low) * STEPS).reshape(-1, STEPS)
-        came = np.bincount(cell, bit, (high - low) * STEPS).reshape(-1, STEPS)
-        refined = mixer.refined[low:high]
-        refined += RATE * (came - times * refined) / np.maximum(times, 1)
+    cells, one = counts.reshape(-1), np.float32(1)
+    came = np.zeros(NODES * STEPS * 2, np.int64)
+    evidence, learned, due = None, 0, 1 << 13
+    for steps in (steps for texts in parts for steps in _steps(texts, code)):
+        np.add.at(cells, (steps.buckets * 8 + steps.three).ravel(), one)
+        learned += len(steps.three)
+        if evidence is not None:
+            inputs, gate, odds = _mixed(mixer.weights, evidence, steps)
+            some, two, three = steps.sizes
+            np.add.at(came, _cells(steps, odds), 1)
+            odds *= np.float32(-1 / 8)
+            np.clip(odds, -20, 20, out=odds)
+            inputs *= steps.bit.astype(np.float32) - 1 / (1 + np.exp(odds))
+            inputs[:, :two] += inputs[:, some:some + two]
+            inputs[:, :three] += inputs[:, some + two:]
+            total = np.bincount(gate, minlength=GATES) * 8 + 1e-9
+            for k in range(ORDERS):
+                mixer.weights[k] += RATE * np.bincount(gate, inputs[k, :some], GATES) / total
+        if learned >= due:
+            evidence, due = _evidence(counts), learned * 4
+    zeros, ones = came.reshape(NODES, STEPS, 2).transpose(2, 0, 1)
+    mixer.refined[:] = (ones + mixer.refined * PRIOR) / (zeros + ones + PRIOR)
 
 
 def held_out(folds: int = 10) -> Column:
@@ -265,8 +340,8 @@ def _word_counts(batches):
             counter.clear()
 
     for batch in batches:
-        for text, out in zip(batch["text"].to_pylist(), batch["held_out"].to_pylist()):
-            words = (text or "").encode().translate(_TO_LOWER).split()
+        for text, out in zip(_encoded(batch), batch["held_out"].to_pylist()):
+            words = text.translate(_TO_LOWER).split()
             words.append(b"")
             (apart if out else learned).update(words)
             if len(learned) + len(apart) > HELD_WORDS:
@@ -275,27 +350,34 @@ def _word_counts(batches):
 
 
 def _encoded(part: pa.RecordBatch) -> list[bytes]:
-    return [(text or "").encode() for text in part["text"].to_pylist()]
+    return [text or b"" for text in part["text"].cast(pa.binary()).to_pylist()]
 
 
 def _letters(batches):
-    """How often each byte occurs in the learned words, the closing space included."""
-    times = np.zeros(256)
+    """How often each pair of bytes occurs in the learned words, with a space before and after each."""
+    times = np.zeros(1 << 16)
     for batch in batches:
         data, offsets = text_bytes(batch["word"])
         learned = batch["learned"].to_numpy()
-        times += np.bincount(data, np.repeat(learned, np.diff(offsets)), 256)
-        times[32] += learned.sum()
-    yield pa.RecordBatch.from_arrays([pa.array(range(256), pa.int32()), pa.array(times.astype(np.int64))], names=["letter", "times"])
+        spaced = np.insert(data, offsets[:-1], 32).astype(np.int64)
+        after = np.append(spaced[1:], 32)
+        times += np.bincount(spaced * 256 + after, np.repeat(learned, np.diff(offsets) + 1), 1 << 16)
+    pairs = np.flatnonzero(times)
+    yield pa.RecordBatch.from_arrays([pa.array(pairs, pa.int32()), pa.array(times[pairs].astype(np.int64))], names=["pair", "times"])
 
 
 def _learn(code, batches):
     """A task's own model of its texts: bit counts in blocks of slots, then the mixer."""
     counts, mixer, seen = np.zeros((ORDERS << SLOT_BITS, 2), np.float32), new_mixer(), 0
-    for batch in batches:
-        for part in text_slices(batch, "text", PART_BYTES):
-            train(mixer, _encoded(part), counts, code.value)
-            seen += part.num_rows
+
+    def parts():
+        nonlocal seen
+        for batch in batches:
+            for part in text_slices(batch, "text", PART_BYTES):
+                seen += part.num_rows
+                yield _encoded(part)
+
+    _train(mixer, parts(), counts, code.value)
     if seen:
         packed = [to_planes(block) for block in counts.reshape(-1, BLOCK)]
         packed.append(np.concatenate([[seen], *(values.ravel() for values in mixer)]).astype(np.float64).tobytes())
@@ -323,11 +405,10 @@ def _fit(docs: DataFrame, code):
         values = np.frombuffer(row.counts, np.float32)
         if row.block == MIXER_BLOCK:
             weights, refined = np.split(values, [GATES * ORDERS])
-            mixer = Mixer(weights.reshape(GATES, ORDERS), refined.reshape(NODES, STEPS))
+            mixer = Mixer(weights.reshape(ORDERS, GATES), refined.reshape(NODES, STEPS))
         else:
             counts[row.block * BLOCK:(row.block + 1) * BLOCK] = values
-    counts = counts.reshape(-1, 2)
-    return docs.sparkSession.sparkContext.broadcast((_evidence(counts), _seen(counts))), mixer
+    return docs.sparkSession.sparkContext.broadcast(_evidence(counts)), mixer
 
 
 def score_texts(docs: DataFrame, apart: Column) -> DataFrame:
@@ -369,10 +450,10 @@ def score_texts(docs: DataFrame, apart: Column) -> DataFrame:
     vocabulary.mapInArrow(rate, "hash long, known long, total long, base double, learned long").write.parquet(place)
     scored = spark.read.parquet(place)
     coded = scored.where((F.col("learned") > 0) & (F.col("learned") * CODED_SHARE >= n)).select("hash", "learned").toArrow()
-    times, letters = coded["learned"].to_numpy(), np.zeros(256, np.int64)
-    for letter in (vocabulary.where(F.col("learned") * CODED_SHARE < n).mapInArrow(_letters, "letter int, times long")
-                   .groupBy("letter").agg(F.sum("times").alias("times")).collect()):
-        letters[letter.letter] = letter.times
+    times, letters = coded["learned"].to_numpy(), np.zeros(1 << 16, np.int64)
+    for letter in (vocabulary.where(F.col("learned") * CODED_SHARE < n).mapInArrow(_letters, "pair int, times long")
+                   .groupBy("pair").agg(F.sum("times").alias("times")).collect()):
+        letters[letter.pair] = letter.times
     code = spark.sparkContext.broadcast(new_code(coded["hash"].to_numpy().view(np.uint64), times, n - int(times.sum()), letters))
     evidence, mixer = _fit(docs.where("not held_out"), code)
 
@@ -411,7 +492,7 @@ def _partial_scores(table, evidence, mixer, code, batches):
             yield pa.RecordBatch.from_arrays(
                 [pa.array(numbers), part["doc_id"], part["held_out"], pa.array(words.counts + 1),
                  pa.array(total(known).astype(np.int64)), pa.array(total(base)),
-                 pa.array(_scores(_encoded(part), *evidence.value, mixer, code.value)),
+                 pa.array(_scores(_encoded(part), evidence.value, mixer, code.value)),
                  pa.array(numbers)], names=names)
             rare = np.flatnonzero(~often)
             none = lambda kind: pa.nulls(len(rare), kind)

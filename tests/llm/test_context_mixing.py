@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from terrace.llm import context_mixing
 from terrace.llm.arrays import Words
-from terrace.llm.context_mixing import (ORDERS, SLOT_BITS, held_out, log_probabilities, new_code, new_mixer, score_texts,
+from terrace.llm.context_mixing import (_evidence, _steps, ORDERS, SLOT_BITS, held_out, log_probabilities, new_code, new_mixer, score_texts,
                                         train)
 
 
@@ -80,3 +80,32 @@ def test_long_texts_score_alike_in_pieces(monkeypatch):
     whole = log_probabilities(texts, counts, mixer, code)
     monkeypatch.setattr(context_mixing, "PIECE_WORDS", 5)
     assert np.allclose(log_probabilities(texts, counts, mixer, code), whole) and (whole < 0).all()
+
+
+def test_three_decisions_take_one_lookup():
+    words = ["river", "stone", "a", "lamp"]
+    hashes = np.append(Words(pa.array(words)).hashes, np.uint64(0))
+    code = new_code(hashes, np.array([900, 70, 30, 4, 1]), 0, np.zeros(256, np.int64))
+    bits = dict(zip(code.hashes.tolist(), code.word_bits.tolist()))
+    coded = [bits[h] for h in [*Words(pa.array(["river lamp a stone river"])).hashes.tolist(), 0]]
+    steps = list(_steps([b"river Lamp a stone\nriver"], code))
+    assert sum(len(s.bit) for s in steps) == sum(coded)
+    assert sum(s.buckets.shape[1] for s in steps) == sum(math.ceil(n / 3) for n in coded) < sum(coded)
+
+
+def test_odds_follow_the_counts_of_a_bucket():
+    ends = np.random.default_rng(5).integers(0, 90, (4, 8)).astype(np.float32)
+    for said, times in zip(_evidence(ends).view(np.int8).reshape(-1, 8), ends):
+        for node in range(1, 8):
+            depth = node.bit_length()
+            zeros, ones = (sum(times[i] for i in range(8) if (i | 8) >> 3 - depth == node * 2 + bit) for bit in (0, 1))
+            assert abs(said[node] / 8 - math.log((ones + 0.4) / (zeros + 0.4))) <= 1 / 16 + 1e-5
+
+
+def test_codes_of_bytes_depend_on_the_byte_before():
+    pairs = np.zeros((256, 256), np.int64)
+    pairs[ord("q"), ord("u")] = 1000
+    code = new_code(np.zeros(0, np.uint64), np.zeros(0, np.int64), 0, pairs.ravel())
+    bits = code.byte_bits.reshape(256, 256)
+    assert bits[ord("q"), ord("u")] == 1 and bits[ord("a"), ord("u")] == 8
+    assert np.allclose((0.5 ** bits).sum(axis=1), 1)
